@@ -25,7 +25,7 @@ from nestflow.functions.fill import fill_defaults, fill_nulls_where
 from nestflow.functions.stamps import run_date
 from nestflow.operators.enrich import lookup_join, match_label
 from nestflow.operators.ranking import preview
-from nestflow.plans.profiles import PROFILE_COLUMNS, current_profiles, flatten_profiles
+from nestflow.plans.profiles import PROFILE_COLUMNS, PROFILE_ENTRIES_CTE, current_profiles, flatten_profiles
 from nestflow.schemas import ACCESS_LOG_COLUMNS
 from nestflow.session import read_table, workspace
 from nestflow.sinks.writers import write_parquet
@@ -142,6 +142,62 @@ def dedupe_log(log: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB, tables registered as views under their names) ------------------
 
+#: The left join of every log row to the flattened profiles (a profile table named ``flat``).
+LOOKUP_JOIN_SELECT = """
+SELECT l.id, l.username, l.amount, l.ip, l.createdt, l.value, l.score, l.regioncode, l.status, l.method, l.key, l.count, l.type, l.site, l.statuscode,
+       p.nationality, p.cell, p.dob, p.email, p.gender, p.city, p.state, p.street, p.zip, p.md5, p.first, p.last, p.title, p.password, p.phone, p.large, p.medium, p.thumbnail, p.registered, p.salt, p.sha1, p.sha256, p.username AS profile_username, p.seed, p.version
+FROM access_log l LEFT JOIN flat p ON l.username = p.username
+"""
+
+#: Labelled, filled enrichment over ``joined`` (the lookup join), dated with today.
+ENRICH_SELECT = """
+SELECT CASE WHEN nationality IS NULL THEN coalesce(id, 'NOT AVAILABLE') ELSE id END AS id,
+       CASE WHEN nationality IS NULL THEN coalesce(username, 'NOT AVAILABLE') ELSE username END AS username,
+       CASE WHEN nationality IS NULL THEN coalesce(amount, 'NOT AVAILABLE') ELSE amount END AS amount,
+       CASE WHEN nationality IS NULL THEN coalesce(ip, 'NOT AVAILABLE') ELSE ip END AS ip,
+       CASE WHEN nationality IS NULL THEN coalesce(createdt, 'NOT AVAILABLE') ELSE createdt END AS createdt,
+       CASE WHEN nationality IS NULL THEN coalesce(value, 'NOT AVAILABLE') ELSE value END AS value,
+       CASE WHEN nationality IS NULL THEN coalesce(score, 'NOT AVAILABLE') ELSE score END AS score,
+       CASE WHEN nationality IS NULL THEN coalesce(regioncode, 'NOT AVAILABLE') ELSE regioncode END AS regioncode,
+       CASE WHEN nationality IS NULL THEN coalesce(status, 'NOT AVAILABLE') ELSE status END AS status,
+       CASE WHEN nationality IS NULL THEN coalesce(method, 'NOT AVAILABLE') ELSE method END AS method,
+       CASE WHEN nationality IS NULL THEN coalesce(key, 'NOT AVAILABLE') ELSE key END AS key,
+       CASE WHEN nationality IS NULL THEN coalesce(count, 'NOT AVAILABLE') ELSE count END AS count,
+       CASE WHEN nationality IS NULL THEN coalesce(type, 'NOT AVAILABLE') ELSE type END AS type,
+       CASE WHEN nationality IS NULL THEN coalesce(site, 'NOT AVAILABLE') ELSE site END AS site,
+       CASE WHEN nationality IS NULL THEN coalesce(statuscode, 'NOT AVAILABLE') ELSE statuscode END AS statuscode,
+       coalesce(nationality, 'NOT AVAILABLE') AS nationality,
+       CASE WHEN nationality IS NULL THEN coalesce(cell, 'NOT AVAILABLE') ELSE cell END AS cell,
+       CASE WHEN nationality IS NULL THEN coalesce(dob, 0) ELSE dob END AS dob,
+       CASE WHEN nationality IS NULL THEN coalesce(email, 'NOT AVAILABLE') ELSE email END AS email,
+       CASE WHEN nationality IS NULL THEN coalesce(gender, 'NOT AVAILABLE') ELSE gender END AS gender,
+       CASE WHEN nationality IS NULL THEN coalesce(city, 'NOT AVAILABLE') ELSE city END AS city,
+       CASE WHEN nationality IS NULL THEN coalesce(state, 'NOT AVAILABLE') ELSE state END AS state,
+       CASE WHEN nationality IS NULL THEN coalesce(street, 'NOT AVAILABLE') ELSE street END AS street,
+       CASE WHEN nationality IS NULL THEN coalesce(zip, 'NOT AVAILABLE') ELSE zip END AS zip,
+       CASE WHEN nationality IS NULL THEN coalesce(md5, 'NOT AVAILABLE') ELSE md5 END AS md5,
+       CASE WHEN nationality IS NULL THEN coalesce(first, 'NOT AVAILABLE') ELSE first END AS first,
+       CASE WHEN nationality IS NULL THEN coalesce(last, 'NOT AVAILABLE') ELSE last END AS last,
+       CASE WHEN nationality IS NULL THEN coalesce(title, 'NOT AVAILABLE') ELSE title END AS title,
+       CASE WHEN nationality IS NULL THEN coalesce(password, 'NOT AVAILABLE') ELSE password END AS password,
+       CASE WHEN nationality IS NULL THEN coalesce(phone, 'NOT AVAILABLE') ELSE phone END AS phone,
+       CASE WHEN nationality IS NULL THEN coalesce(large, 'NOT AVAILABLE') ELSE large END AS large,
+       CASE WHEN nationality IS NULL THEN coalesce(medium, 'NOT AVAILABLE') ELSE medium END AS medium,
+       CASE WHEN nationality IS NULL THEN coalesce(thumbnail, 'NOT AVAILABLE') ELSE thumbnail END AS thumbnail,
+       CASE WHEN nationality IS NULL THEN coalesce(registered, 0) ELSE registered END AS registered,
+       CASE WHEN nationality IS NULL THEN coalesce(salt, 'NOT AVAILABLE') ELSE salt END AS salt,
+       CASE WHEN nationality IS NULL THEN coalesce(sha1, 'NOT AVAILABLE') ELSE sha1 END AS sha1,
+       CASE WHEN nationality IS NULL THEN coalesce(sha256, 'NOT AVAILABLE') ELSE sha256 END AS sha256,
+       CASE WHEN nationality IS NULL THEN coalesce(profile_username, 'NOT AVAILABLE') ELSE profile_username END AS profile_username,
+       CASE WHEN nationality IS NULL THEN coalesce(seed, 'NOT AVAILABLE') ELSE seed END AS seed,
+       CASE WHEN nationality IS NULL THEN coalesce(version, 'NOT AVAILABLE') ELSE version END AS version,
+       today() AS "current_date",
+       CASE WHEN nationality IS NULL THEN 'unmatched' ELSE 'matched' END AS output
+FROM joined
+"""
+
+
+
 #: The access log with every NULL replaced by 'NOT AVAILABLE'.
 FILL_ACCESS_LOG_DEFAULTS_SQL = """
 SELECT coalesce(id, 'NOT AVAILABLE') AS id,
@@ -166,6 +222,43 @@ FROM access_log
 DEDUPE_ACCESS_LOG_SQL = "SELECT DISTINCT * FROM access_log"
 
 
+#: Every log row left-joined to the flattened profiles.
+LOOKUP_JOIN_PROFILES_SQL = PROFILE_ENTRIES_CTE + LOOKUP_JOIN_SELECT
+
+#: The enrichment: both outcomes, labelled.
+ENRICH_ACCESS_LOG_SQL = PROFILE_ENTRIES_CTE + ", joined AS (" + LOOKUP_JOIN_SELECT + ")" + ENRICH_SELECT
+
+#: The enrichment against the newest profile per raw username.
+ENRICH_CURRENT_PROFILES_SQL = (
+    PROFILE_ENTRIES_CTE
+    + ", flat2 AS (SELECT * REPLACE (regexp_replace(username, '[0-9]', '', 'g') AS username) FROM dim)"
+    + ", joined AS (" + LOOKUP_JOIN_SELECT.replace("LEFT JOIN flat p", "LEFT JOIN flat2 p") + ")" + ENRICH_SELECT
+)
+
+#: The enrichment of the log rows of 15 Nov 2025.
+ENRICH_DAILY_SQL = (
+    PROFILE_ENTRIES_CTE + ", joined AS (" + LOOKUP_JOIN_SELECT + " WHERE l.createdt LIKE '15/Nov/2025%')"
+    + "SELECT *, DATE '2025-11-15' AS log_date FROM (" + ENRICH_SELECT + ")"
+)
+
+#: Counts of join outcomes over log rows (numbered, since replays are equal rows).
+ENRICH_MATCH_SUMMARY_SQL = PROFILE_ENTRIES_CTE + """
+, log AS (SELECT *, row_number() OVER () AS lid FROM access_log)
+SELECT outcome, count(*) AS rows, count(DISTINCT lid) AS log_rows FROM (
+  SELECT l.lid, CASE WHEN p.username IS NULL THEN 'no_profile'
+                     WHEN p.nationality IS NULL THEN 'joined_no_nationality' ELSE 'matched' END AS outcome
+  FROM log l LEFT JOIN flat p ON l.username = p.username
+) GROUP BY outcome
+"""
+
+#: Log usernames that join no profile.
+UNMATCHED_LOG_USERNAMES_SQL = PROFILE_ENTRIES_CTE + """
+SELECT username, count(*) AS log_rows FROM access_log l
+WHERE NOT EXISTS (SELECT 1 FROM flat p WHERE p.username = l.username)
+GROUP BY username
+"""
+
+
 # Jobs over a folder of Parquet tables -------------------------------------------------
 
 

@@ -134,6 +134,69 @@ def profile_schema_drift(responses: DataFrame) -> DataFrame:
     return json_path_counts(responses, "body", group_field="version")
 
 
+# Reference SQL (DuckDB, tables registered as views under their names) ------------------
+
+#: Common table expressions: ``entries`` holds one row per results element of every
+#: response body that is a JSON object, with its 1-based position and raw username.
+PROFILE_ENTRIES_CTE = """
+WITH docs AS (
+  SELECT response_id, requested_at, body::JSON AS j FROM profile_responses
+  WHERE CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT'
+), elements AS (
+  SELECT response_id, requested_at, j->>'nationality' AS nationality, j->>'seed' AS seed, j->>'version' AS version,
+         unnest(arr) AS e, unnest(range(1, len(arr) + 1)) AS position
+  FROM (SELECT *, CASE WHEN json_type(j->'results') = 'ARRAY' THEN CAST(j->'results' AS JSON[]) END AS arr FROM docs)
+), entries AS (
+  SELECT response_id, requested_at, position, nationality,
+         e->>'$.user.cell' AS cell, TRY_CAST(e->>'$.user.dob' AS BIGINT) AS dob, e->>'$.user.email' AS email,
+         e->>'$.user.gender' AS gender, e->>'$.user.location.city' AS city, e->>'$.user.location.state' AS state,
+         e->>'$.user.location.street' AS street, e->>'$.user.location.zip' AS zip, e->>'$.user.md5' AS md5,
+         e->>'$.user.name.first' AS first, e->>'$.user.name.last' AS last, e->>'$.user.name.title' AS title,
+         e->>'$.user.password' AS password, e->>'$.user.phone' AS phone, e->>'$.user.picture.large' AS large,
+         e->>'$.user.picture.medium' AS medium, e->>'$.user.picture.thumbnail' AS thumbnail,
+         TRY_CAST(e->>'$.user.registered' AS BIGINT) AS registered, e->>'$.user.salt' AS salt, e->>'$.user.sha1' AS sha1,
+         e->>'$.user.sha256' AS sha256, e->>'$.user.username' AS username,
+         seed, version
+  FROM elements
+), flat AS (
+  SELECT nationality, cell, dob, email, gender, city, state, street, zip, md5, first, last, title, password, phone,
+         large, medium, thumbnail, registered, salt, sha1, sha256, regexp_replace(username, '[0-9]', '', 'g') AS username,
+         seed, version
+  FROM entries
+), dim AS (
+  SELECT * FROM entries WHERE username IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY username ORDER BY requested_at DESC, response_id DESC, position DESC) = 1
+)
+"""
+
+#: Every profile flattened to 25 columns with digit-free usernames.
+FLATTEN_PROFILES_SQL = PROFILE_ENTRIES_CTE + "SELECT * FROM flat"
+
+#: The newest profile per raw username.
+UPSERT_PROFILE_DIMENSION_SQL = PROFILE_ENTRIES_CTE + """
+SELECT nationality, cell, dob, email, gender, city, state, street, zip, md5, first, last, title, password, phone,
+       large, medium, thumbnail, registered, salt, sha1, sha256, username, seed, version, response_id, requested_at
+FROM dim
+"""
+
+#: Stripped usernames shared by several raw usernames.
+USERNAME_COLLISIONS_SQL = PROFILE_ENTRIES_CTE + """
+SELECT regexp_replace(username, '[0-9]', '', 'g') AS stripped, count(DISTINCT username) AS raw_usernames,
+       count(*) AS entries
+FROM entries WHERE username IS NOT NULL GROUP BY 1 HAVING count(DISTINCT username) >= 2
+"""
+
+#: Responses that yield no profile, with the reason.
+QUARANTINE_BAD_RESPONSES_SQL = PROFILE_ENTRIES_CTE + """
+SELECT response_id, http_status,
+       CASE WHEN http_status <> 200 THEN 'status'
+            WHEN NOT json_valid(body) THEN 'malformed'
+            WHEN json_type(body) <> 'OBJECT' THEN 'malformed'
+            ELSE 'no_results' END AS reason
+FROM profile_responses WHERE response_id NOT IN (SELECT response_id FROM entries)
+"""
+
+
 # Jobs over a folder of Parquet tables -------------------------------------------------
 
 
