@@ -47,6 +47,24 @@ def explode_records(df: DataFrame, array_col: Column | str, alias: str) -> DataF
     return df.withColumn(alias, F.explode(as_column(array_col)))
 
 
+def explode_elements(array_col: Column | str, alias: str) -> list[Column]:
+    """Columns for a ``select`` that yields one row per element of an array, inner-style.
+
+    Use with :func:`keep_elements`. It is an outer explode whose placeholder rows (for a
+    NULL or empty array) are dropped afterwards by their NULL position; a NULL element still
+    gives a row. Unlike ``explode``, this gives the optimizer no size filter to push below
+    the array's producer, so an array taken from a freshly parsed document is not parsed a
+    second time just to test whether it is empty.
+    """
+    return [F.posexplode_outer(as_column(array_col)).alias(f"__{alias}_pos", alias)]
+
+
+def keep_elements(df: DataFrame, alias: str) -> DataFrame:
+    """Drop the placeholder rows of :func:`explode_elements` and its position column."""
+    pos = f"__{alias}_pos"
+    return df.where(F.col(pos).isNotNull()).drop(pos)
+
+
 def explode_nested_arrays(df: DataFrame, array_col: Column | str, alias: str) -> DataFrame:
     """One row per innermost element of an array of arrays.
 

@@ -79,7 +79,9 @@ def flatten_profile_messages(records: DataFrame, strip: bool = True, keep: tuple
     ``position`` after them.
     """
     parsed = records.select(*keep, parse_json(utf8_text("value"), PROFILE_MESSAGE).alias("doc"))
-    exploded = parsed.select(*keep, "doc", F.posexplode(F.col("doc").getField("results")).alias("pos", "element"))
+    exploded = parsed.select(*keep, "doc", F.posexplode_outer(F.col("doc").getField("results")).alias("pos", "element"))
+    # the outer explode yields a placeholder row (NULL position) for a missing or empty array
+    exploded = exploded.where(F.col("pos").isNotNull())
     leaves = message_leaves(F.col("element"), F.col("doc"))
     if strip:
         leaves = [strip_digits(c).alias("username") if name == "username" else c for name, c in zip(MESSAGE_COLUMNS, leaves)]

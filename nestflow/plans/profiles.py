@@ -67,7 +67,9 @@ def profile_entries(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     the 25 profile columns with the username as given.
     """
     parsed = responses.select(*keep, parse_json("body", PROFILE_RESPONSE).alias("doc"))
-    exploded = parsed.select(*keep, "doc", F.posexplode(F.col("doc").getField("results")).alias("pos", "element"))
+    exploded = parsed.select(*keep, "doc", F.posexplode_outer(F.col("doc").getField("results")).alias("pos", "element"))
+    # the outer explode yields a placeholder row (NULL position) for a missing or empty array
+    exploded = exploded.where(F.col("pos").isNotNull())
     return exploded.select(*keep, (F.col("pos") + 1).alias("position"), *profile_leaves(F.col("element"), F.col("doc")))
 
 
