@@ -34,6 +34,36 @@ def top_per_group(df: DataFrame, partition_by: Sequence[str], order_by: Sequence
     return ranked.where(F.col(quoted(name)) <= F.lit(k))
 
 
+def dense_rank_by_values(df: DataFrame, partition_by: Sequence[str], order_value: Column, name: str = "ranked",
+                         k: int | None = None) -> DataFrame:
+    """Dense rank (ascending, NULL first) of ``order_value`` within each partition group,
+    computed from the group's set of distinct order values instead of a window.
+
+    A window sends every row of a group to one task, so one group holding a large share of
+    all rows would pin that share to a single task. Here each group is first reduced to its
+    sorted distinct order values (an aggregate that combines on the map side, so a hot group
+    costs one small set per map task), and every row then looks up its rank in its group's
+    set through a join that adaptive execution can split for hot groups. Meant for order
+    columns with few distinct values per group, such as priorities; with ``k`` only rows in
+    the ``k`` best ranks are kept.
+    """
+    keys = [quoted(p) for p in partition_by]
+    keyed = df.withColumn("__value", order_value)
+    sets = keyed.groupBy(*keys).agg(
+        F.array_sort(F.collect_set("__value")).alias("__values"),
+        F.max(F.col("__value").isNull()).alias("__has_null"),
+    )
+    joined = keyed.join(sets, list(partition_by), "inner")
+    shift = F.when(F.col("__has_null"), F.lit(1)).otherwise(F.lit(0))
+    rank = F.when(F.col("__value").isNull(), F.lit(1)).otherwise(
+        (F.array_position(F.col("__values"), F.col("__value")) + shift).cast("int")
+    )
+    ranked = joined.withColumn(name, rank.cast("int"))
+    if k is not None:
+        ranked = ranked.where(F.col(quoted(name)) <= F.lit(k))
+    return ranked.select(*[quoted(c) for c in df.columns], quoted(name))
+
+
 def preview(df: DataFrame, n: int = 20, truncate: bool | int = True) -> DataFrame:
     """The first ``n`` rows as a table, cells cut as a console preview would cut them.
 

@@ -7,9 +7,11 @@ count) to the attribute table, the matched pairs are ranked by priority within t
 (gapless rank, ties share a rank, NULL first), and the best ranks are kept.
 
 Plan shape: the attribute table is a dimension, measured and broadcast when it fits, so
-the token join does not shuffle the orders. The only shuffle is the one the rank needs,
-on the order number; because the rank is compared with a literal, Spark limits each order
-to its best ranks on the map side before that shuffle.
+the token join does not shuffle the orders. The rank is not a window over each order's
+rows: every order is reduced to its sorted set of distinct priorities (an aggregate that
+combines on the map side) and each pair looks its rank up in that set. An order holding a
+large share of all rows therefore never lands whole in one task, and priorities come from
+a small dimension, so the sets stay small.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from nestflow.operators.enrich import broadcast_if_small
 from nestflow.operators.nested import split_tokens
-from nestflow.operators.ranking import top_per_group, with_dense_rank
+from nestflow.operators.ranking import dense_rank_by_values
 from nestflow.session import read_table
 from nestflow.sources.files import read_delimited
 
@@ -28,16 +30,15 @@ ATTRIBUTE = "Attribute_name"
 
 
 def text_priority() -> Column:
-    """Priority compared as text, character by character, NULL first ('10' before '2')."""
-    return F.col("priority").asc_nulls_first()
+    """Priority compared as text, character by character ('10' before '2'); NULL ranks first."""
+    return F.col("priority")
 
 
 def numeric_priority() -> Column:
     """Priority compared as a whole number: decimal digits (leading zeros allowed) give their
-    value; NULL and any other text count as NULL and come first."""
+    value; NULL and any other text count as NULL, which ranks first."""
     digits = F.col("priority").rlike("^[0-9]+$")
-    value = F.when(digits, F.expr("try_cast(priority AS DECIMAL(38,0))"))
-    return value.asc_nulls_first()
+    return F.when(digits, F.expr("try_cast(priority AS DECIMAL(38,0))"))
 
 
 def attribute_tokens(order_attributes: DataFrame) -> DataFrame:
@@ -60,16 +61,19 @@ def matched_attributes(order_attributes: DataFrame, attribute_themes: DataFrame)
 
 
 def rank_order_attributes(order_attributes: DataFrame, attribute_themes: DataFrame, numeric: bool = False) -> DataFrame:
-    """Matched pairs with ``ranked``, the dense rank of priority within the order."""
+    """Matched pairs with ``ranked``, the dense rank of priority within the order
+    (ascending, NULL first, ties share a rank, no gaps)."""
     order = numeric_priority() if numeric else text_priority()
-    return with_dense_rank(matched_attributes(order_attributes, attribute_themes), [ORDER], [order], "ranked")
+    return dense_rank_by_values(matched_attributes(order_attributes, attribute_themes), [ORDER], order, "ranked")
 
 
 def top_themes_per_order(order_attributes: DataFrame, attribute_themes: DataFrame, k: int = 3,
                          numeric: bool = False) -> DataFrame:
     """Matched pairs in each order's ``k`` best priority ranks, ties included."""
+    if k < 1:
+        raise ValueError("k must be at least 1")
     order = numeric_priority() if numeric else text_priority()
-    return top_per_group(matched_attributes(order_attributes, attribute_themes), [ORDER], [order], k, "ranked")
+    return dense_rank_by_values(matched_attributes(order_attributes, attribute_themes), [ORDER], order, "ranked", k)
 
 
 def order_theme(order_attributes: DataFrame, attribute_themes: DataFrame, numeric: bool = False) -> DataFrame:
@@ -78,7 +82,8 @@ def order_theme(order_attributes: DataFrame, attribute_themes: DataFrame, numeri
     Orders with no known attribute give no rows; repeated tokens repeat rows.
     """
     best = top_themes_per_order(order_attributes, attribute_themes, 1, numeric)
-    return best.select(ORDER, "theme").orderBy(F.col(ORDER).asc_nulls_first())
+    # the theme as second key lets the range partitioner split an order with many themes
+    return best.select(ORDER, "theme").orderBy(F.col(ORDER).asc_nulls_first(), F.col("theme").asc_nulls_first())
 
 
 def known_attribute_names(attribute_themes: DataFrame) -> DataFrame:

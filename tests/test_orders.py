@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, plan_text
+from conftest import assert_same_rows, bag, plan_text
 
 from nestflow.plans import orders
 from nestflow.sources.files import read_delimited
@@ -81,13 +81,28 @@ def test_top_one_equals_theme_pick(spark, tables_dir):
     assert sorted(map(tuple, top.collect())) == sorted(map(tuple, orders.run_order_theme(spark, tables_dir).collect()))
 
 
-def test_plan_broadcasts_dimension_and_limits_before_shuffle(spark, tables_dir):
+def test_plan_broadcasts_dimension_and_ranks_without_a_window(spark, tables_dir):
     plan = plan_text(orders.run_top_themes_per_order(spark, tables_dir))
     assert "BroadcastHashJoin" in plan
-    assert "WindowGroupLimit" in plan
+    assert "Window" not in plan
+    assert "partial_collect_set" in plan
     assert "Python" not in plan
 
 
+def test_hot_order_ranks_like_a_window(spark):
+    from pyspark.sql import functions as F
+
+    from nestflow.operators.ranking import with_dense_rank
+
+    rows = [("hot", f"a{i % 7}") for i in range(3000)] + [("cold", "a1,a2")]
+    o = spark.createDataFrame(rows, "order_no string, Attribute_name string").repartition(8)
+    t = spark.createDataFrame([(f"a{i}", None if i == 3 else str(10 - i), f"t{i}") for i in range(7)],
+                              "Attribute_name string, priority string, theme string")
+    pairs = orders.matched_attributes(o, t)
+    by_window = with_dense_rank(pairs, ["order_no"], [F.col("priority").asc_nulls_first()])
+    assert bag(orders.rank_order_attributes(o, t).collect()) == bag(by_window.collect())
+
+
 def test_delimited_file_keeps_blanks_and_reads_empty_as_null(spark, tmp_path):
     path = tmp_path / "orders.txt"
     path.write_text("order_no~Attribute_name\n1~red, blue\n2~\n3~ a,,b \n", encoding="utf-8")
