@@ -102,3 +102,22 @@ def count_innermost(array_col: Column | str) -> Column:
         ),
         F.lit(0).cast("long"),
     )
+
+
+def repeat_rows(df: DataFrame, copies: str, rows_per_chunk: int = 50_000, partitions: int | None = None) -> DataFrame:
+    """Each row repeated as many times as its ``copies`` column says (0 or NULL: dropped).
+
+    Rows are first cut into chunks of at most ``rows_per_chunk`` copies, the chunks are
+    spread over ``partitions`` tasks (default: the session's shuffle partitions), and each
+    chunk generates its copies where it lands, so a row repeated a huge number of times
+    fans out over many tasks. The ``copies`` column is dropped.
+    """
+    rest = [quoted(c) for c in df.columns if c != copies]
+    chunk = F.lit(rows_per_chunk).cast("long")
+    count = F.col(quoted(copies)).cast("long")
+    starts = F.when(count > 0, F.sequence(F.lit(0).cast("long"), F.floor((count - 1) / chunk).cast("long")))
+    chunks = df.select(*rest, count.alias("__copies"), F.explode(starts).alias("__chunk")).select(
+        *rest, F.least(chunk, F.col("__copies") - F.col("__chunk") * chunk).alias("__rows")
+    )
+    spread = chunks.repartition(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return spread.select(*rest, F.explode(F.sequence(F.lit(1).cast("long"), F.col("__rows"))).alias("__n")).drop("__n")

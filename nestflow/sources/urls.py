@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestflow.functions._cols import quoted
+from nestflow.operators.nested import repeat_rows
 
 # The per-partition functions below run in executor Python workers; ship them with the
 # job by value so executors need not have this package installed.
@@ -64,8 +65,7 @@ def fetch_urls(
     flight per task; ``partitions`` spreads the distinct URLs over that many tasks.
     """
     distinct = urls.groupBy(F.col(quoted(url_col)).alias("url")).agg(F.count(F.lit(1)).alias("copies"))
-    spread = distinct.repartition(partitions) if partitions else distinct.repartition("url")
+    spread = distinct.repartition(partitions) if partitions else distinct
     fetched = spread.mapInPandas(_fetcher(timeout, concurrency), "url string, copies long, body string")
     fetched.write.mode("errorifexists").parquet(store_path)
-    stored = spark.read.parquet(store_path)
-    return stored.select("url", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy"), "body").drop("_copy")
+    return repeat_rows(spark.read.parquet(store_path), "copies")
