@@ -123,6 +123,29 @@ def match_summary(log: DataFrame, profiles: DataFrame) -> DataFrame:
     return totals.where(F.col("rows") > 0)
 
 
+def daily_match_rate(log: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per log day (from ``createdt``; NULL when it has no day): enrichment rows, matched
+    and unmatched rows, and the matched share, to watch the directory's coverage.
+
+    Like :func:`match_summary`, both sides are reduced per username first (the log per
+    day and username), so the join and the sums run over usernames and days, not log rows.
+    """
+    per_day_user = log.groupBy(F.expr("try_to_date(substring(createdt, 1, 11), 'dd/MMM/yyyy')").alias("log_date"),
+                               "username").agg(F.count(F.lit(1)).alias("log_rows"))
+    per_profile = profiles.where(F.col("username").isNotNull()).groupBy(F.col("username").alias("profile_username")).agg(
+        F.count(F.when(F.col("nationality").isNotNull(), 1)).alias("with_nat"),
+        F.count(F.lit(1)).alias("profiles"),
+    )
+    joined = lookup_join(per_day_user, per_profile, "username", "profile_username", how="left")
+    matched = F.col("log_rows") * F.coalesce(F.col("with_nat"), F.lit(0))
+    rows = F.col("log_rows") * F.greatest(F.coalesce(F.col("profiles"), F.lit(0)), F.lit(1))
+    totals = joined.groupBy("log_date").agg(F.sum(rows).cast("long").alias("rows"), F.sum(matched).cast("long").alias("matched"))
+    return totals.select(
+        "log_date", "rows", "matched", (F.col("rows") - F.col("matched")).alias("unmatched"),
+        (F.col("matched") / F.col("rows")).alias("matched_share"),
+    )
+
+
 def unmatched_log_usernames(log: DataFrame, profiles: DataFrame) -> DataFrame:
     """Log usernames (NULL as one value) that join no profile, with their log row counts."""
     per_user = log.groupBy("username").agg(F.count(F.lit(1)).alias("log_rows"))
@@ -251,6 +274,17 @@ SELECT outcome, count(*) AS rows, count(DISTINCT lid) AS log_rows FROM (
 ) GROUP BY outcome
 """
 
+#: Enrichment rows, matched and unmatched rows and matched share per log day.
+ENRICH_DAILY_MATCH_RATE_SQL = PROFILE_ENTRIES_CTE + """
+, j AS (
+  SELECT try_strptime(substr(l.createdt, 1, 11), '%d/%b/%Y')::DATE AS log_date, p.nationality
+  FROM access_log l LEFT JOIN flat p ON l.username = p.username
+)
+SELECT log_date, count(*) AS rows, count(nationality) AS matched, count(*) - count(nationality) AS unmatched,
+       count(nationality) / count(*) AS matched_share
+FROM j GROUP BY log_date
+"""
+
 #: Log usernames that join no profile.
 UNMATCHED_LOG_USERNAMES_SQL = PROFILE_ENTRIES_CTE + """
 SELECT username, count(*) AS log_rows FROM access_log l
@@ -309,6 +343,10 @@ def run_enrich_match_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return match_summary(*_inputs(spark, tables_dir))
 
 
+def run_enrich_daily_match_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily_match_rate(*_inputs(spark, tables_dir))
+
+
 def run_unmatched_log_usernames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unmatched_log_usernames(*_inputs(spark, tables_dir))
 

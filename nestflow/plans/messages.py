@@ -128,6 +128,21 @@ def dedupe_records(records: DataFrame) -> DataFrame:
     return dedupe_on(records, ["topic", "partition", "offset"])
 
 
+def replay_report(records: DataFrame) -> DataFrame:
+    """Per topic and partition: ``records`` delivered, distinct ``offsets`` and ``replays``
+    (deliveries beyond the first of an offset), to watch producer retries.
+
+    Counting per offset first combines on the map side, so a hot partition costs one row
+    per offset and map task.
+    """
+    per_offset = records.groupBy("topic", "partition", "offset").agg(F.count(F.lit(1)).alias("copies"))
+    return per_offset.groupBy("topic", "partition").agg(
+        F.sum("copies").cast("long").alias("records"),
+        F.count(F.lit(1)).alias("offsets"),
+        F.sum(F.col("copies") - 1).cast("long").alias("replays"),
+    )
+
+
 def name_payloads(records: DataFrame, name: str = "name") -> DataFrame:
     """Each record's value as UTF-8 text in one column; keys and metadata dropped."""
     return records.select(utf8_text("value").alias(name))
@@ -151,6 +166,13 @@ def enrich_names(name_records: DataFrame, profiles: DataFrame, broadcast: bool |
 
 # Reference SQL (DuckDB, tables registered as views under their names) ------------------
 
+#: Deliveries, distinct offsets and replays per topic and partition.
+TOPIC_REPLAY_REPORT_SQL = """
+SELECT topic, partition, sum(copies) AS records, count(*) AS offsets, sum(copies - 1) AS replays
+FROM (SELECT topic, partition, "offset", count(*) AS copies FROM topic_records GROUP BY ALL)
+GROUP BY topic, partition
+"""
+
 #: One row per (topic, partition, offset) of the topic records.
 DEDUPE_TOPIC_RECORDS_SQL = "SELECT DISTINCT * FROM topic_records"
 
@@ -162,6 +184,10 @@ def records_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "topic_records")
 
 
+def run_topic_replay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return replay_report(records_table(spark, tables_dir))
+
+
 def run_dedupe_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe_records(records_table(spark, tables_dir))
 

@@ -135,6 +135,7 @@ def test_preview_cuts_long_cells(spark, tables_dir):
         (access_log.run_unmatched_log_usernames, access_log.UNMATCHED_LOG_USERNAMES_SQL),
         (access_log.run_dedupe_access_log, access_log.DEDUPE_ACCESS_LOG_SQL),
         (access_log.run_fill_access_log_defaults, access_log.FILL_ACCESS_LOG_DEFAULTS_SQL),
+        (access_log.run_enrich_daily_match_rate, access_log.ENRICH_DAILY_MATCH_RATE_SQL),
     ],
 )
 @pytest.mark.parametrize("which", ["tables_dir", "odd_dir"])

@@ -81,3 +81,9 @@ def test_backfill_equals_profile_rows(spark, tables_dir):
     direct = messages.flatten_profile_messages(messages.of_topics(messages.records_table(spark, tables_dir), messages.PROFILE_TOPIC))
     assert bag(batch.collect()) == bag(direct.collect())
     assert batch.columns == messages.MESSAGE_COLUMNS
+
+
+@pytest.mark.parametrize("which", ["tables_dir", "odd_dir"])
+def test_replay_report_matches_reference_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same_rows(messages.run_topic_replay_report(spark, folder), folder, messages.TOPIC_REPLAY_REPORT_SQL)
