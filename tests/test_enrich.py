@@ -191,3 +191,38 @@ def test_lookup_side_shuffles_when_over_the_bound(spark, tables_dir):
         assert joined.count() == access_log.run_lookup_join_profiles(spark, tables_dir).count()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_hot_username_is_split_when_the_join_shuffles(spark):
+    from pyspark.sql import functions as F
+
+    from nestflow.operators.enrich import lookup_join
+
+    # a third of all log rows share one username
+    log = spark.range(600_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 20_000).cast("string")))
+        .alias("username"),
+        F.sha2(F.col("id").cast("string"), 256).alias("payload"),
+    )
+    profiles = spark.range(20_000).select(F.concat(F.lit("k"), F.col("id").cast("string")).alias("profile_username"),
+                                          F.lit("XX").alias("nationality"))
+    settings = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        joined = lookup_join(log, profiles, "username", "profile_username", max_rows=10).select("username", "payload", "nationality")
+        rows = joined.collect()
+        plan = plan_text(joined)
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert len(rows) == 600_000
+    assert sum(1 for r in rows if r.username == "hot" and r.nationality is None) == 200_000
+    assert "SortMergeJoin(skew=true)" in plan
