@@ -164,7 +164,7 @@ def enrich_names(name_records: DataFrame, profiles: DataFrame, broadcast: bool |
     return joined.select("partition", "offset", "name", "key_text", "nationality", "first", "last", "email")
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) ------------------
+# The same results in SQL (DuckDB, tables registered as views under their names), for tests ------------------
 
 #: Deliveries, distinct offsets and replays per topic and partition.
 TOPIC_REPLAY_REPORT_SQL = """

@@ -101,7 +101,7 @@ def wide_column_replacer(keyspace: str, table: str, host: str | None = None, por
     return write
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) ------------------
+# The same results in SQL (DuckDB, tables registered as views under their names), for tests ------------------
 
 #: The raw records of the profile topic.
 PROFILE_TOPIC_RECORDS_SQL = "SELECT * FROM topic_records WHERE topic = 'profile-events'"

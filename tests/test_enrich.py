@@ -139,7 +139,7 @@ def test_preview_cuts_long_cells(spark, tables_dir):
     ],
 )
 @pytest.mark.parametrize("which", ["tables_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, fn, sql):
+def test_matches_sql(spark, request, which, fn, sql):
     folder = request.getfixturevalue(which)
     assert_same_rows(fn(spark, folder), folder, sql)
 
@@ -152,7 +152,7 @@ def test_matches_reference_sql(spark, request, which, fn, sql):
         (access_log.run_enrich_access_log_daily, access_log.ENRICH_DAILY_SQL),
     ],
 )
-def test_enrichment_jobs_match_reference_sql(spark, odd_dir, tmp_path, fn, sql):
+def test_enrichment_jobs_match_sql(spark, odd_dir, tmp_path, fn, sql):
     assert_same_rows(fn(spark, odd_dir, out_dir=str(tmp_path / "out")), odd_dir, sql)
 
 

@@ -84,6 +84,6 @@ def test_backfill_equals_profile_rows(spark, tables_dir):
 
 
 @pytest.mark.parametrize("which", ["tables_dir", "odd_dir"])
-def test_replay_report_matches_reference_sql(spark, request, which):
+def test_replay_report_matches_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_same_rows(messages.run_topic_replay_report(spark, folder), folder, messages.TOPIC_REPLAY_REPORT_SQL)
