@@ -15,7 +15,8 @@ from nestflow.operators.enrich import lookup_join
 from nestflow.operators.json_profile import json_path_counts
 from nestflow.operators.latest import dedupe_on
 from nestflow.schemas import PROFILE_MESSAGE
-from nestflow.session import read_table
+from nestflow.session import read_table, workspace
+from nestflow.sinks.writers import write_parquet
 from nestflow.sources.topics import of_topics
 
 PROFILE_TOPIC = "profile-events"
@@ -192,9 +193,12 @@ def run_dedupe_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe_records(records_table(spark, tables_dir))
 
 
-def run_quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_quarantine_bad_messages(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Write the quarantined profile messages to their own table (replacing it) and read it back."""
     quarantined, _ = quarantine_messages(of_topics(records_table(spark, tables_dir), PROFILE_TOPIC))
-    return quarantined
+    table_path = table_path or workspace(spark, "quarantined-messages") + "/table"
+    write_parquet(quarantined, table_path, mode="overwrite")
+    return spark.read.parquet(table_path)
 
 
 def run_profile_message_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

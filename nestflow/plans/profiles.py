@@ -15,7 +15,9 @@ from nestflow.functions.text import strip_digits
 from nestflow.operators.json_profile import json_path_counts
 from nestflow.operators.latest import merge_latest
 from nestflow.schemas import PROFILE_RESPONSE
-from nestflow.session import read_table
+from nestflow.session import read_table, workspace
+from nestflow.sinks.upserts import new_batch_id, read_resolved, write_batch
+from nestflow.sinks.writers import write_parquet
 
 #: The 25 flat profile columns, in output order.
 PROFILE_COLUMNS = [
@@ -95,6 +97,36 @@ def current_profiles(responses: DataFrame, current: DataFrame | None = None) ->
     return merged.select(*PROFILE_COLUMNS, "response_id", "requested_at")
 
 
+#: Which profile of a username is newest: latest request, then larger response id, then
+#: later position in ``results``.
+DIMENSION_ORDER = ["requested_at", "response_id", "position"]
+
+
+def profile_versions(responses: DataFrame) -> DataFrame:
+    """Every profile with a non-NULL username, with what decides which one is current:
+    the 25 profile columns (username as given), ``response_id``, ``requested_at`` and
+    ``position``."""
+    entries = profile_entries(responses, keep=("response_id", "requested_at")).where(F.col("username").isNotNull())
+    return entries.select(*PROFILE_COLUMNS, "response_id", "requested_at", "position")
+
+
+def merge_into_dimension(responses: DataFrame, table_path: str, batch_id: int | None = None) -> None:
+    """Merge responses into the profile dimension table at ``table_path``: new usernames
+    are inserted and a username's row is replaced when a newer profile arrives.
+
+    The batch is reduced to one row per username and stored as its own batch; rerunning
+    the same batch id replaces it, so a retried merge never doubles rows.
+    """
+    write_batch(profile_versions(responses), new_batch_id() if batch_id is None else batch_id, table_path,
+                ["username"], [F.col(c) for c in DIMENSION_ORDER])
+
+
+def read_dimension(spark: SparkSession, table_path: str) -> DataFrame:
+    """The profile dimension: one current row per username."""
+    resolved = read_resolved(spark, table_path, ["username"], [F.col(c) for c in DIMENSION_ORDER])
+    return resolved.select(*PROFILE_COLUMNS, "response_id", "requested_at")
+
+
 def username_collisions(responses: DataFrame) -> DataFrame:
     """Stripped usernames shared by two or more distinct raw usernames.
 
@@ -210,16 +242,22 @@ def run_flatten_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flatten_profiles(responses_table(spark, tables_dir))
 
 
-def run_upsert_profile_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_profiles(responses_table(spark, tables_dir))
+def run_upsert_profile_dimension(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Merge every response into the dimension table (a new one unless given) and read it."""
+    table_path = table_path or workspace(spark, "profile-dimension") + "/table"
+    merge_into_dimension(responses_table(spark, tables_dir), table_path)
+    return read_dimension(spark, table_path)
 
 
 def run_username_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return username_collisions(responses_table(spark, tables_dir))
 
 
-def run_quarantine_bad_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quarantine_bad_responses(responses_table(spark, tables_dir))
+def run_quarantine_bad_responses(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Write the quarantined responses to their own table (replacing it) and read it back."""
+    table_path = table_path or workspace(spark, "quarantined-responses") + "/table"
+    write_parquet(quarantine_bad_responses(responses_table(spark, tables_dir)), table_path, mode="overwrite")
+    return spark.read.parquet(table_path)
 
 
 def run_profile_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

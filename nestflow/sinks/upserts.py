@@ -1,4 +1,4 @@
-"""Idempotent keyed upserts from micro-batches into a Parquet table.
+"""Idempotent keyed upserts (merges) of batches or micro-batches into a Parquet table.
 
 Parquet files cannot be updated in place, and rewriting a whole table on every
 micro-batch costs time proportional to the table. Instead every batch writes its rows,
@@ -11,6 +11,7 @@ table into a new folder when the batch partitions pile up.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,12 @@ from nestflow.operators.latest import latest_per_key
 BATCH = "batch_id"
 
 
+def new_batch_id() -> int:
+    """An id for a batch run outside a stream: milliseconds since the epoch, so later runs
+    sort after earlier ones."""
+    return time.time_ns() // 1_000_000
+
+
 def write_batch(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str] | None = None,
                 order_by: Sequence[Column | str] = ()) -> None:
     """Write one micro-batch into its own partition of the upsert table at ``path``.

@@ -9,7 +9,7 @@ from nestflow.streaming.deliver import (
     start_console,
     stop_after_batches,
 )
-from nestflow.streaming.upserts import batch_writer, compact, read_resolved, write_batch
+from nestflow.sinks.upserts import batch_writer, compact, read_resolved, write_batch
 
 __all__ = [
     "AVAILABLE_NOW",

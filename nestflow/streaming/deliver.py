@@ -3,7 +3,7 @@
 Progress is checkpointed, so a restarted query resumes after the last committed batch;
 a batch that was running when the query stopped is delivered again with the same batch
 id. Writers that append are therefore at-least-once; writers keyed on the batch id (see
-:mod:`nestflow.streaming.upserts`) make a redelivery replace, not repeat, its rows.
+:mod:`nestflow.sinks.upserts`) make a redelivery replace, not repeat, its rows.
 """
 
 from __future__ import annotations

@@ -29,7 +29,7 @@ from nestflow.session import read_table, workspace
 from nestflow.sinks.writers import append_table, show_batch, write_cassandra, write_parquet
 from nestflow.sources.topics import of_topics, payload_text, read_topic_archive, text_records
 from nestflow.streaming.deliver import AVAILABLE_NOW, await_completion, deliver, drain, every, start_console
-from nestflow.streaming.upserts import batch_writer, read_resolved
+from nestflow.sinks.upserts import batch_writer, read_resolved
 
 #: Key of one profile element in the dimension and restart tables.
 ELEMENT_KEY = ["topic", "partition", "offset", "position"]

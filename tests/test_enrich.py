@@ -226,3 +226,20 @@ def test_hot_username_is_split_when_the_join_shuffles(spark):
     assert len(rows) == 600_000
     assert sum(1 for r in rows if r.username == "hot" and r.nationality is None) == 200_000
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_dimension_table_merges_batches_in_any_order(spark, tables_dir, tmp_path):
+    responses = profiles.responses_table(spark, tables_dir)
+    first, second = responses.where("response_id % 2 = 0"), responses.where("response_id % 2 = 1")
+    forward, backward, whole = (str(tmp_path / name) for name in ("forward", "backward", "whole"))
+    profiles.merge_into_dimension(first, forward, batch_id=1)
+    profiles.merge_into_dimension(second, forward, batch_id=2)
+    profiles.merge_into_dimension(second, backward, batch_id=1)
+    profiles.merge_into_dimension(first, backward, batch_id=2)
+    # writing a batch id again replaces that batch's rows, as a retried merge does
+    profiles.merge_into_dimension(second, backward, batch_id=2)
+    profiles.merge_into_dimension(first, backward, batch_id=2)
+    profiles.merge_into_dimension(responses, whole)
+    expected = bag(profiles.current_profiles(responses).collect())
+    for path in (forward, backward, whole):
+        assert bag(profiles.read_dimension(spark, path).collect()) == expected
