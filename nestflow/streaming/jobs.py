@@ -26,7 +26,7 @@ from nestflow.plans.messages import (
 )
 from nestflow.plans.profiles import flatten_profiles
 from nestflow.session import read_table, workspace
-from nestflow.sinks.writers import append_table, show_batch, write_cassandra, write_parquet
+from nestflow.sinks.writers import append_table, show_batch, write_cassandra, write_jdbc, write_parquet
 from nestflow.sources.topics import of_topics, payload_text, read_topic_archive, text_records
 from nestflow.streaming.deliver import AVAILABLE_NOW, await_completion, deliver, drain, every, start_console
 from nestflow.sinks.upserts import batch_writer, read_resolved
@@ -90,6 +90,16 @@ def table_appender(table: str, path: str | None = None):
     return write
 
 
+def jdbc_appender(url: str, table: str, user: str | None = None, password: str | None = None,
+                  driver: str | None = None, options: dict[str, str] | None = None):
+    """Append each batch to a database table over JDBC (created on the first write)."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_jdbc(batch, url, table, user=user, password=password, driver=driver, mode="append", options=options)
+
+    return write
+
+
 def wide_column_replacer(keyspace: str, table: str, host: str | None = None, port: int | None = None,
                          fmt: str | None = None, options: dict[str, str] | None = None):
     """Replace a wide-column table's contents with each batch (only the last batch survives)."""
@@ -132,9 +142,13 @@ def _read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame
         raise
 
 
-def run_stream_profiles_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deliver every micro-batch of flattened profile messages to a table (appending)."""
-    return _collect_run(spark, profiles_stream(archive_stream(spark, tables_dir)), "stream-profiles")
+def run_stream_profiles_load(spark: SparkSession, tables_dir: str, mode: str = "append") -> DataFrame:
+    """Deliver every micro-batch of flattened profile messages to a table.
+
+    ``mode="append"`` keeps every batch; ``"overwrite"`` replaces the table with each batch,
+    so only the last batch remains.
+    """
+    return _collect_run(spark, profiles_stream(archive_stream(spark, tables_dir)), "stream-profiles", mode)
 
 
 def run_read_topic_binary(spark: SparkSession, tables_dir: str, topic: str = PROFILE_TOPIC) -> DataFrame:
@@ -174,14 +188,27 @@ def run_console_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_stream_names_to_database(spark: SparkSession, tables_dir: str, topics: Sequence[str] = (NAME_TOPIC,),
-                                 table: str | None = None) -> DataFrame:
-    """Every two seconds stamp new name records and append them to a catalog table."""
+                                 table: str | None = None, jdbc: dict | None = None) -> DataFrame:
+    """Every two seconds stamp new name records, preview each batch and append it to a table.
+
+    With ``jdbc`` (keyword arguments of :func:`jdbc_appender`: url, table, user, password,
+    driver) the batches go to that database table and are read back from it; otherwise
+    to an external table of the session catalog.
+    """
     base = workspace(spark, "names-to-table")
-    table = table or "names_" + base.rsplit("-", 1)[-1]
     sdf = stamped_names(archive_stream(spark, tables_dir), list(topics))
-    query = deliver(sdf, [previewer(20), table_appender(table, f"{base}/table")], f"{base}/checkpoint",
-                    every("2 seconds"), skip_empty=True)
-    drain(query)
+    if jdbc:
+        sink = jdbc_appender(**jdbc)
+    else:
+        table = table or "names_" + base.rsplit("-", 1)[-1]
+        sink = table_appender(table, f"{base}/table")
+    drain(deliver(sdf, [previewer(20), sink], f"{base}/checkpoint", every("2 seconds"), skip_empty=True))
+    if jdbc:
+        reader = spark.read.format("jdbc").option("url", jdbc["url"]).option("dbtable", jdbc["table"])
+        for key in ("user", "password", "driver"):
+            if jdbc.get(key) is not None:
+                reader = reader.option(key, jdbc[key])
+        return reader.load()
     return spark.read.schema(sdf.schema).parquet(f"{base}/table")
 
 
@@ -198,16 +225,21 @@ def run_stream_upsert_profile_dimension(spark: SparkSession, tables_dir: str) ->
                            F.col("timestamp").alias("event_time"))
 
 
-def run_overwrite_wide_column_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_overwrite_wide_column_table(spark: SparkSession, tables_dir: str, keyspace: str = "profiles",
+                                    table: str = "flat_profiles", host: str | None = None, port: int | None = None,
+                                    fmt: str = "parquet") -> DataFrame:
     """Replace a wide-column table with each micro-batch of flattened profiles.
 
-    Without a wide-column store at hand the same writer targets Parquet; what remains is
-    the last batch, as with the store.
+    With ``fmt=CASSANDRA_FORMAT`` and a host this writes to the store; by default the same
+    writer targets a Parquet folder, where, as in the store, the last batch remains.
     """
     base = workspace(spark, "wide-column")
     sdf = profiles_stream(archive_stream(spark, tables_dir))
-    writer = wide_column_replacer("profiles", "flat_profiles", fmt="parquet", options={"path": f"{base}/table"})
+    options = {"path": f"{base}/table"} if fmt == "parquet" else None
+    writer = wide_column_replacer(keyspace, table, host=host, port=port, fmt=fmt, options=options)
     await_completion(deliver(sdf, writer, f"{base}/checkpoint", AVAILABLE_NOW))
+    if fmt != "parquet":
+        return spark.read.format(fmt).option("keyspace", keyspace).option("table", table).load()
     return _read_or_empty(spark, f"{base}/table", sdf)
 
 

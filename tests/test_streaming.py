@@ -125,3 +125,17 @@ def test_topic_reads_keep_every_record(spark, tables_dir):
     records = messages.records_table(spark, tables_dir)
     assert bag(binary.collect()) == bag(records.where("topic = 'profile-events'").collect())
     assert text.count() == records.count()
+
+
+def test_overwrite_delivery_keeps_only_the_last_batch(spark, archive, tmp_path):
+    out = str(tmp_path / "out")
+    seen = []
+
+    def count_then_replace(batch, batch_id):
+        seen.append(batch.count())
+        jobs.parquet_replacer(out)(batch, batch_id)
+
+    query = deliver(jobs.profiles_stream(_stream(spark, archive)), count_then_replace, str(tmp_path / "ck"), AVAILABLE_NOW)
+    await_completion(query)
+    assert len(seen) > 1
+    assert spark.read.parquet(out).count() == seen[-1]
