@@ -163,7 +163,7 @@ def dedupe_log(log: DataFrame) -> DataFrame:
     return log.select(*ACCESS_LOG_COLUMNS).distinct()
 
 
-# The same results in SQL (DuckDB, tables registered as views under their names), for tests ------------------
+# The same results in SQL, for tests (DuckDB; tables registered as views by name) ----
 
 #: The left join of every log row to the flattened profiles (a profile table named ``flat``).
 LOOKUP_JOIN_SELECT = """

@@ -149,23 +149,29 @@ def name_payloads(records: DataFrame, name: str = "name") -> DataFrame:
     return records.select(utf8_text("value").alias(name))
 
 
-def enrich_names(name_records: DataFrame, profiles: DataFrame, broadcast: bool | None = None) -> DataFrame:
-    """Join name records (batch or stream) to flattened profiles by key = stripped username.
+def name_lookup(profiles: DataFrame) -> DataFrame:
+    """The profile columns the name enrichment needs, keyed by stripped username."""
+    return profiles.where(F.col("username").isNotNull()).select(
+        F.col("username").alias("profile_username"), "nationality", "first", "last", "email"
+    )
+
+
+def enrich_names(name_records: DataFrame, lookup: DataFrame, broadcast: bool | None = None) -> DataFrame:
+    """Join name records (batch or stream) to a :func:`name_lookup` table by key = stripped username.
 
     One row per (record, matching profile); a record with no match or a NULL key gives one
-    row of NULL profile columns. The profile side is static and measured for broadcast.
+    row of NULL profile columns. The lookup side is static and measured for broadcast.
+    On a stream the lookup is evaluated again for every micro-batch, so pass a stored
+    table rather than one derived from raw responses.
     """
     records = name_records.select(
         "partition", "offset", utf8_text("value").alias("name"), utf8_text("key").alias("key_text")
     )
-    lookup = profiles.where(F.col("username").isNotNull()).select(
-        F.col("username").alias("profile_username"), "nationality", "first", "last", "email"
-    )
     joined = lookup_join(records, lookup, "key_text", "profile_username", how="left", broadcast=broadcast)
     return joined.select("partition", "offset", "name", "key_text", "nationality", "first", "last", "email")
 
 
-# The same results in SQL (DuckDB, tables registered as views under their names), for tests ------------------
+# The same results in SQL, for tests (DuckDB; tables registered as views by name) ----
 
 #: Deliveries, distinct offsets and replays per topic and partition.
 TOPIC_REPLAY_REPORT_SQL = """

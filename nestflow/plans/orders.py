@@ -132,7 +132,7 @@ def order_theme_from_files(spark: SparkSession, orders_path: str, themes_path: s
     return order_theme(orders, themes, numeric)
 
 
-# The same results in SQL (DuckDB, tables registered as views under their names), for tests ------------------
+# The same results in SQL, for tests (DuckDB; tables registered as views by name) ----
 
 #: Token rows of every order's attribute list.
 ORDER_ATTRIBUTE_TOKENS_SQL = """

@@ -168,7 +168,7 @@ def profile_schema_drift(responses: DataFrame) -> DataFrame:
     return json_path_counts(responses, "body", group_field="version")
 
 
-# The same results in SQL (DuckDB, tables registered as views under their names), for tests ------------------
+# The same results in SQL, for tests (DuckDB; tables registered as views by name) ----
 
 #: Common table expressions: ``entries`` holds one row per results element of every
 #: response body that is a JSON object, with its 1-based position and raw username.

@@ -22,6 +22,7 @@ from nestflow.plans.messages import (
     PROFILE_TOPIC,
     enrich_names,
     flatten_profile_messages,
+    name_lookup,
     name_payloads,
 )
 from nestflow.plans.profiles import flatten_profiles
@@ -111,7 +112,7 @@ def wide_column_replacer(keyspace: str, table: str, host: str | None = None, por
     return write
 
 
-# The same results in SQL (DuckDB, tables registered as views under their names), for tests ------------------
+# The same results in SQL, for tests (DuckDB; tables registered as views by name) ----
 
 #: The raw records of the profile topic.
 PROFILE_TOPIC_RECORDS_SQL = "SELECT * FROM topic_records WHERE topic = 'profile-events'"
@@ -163,10 +164,16 @@ def run_read_topic_text(spark: SparkSession, tables_dir: str,
 
 
 def run_stream_enrich_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enrich the name stream with the flattened profiles (a static table)."""
-    profiles = flatten_profiles(read_table(spark, tables_dir, "profile_responses"))
+    """Enrich the name stream with the flattened profiles.
+
+    The lookup is flattened once and stored before the stream starts; every micro-batch
+    then reads five stored columns instead of parsing every response body again.
+    """
+    base = workspace(spark, "stream-enrich-names")
+    lookup = name_lookup(flatten_profiles(read_table(spark, tables_dir, "profile_responses")))
+    write_parquet(lookup, f"{base}/lookup", mode="overwrite")
     names = of_topics(archive_stream(spark, tables_dir), NAME_TOPIC)
-    return _collect_run(spark, enrich_names(names, profiles), "stream-enrich-names")
+    return _collect_run(spark, enrich_names(names, spark.read.parquet(f"{base}/lookup")), "stream-enrich-names")
 
 
 def run_stream_tail_payloads(spark: SparkSession, tables_dir: str, topic: str = NAME_TOPIC) -> DataFrame:

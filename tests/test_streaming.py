@@ -115,7 +115,8 @@ def test_enrich_names_stream_matches_batch(spark, tables_dir):
 
     streamed = jobs.run_stream_enrich_names(spark, tables_dir)
     profiles = flatten_profiles(spark.read.parquet(f"{tables_dir}/profile_responses.parquet"))
-    batch = messages.enrich_names(messages.of_topics(messages.records_table(spark, tables_dir), messages.NAME_TOPIC), profiles)
+    names = messages.of_topics(messages.records_table(spark, tables_dir), messages.NAME_TOPIC)
+    batch = messages.enrich_names(names, messages.name_lookup(profiles))
     assert bag(streamed.collect()) == bag(batch.collect())
 
 
