@@ -96,3 +96,46 @@ def test_fetch_urls_reads_files_once_and_fails_on_missing(spark, tmp_path):
         pass
     else:
         raise AssertionError("a failed fetch must fail the job")
+
+
+def test_inferred_json_gives_one_row_per_object(spark, tmp_path):
+    from nestflow.sources.files import infer_json, read_json_documents
+
+    bodies = spark.createDataFrame([('{"a": 1, "b": {"c": "x"}}',), ('{"a": "7", "d": [1, 2]}',)], "body string")
+    inferred = infer_json(spark, bodies)
+    assert sorted(inferred.columns) == ["a", "b", "d"]
+    assert sorted(r.a for r in inferred.collect()) == ["1", "7"]  # a number and a text widen to text
+    path = tmp_path / "doc.json"
+    path.write_text('{\n  "results": [{"x": 1}, {"x": 2}]\n}\n', encoding="utf-8")
+    doc = read_json_documents(spark, str(path))
+    assert doc.count() == 1 and len(doc.first().results) == 2
+
+
+def test_struct_expansion_and_record_explode(spark):
+    from nestflow.operators import expand_struct, explode_delimited, explode_records
+
+    df = spark.createDataFrame([(1, (2, "x"), [(3,), None], "a,,b")], "k int, s struct<p: int, q: string>, r array<struct<v: int>>, t string")
+    assert expand_struct(df, "s", keep=["k"]).columns == ["k", "p", "q"]
+    assert [r.r for r in explode_records(df, "r", "r").collect()] == [(3,), None]
+    assert [r.t for r in explode_delimited(df, "t").collect()] == ["a", "", "b"]
+    empty = spark.createDataFrame([(1, [])], "k int, r array<int>")
+    assert explode_records(empty, "r", "r").count() == 0
+
+
+def test_window_top_per_group_keeps_ties(spark):
+    from nestflow.operators import top_per_group
+
+    df = spark.createDataFrame([("o", "1", "a"), ("o", "1", "b"), ("o", "2", "c"), ("o", None, "d"), ("p", "5", "e")],
+                               "g string, pr string, v string")
+    got = sorted((r.g, r.v, r.ranked) for r in top_per_group(df, ["g"], [F.col("pr").asc_nulls_first()], k=2).collect())
+    assert got == [("o", "a", 2), ("o", "b", 2), ("o", "d", 1), ("p", "e", 1)]
+
+
+def test_broadcast_measure_counts_rows_and_bytes(spark):
+    from nestflow.operators import measure_for_broadcast
+
+    df = spark.createDataFrame([("abc", 1), ("de", 2)], "s string, n long")
+    check = measure_for_broadcast(df, max_rows=5, max_bytes=1000)
+    assert check.broadcast and check.rows == 2 and check.bytes == (3 + 8 + 8) + (2 + 8 + 8)
+    assert not measure_for_broadcast(df, max_rows=1).broadcast
+    assert not measure_for_broadcast(df, max_rows=5, max_bytes=10).broadcast
