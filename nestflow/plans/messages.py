@@ -29,10 +29,6 @@ MESSAGE_COLUMNS = [
     "thumbnail", "registered", "salt", "sha1", "sha256",
 ]
 
-#: The columns that identify one profile element of one source record.
-SOURCE_KEY = ["topic", "partition", "offset", "position"]
-
-
 def message_leaves(element, envelope) -> list:
     user = element.getField("user")
     location = user.getField("location")

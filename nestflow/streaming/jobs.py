@@ -32,10 +32,6 @@ from nestflow.sources.topics import of_topics, payload_text, read_topic_archive,
 from nestflow.streaming.deliver import AVAILABLE_NOW, await_completion, deliver, drain, every, start_console
 from nestflow.sinks.upserts import batch_writer, read_resolved
 
-#: Key of one profile element in the dimension and restart tables.
-ELEMENT_KEY = ["topic", "partition", "offset", "position"]
-
-
 # Transforms (batch or stream) ---------------------------------------------------------
 
 
