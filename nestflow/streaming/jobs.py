@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nestflow.functions.stamps import stamp_time
 from nestflow.functions.text import utf8_text
@@ -27,7 +29,7 @@ from nestflow.plans.messages import (
 )
 from nestflow.plans.profiles import flatten_profiles
 from nestflow.session import read_table, workspace
-from nestflow.sinks.upserts import batch_writer, read_resolved
+from nestflow.sinks.upserts import BATCH, batch_writer, read_resolved
 from nestflow.sinks.writers import append_table, show_batch, write_cassandra, write_jdbc, write_parquet
 from nestflow.sources.topics import of_topics, payload_text, read_topic_archive, text_records
 from nestflow.streaming.deliver import AVAILABLE_NOW, await_completion, deliver, drain, every, start_console
@@ -60,12 +62,21 @@ def stamped_names(records: DataFrame, topics: Sequence[str], keep_source: bool =
 
 
 def parquet_appender(path: str):
+    """Append each batch to a Parquet folder. A batch replayed after a failure is appended
+    again (at-least-once); prefer :func:`parquet_batches` where duplicates matter."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         write_parquet(batch, path, mode="append")
 
     return write
 
 
+def parquet_batches(path: str):
+    """Keep every batch in its own ``batch_id`` partition of a Parquet folder; a replayed
+    batch replaces its partition, so each record is stored exactly once."""
+    return batch_writer(path)
+
+
 def parquet_replacer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         write_parquet(batch, path, mode="overwrite")
@@ -125,17 +136,27 @@ def archive_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger:
 def _collect_run(spark: SparkSession, sdf: DataFrame, purpose: str, mode: str = "append") -> DataFrame:
     base = workspace(spark, purpose)
     out = f"{base}/table"
-    writer = parquet_appender(out) if mode == "append" else parquet_replacer(out)
-    await_completion(deliver(sdf, writer, f"{base}/checkpoint", AVAILABLE_NOW))
+    if mode == "append":
+        await_completion(deliver(sdf, parquet_batches(out), f"{base}/checkpoint", AVAILABLE_NOW))
+        return read_batches(spark, out, sdf)
+    await_completion(deliver(sdf, parquet_replacer(out), f"{base}/checkpoint", AVAILABLE_NOW))
     return _read_or_empty(spark, out, sdf)
 
 
-def _read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Every row kept by :func:`parquet_batches` at ``path``, without the batch column."""
+    schema = T.StructType([*like.schema.fields, T.StructField(BATCH, T.LongType(), True)])
+    return _read_or_empty(spark, path, schema).drop(BATCH)
+
+
+def _read_or_empty(spark: SparkSession, path: str, like: DataFrame | T.StructType) -> DataFrame:
+    schema = like if isinstance(like, T.StructType) else like.schema
     try:
-        return spark.read.schema(like.schema).parquet(path)
-    except Exception as error:  # nothing was delivered, so no file exists
-        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-            return spark.createDataFrame([], like.schema)
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        # a stream that delivered no batch wrote no folder
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
         raise
 
 
@@ -177,8 +198,8 @@ def run_stream_tail_payloads(spark: SparkSession, tables_dir: str, topic: str =
     base = workspace(spark, "stream-tail")
     sdf = payload_text(of_topics(archive_stream(spark, tables_dir), topic))
     out = f"{base}/table"
-    await_completion(deliver(sdf, [previewer(20), parquet_appender(out)], f"{base}/checkpoint", AVAILABLE_NOW))
-    return _read_or_empty(spark, out, sdf)
+    await_completion(deliver(sdf, [previewer(20), parquet_batches(out)], f"{base}/checkpoint", AVAILABLE_NOW))
+    return read_batches(spark, out, sdf)
 
 
 def run_console_sink(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -140,3 +140,13 @@ def test_overwrite_delivery_keeps_only_the_last_batch(spark, archive, tmp_path):
     await_completion(query)
     assert len(seen) > 1
     assert spark.read.parquet(out).count() == seen[-1]
+
+
+def test_replayed_batch_is_stored_once(spark, tables_dir, tmp_path):
+    path = str(tmp_path / "batches")
+    rows = messages.name_payloads(messages.records_table(spark, tables_dir))
+    write = jobs.parquet_batches(path)
+    write(rows, 0)
+    write(rows.limit(5), 1)
+    write(rows.limit(5), 1)  # the same batch delivered again after a restart
+    assert jobs.read_batches(spark, path, rows).count() == rows.count() + 5
