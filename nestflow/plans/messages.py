@@ -29,15 +29,17 @@ MESSAGE_COLUMNS = [
     "thumbnail", "registered", "salt", "sha1", "sha256",
 ]
 
-def message_leaves(element, envelope) -> list:
+def message_leaves(element) -> list:
+    """The 25 text columns of one ``results`` element; the envelope's ``nationality``,
+    ``seed`` and ``version`` are expected as columns of those names."""
     user = element.getField("user")
     location = user.getField("location")
     name = user.getField("name")
     picture = user.getField("picture")
     values = {
-        "nationality": envelope.getField("nationality"),
-        "seed": envelope.getField("seed"),
-        "version": envelope.getField("version"),
+        "nationality": F.col("nationality"),
+        "seed": F.col("seed"),
+        "version": F.col("version"),
         "username": user.getField("username"),
         "cell": user.getField("cell"),
         "dob": user.getField("dob"),
@@ -75,11 +77,14 @@ def flatten_profile_messages(records: DataFrame, strip: bool = True, keep: tuple
     ``keep`` carries record columns in front; ``with_position`` adds the element's 1-based
     ``position`` after them.
     """
-    parsed = records.select(*keep, parse_json(utf8_text("value"), PROFILE_MESSAGE).alias("doc"))
-    exploded = parsed.select(*keep, "doc", F.posexplode_outer(F.col("doc").getField("results")).alias("pos", "element"))
+    doc = parse_json(utf8_text("value"), PROFILE_MESSAGE)
+    parsed = records.select(*keep, doc.alias("doc")).select(
+        *keep, "doc.nationality", "doc.seed", "doc.version", F.col("doc").getField("results").alias("results")
+    )
+    exploded = parsed.select(*keep, "nationality", "seed", "version", F.posexplode_outer("results").alias("pos", "element"))
     # the outer explode yields a placeholder row (NULL position) for a missing or empty array
     exploded = exploded.where(F.col("pos").isNotNull())
-    leaves = message_leaves(F.col("element"), F.col("doc"))
+    leaves = message_leaves(F.col("element"))
     if strip:
         leaves = [strip_digits(c).alias("username") if name == "username" else c for name, c in zip(MESSAGE_COLUMNS, leaves)]
     front = [*keep, (F.col("pos") + 1).alias("position")] if with_position else list(keep)

@@ -27,14 +27,15 @@ PROFILE_COLUMNS = [
 ]
 
 
-def profile_leaves(element: Column, envelope: Column) -> list[Column]:
-    """The 25 profile columns of one ``results`` element and its envelope, in output order."""
+def profile_leaves(element: Column) -> list[Column]:
+    """The 25 profile columns of one ``results`` element, in output order; the envelope's
+    ``nationality``, ``seed`` and ``version`` are expected as columns of those names."""
     user = element.getField("user")
     location = user.getField("location")
     name = user.getField("name")
     picture = user.getField("picture")
     return [
-        envelope.getField("nationality").alias("nationality"),
+        F.col("nationality"),
         user.getField("cell").alias("cell"),
         user.getField("dob").alias("dob"),
         user.getField("email").alias("email"),
@@ -57,8 +58,8 @@ def profile_leaves(element: Column, envelope: Column) -> list[Column]:
         user.getField("sha1").alias("sha1"),
         user.getField("sha256").alias("sha256"),
         user.getField("username").alias("username"),
-        envelope.getField("seed").alias("seed"),
-        envelope.getField("version").alias("version"),
+        F.col("seed"),
+        F.col("version"),
     ]
 
 
@@ -66,13 +67,20 @@ def profile_entries(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     """One row per element of ``results`` in every response body, repeated requests included.
 
     Columns: ``keep`` (response columns), ``position`` (1-based index in ``results``), then
-    the 25 profile columns with the username as given.
+    the 25 profile columns with the username as given. The envelope fields are taken out
+    of the parsed body before the explode, so each element row carries three short values
+    rather than the whole document.
     """
-    parsed = responses.select(*keep, parse_json("body", PROFILE_RESPONSE).alias("doc"))
-    exploded = parsed.select(*keep, "doc", F.posexplode_outer(F.col("doc").getField("results")).alias("pos", "element"))
+    doc = parse_json("body", PROFILE_RESPONSE)
+    parsed = responses.select(*keep, doc.alias("doc")).select(
+        *keep, "doc.nationality", "doc.seed", "doc.version", F.col("doc").getField("results").alias("results")
+    )
+    exploded = parsed.select(
+        *keep, "nationality", "seed", "version", F.posexplode_outer("results").alias("pos", "element")
+    )
     # the outer explode yields a placeholder row (NULL position) for a missing or empty array
     exploded = exploded.where(F.col("pos").isNotNull())
-    return exploded.select(*keep, (F.col("pos") + 1).alias("position"), *profile_leaves(F.col("element"), F.col("doc")))
+    return exploded.select(*keep, (F.col("pos") + 1).alias("position"), *profile_leaves(F.col("element")))
 
 
 def flatten_profiles(responses: DataFrame) -> DataFrame:
