@@ -105,8 +105,11 @@ def stop_after_batches(query: StreamingQuery, batches: int, timeout: float = 300
     deadline = time.monotonic() + timeout
     done = 0
     while time.monotonic() < deadline:
-        done = sum(1 for p in query.recentProgress if p.get("numInputRows", 0) > 0)
-        if done >= batches or not query.isActive:
+        progress = query.recentProgress
+        done = sum(1 for p in progress if p.get("numInputRows", 0) > 0)
+        # an empty trigger after data means the source has nothing more to give
+        exhausted = done > 0 and progress[-1].get("numInputRows", 0) == 0
+        if done >= batches or exhausted or not query.isActive:
             break
         time.sleep(poll)
     query.stop()
