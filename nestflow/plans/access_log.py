@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,6 +71,22 @@ def write_enrichment(enriched: DataFrame, out_dir: str, extra_partitions: tuple[
     return {label: f"{out_dir}/output={label}" for label in ("matched", "unmatched")}
 
 
+def write_outcomes(enriched: DataFrame, matched_path: str, unmatched_path: str) -> None:
+    """Write matched and unmatched rows to two caller-chosen Parquet folders, replacing them.
+
+    The enrichment is computed once and kept (memory, then disk) for both writes, so the log
+    is still joined only once. Give :func:`enrich` a fixed ``as_of`` when using this: should
+    kept blocks be lost with an executor, they are recomputed, and a fixed date keeps both
+    outputs on the same day. :func:`write_enrichment` needs no cache and writes one folder.
+    """
+    stored = enriched.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for label, path in (("matched", matched_path), ("unmatched", unmatched_path)):
+            write_parquet(stored.where(F.col("output") == F.lit(label)).drop("output"), path, mode="overwrite")
+    finally:
+        stored.unpersist()
+
+
 def log_day_prefix(day: dt.date | str) -> str:
     """The ``dd/Mon/yyyy`` prefix that log times of ``day`` start with."""
     if isinstance(day, str):

@@ -74,6 +74,15 @@ def test_written_outputs_have_41_columns_and_one_date(spark, small, tmp_path):
     assert matched.count() + unmatched.count() == 6
 
 
+def test_outcomes_go_to_caller_chosen_folders(spark, small, tmp_path):
+    log, responses = small
+    enriched = access_log.enrich(log, profiles.flatten_profiles(responses), as_of="2025-03-04")
+    matched, unmatched = str(tmp_path / "m"), str(tmp_path / "u")
+    access_log.write_outcomes(enriched, matched, unmatched)
+    assert spark.read.parquet(matched).count() == 2 and spark.read.parquet(unmatched).count() == 4
+    assert len(spark.read.parquet(matched).columns) == 41
+
+
 def test_quarantine_reasons(small):
     _, responses = small
     got = {r.response_id: r.reason for r in profiles.quarantine_bad_responses(responses).collect()}
