@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Spark ships the Avro reader inside its SQL module, but the short name ``avro`` is only
@@ -54,10 +53,10 @@ def read_json_documents(spark: SparkSession, path: str, schema: T.StructType | N
 
 
 def infer_json(spark: SparkSession, bodies: DataFrame, body_col: str = "body") -> DataFrame:
-    """Infer a nested table from a column of JSON text, one row per object.
+    """Turn a column of JSON text into a nested table, inferring the schema.
 
-    Inference scans every body before the real read, so prefer a declared schema with
+    An object gives one row and a top-level array one row per element. Inference reads
+    every body once before the real read, so prefer a declared schema with
     :func:`nestflow.functions.parse_json` for recurring jobs.
     """
-    schema = spark.read.json(bodies.select(body_col).rdd.map(lambda row: row[0])).schema
-    return bodies.select(F.from_json(F.col(body_col), schema).alias("doc")).select("doc.*")
+    return spark.read.json(bodies.select(body_col).rdd.map(lambda row: row[0]))

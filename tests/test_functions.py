@@ -101,10 +101,10 @@ def test_fetch_urls_reads_files_once_and_fails_on_missing(spark, tmp_path):
 def test_inferred_json_gives_one_row_per_object(spark, tmp_path):
     from nestflow.sources.files import infer_json, read_json_documents
 
-    bodies = spark.createDataFrame([('{"a": 1, "b": {"c": "x"}}',), ('{"a": "7", "d": [1, 2]}',)], "body string")
+    bodies = spark.createDataFrame([('{"a": 1, "b": {"c": "x"}}',), ('[{"a": "7", "d": [1, 2]}, {"a": "8"}]',)], "body string")
     inferred = infer_json(spark, bodies)
     assert sorted(inferred.columns) == ["a", "b", "d"]
-    assert sorted(r.a for r in inferred.collect()) == ["1", "7"]  # a number and a text widen to text
+    assert sorted(r.a for r in inferred.collect()) == ["1", "7", "8"]  # a number and a text widen to text
     path = tmp_path / "doc.json"
     path.write_text('{\n  "results": [{"x": 1}, {"x": 2}]\n}\n', encoding="utf-8")
     doc = read_json_documents(spark, str(path))
