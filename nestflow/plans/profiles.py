@@ -89,22 +89,6 @@ def flatten_profiles(responses: DataFrame) -> DataFrame:
     return entries.select(*[strip_digits("username").alias(c) if c == "username" else F.col(c) for c in PROFILE_COLUMNS])
 
 
-def current_profiles(responses: DataFrame, current: DataFrame | None = None) -> DataFrame:
-    """One row per distinct non-NULL username (digits kept): the newest profile.
-
-    Newest means latest ``requested_at``, then larger ``response_id``, then later position
-    in ``results``. ``current`` is an existing dimension to merge into; the result does not
-    depend on how responses are split into batches. Columns: the 25 profile columns,
-    ``response_id`` and ``requested_at``.
-    """
-    entries = profile_entries(responses, keep=("response_id", "requested_at")).where(F.col("username").isNotNull())
-    ranked = entries.select(*PROFILE_COLUMNS, "response_id", "requested_at", "position")
-    if current is not None and "position" not in current.columns:
-        current = current.withColumn("position", F.lit(None).cast("int"))
-    merged = merge_latest(current, ranked, ["username"], [F.col("requested_at"), F.col("response_id"), F.col("position")])
-    return merged.select(*PROFILE_COLUMNS, "response_id", "requested_at")
-
-
 #: Which profile of a username is newest: latest request, then larger response id, then
 #: later position in ``results``.
 DIMENSION_ORDER = ["requested_at", "response_id", "position"]
@@ -118,6 +102,19 @@ def profile_versions(responses: DataFrame) -> DataFrame:
     return entries.select(*PROFILE_COLUMNS, "response_id", "requested_at", "position")
 
 
+def current_profiles(responses: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """One row per distinct non-NULL username (digits kept): the newest profile.
+
+    ``current`` is an existing dimension to merge into; the result does not depend on how
+    responses are split into batches. Columns: the 25 profile columns, ``response_id`` and
+    ``requested_at``. :func:`merge_into_dimension` keeps the same table on storage.
+    """
+    if current is not None and "position" not in current.columns:
+        current = current.withColumn("position", F.lit(None).cast("int"))
+    merged = merge_latest(current, profile_versions(responses), ["username"], [F.col(c) for c in DIMENSION_ORDER])
+    return merged.select(*PROFILE_COLUMNS, "response_id", "requested_at")
+
+
 def merge_into_dimension(responses: DataFrame, table_path: str, batch_id: int | None = None) -> None:
     """Merge responses into the profile dimension table at ``table_path``: new usernames
     are inserted and a username's row is replaced when a newer profile arrives.
