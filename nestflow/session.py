@@ -27,7 +27,8 @@ def build_session(master: str | None = None, app_name: str = "nestflow", conf: d
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **(conf or {})}.items():
+    quiet = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+    for key, value in {**RECOMMENDED_CONF, **quiet, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
