@@ -80,20 +80,63 @@ def lookup_join(
     broadcast: bool | None = None,
     max_rows: int = DEFAULT_BROADCAST_ROWS,
     max_bytes: int = DEFAULT_BROADCAST_BYTES,
+    hot_key_rows: int | None = None,
+    hot_key_buckets: int = 64,
 ) -> DataFrame:
     """Join ``left`` to a lookup table on one case-sensitive string equality.
 
     Both key columns stay in the output, left columns first. NULL keys never match and
     duplicate lookup keys multiply rows. ``broadcast=None`` measures the lookup side and
     broadcasts it only when it fits; ``True`` or ``False`` force the choice.
+
+    When the join shuffles, adaptive execution splits partitions it measures as skewed.
+    ``hot_key_rows`` splits hot keys explicitly as well: left keys with at least that many
+    rows are spread over ``hot_key_buckets`` buckets and their lookup rows are copied to
+    every bucket, so no key's rows meet in a single task whatever their byte size.
     """
     overlap = set(left.columns) & set(right.columns)
     if overlap:
         raise ValueError(f"rename lookup columns that collide with the left side: {sorted(overlap)}")
     if broadcast is None:
         broadcast = measure_for_broadcast(right, max_rows, max_bytes).broadcast
-    side = F.broadcast(right) if broadcast else right
-    return left.join(side, left[quoted(left_key)] == side[quoted(right_key)], how)
+    if broadcast:
+        side = F.broadcast(right)
+        return left.join(side, left[quoted(left_key)] == side[quoted(right_key)], how)
+    if hot_key_rows is not None and how in ("left", "left_outer", "inner"):
+        return _split_hot_keys_join(left, right, left_key, right_key, how, hot_key_rows, hot_key_buckets)
+    return left.join(right, left[quoted(left_key)] == right[quoted(right_key)], how)
+
+
+def _split_hot_keys_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str,
+                         hot_key_rows: int, buckets: int) -> DataFrame:
+    # Keys with at least hot_key_rows rows: there are at most (left rows / hot_key_rows) of
+    # them, and the count combines on the map side, reading only the key column.
+    hot = (
+        left.groupBy(F.col(quoted(left_key)).alias("__hot_key"))
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .where((F.col("__n") >= hot_key_rows) & F.col("__hot_key").isNotNull())
+        .select("__hot_key", F.lit(True).alias("__hot"))
+    )
+    hot = broadcast_if_small(hot)
+    # a hot row's bucket comes from a hash of the whole row, so a retried task picks the same one
+    row_hash = F.xxhash64(*[F.col(quoted(c)) for c in left.columns])
+    salted_left = (
+        left.join(hot, F.col(quoted(left_key)) == F.col("__hot_key"), "left")
+        .withColumn("__bucket", F.when(F.col("__hot"), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)))
+        .drop("__hot_key", "__hot")
+    )
+    copies = F.when(F.col("__hot"), F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))).otherwise(
+        F.array(F.lit(0).cast("long"))
+    )
+    salted_right = (
+        right.join(hot, F.col(quoted(right_key)) == F.col("__hot_key"), "left")
+        .withColumn("__lookup_bucket", F.explode(copies))
+        .drop("__hot_key", "__hot")
+    )
+    condition = (salted_left[quoted(left_key)] == salted_right[quoted(right_key)]) & (
+        salted_left["__bucket"] == salted_right["__lookup_bucket"]
+    )
+    return salted_left.join(salted_right, condition, how).drop("__bucket", "__lookup_bucket")
 
 
 def split_by_match(df: DataFrame, indicator: str) -> tuple[DataFrame, DataFrame]:

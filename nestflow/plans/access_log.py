@@ -8,8 +8,9 @@ profile has a nationality, else 'unmatched'. Only unmatched rows are filled with
 defaults (0 for numbers, 'NOT AVAILABLE' for text), log columns included.
 
 Plan shape: the profile side is measured and broadcast when it fits, so the log is
-scanned once with no shuffle; otherwise Spark shuffles both sides and adaptive execution
-splits the partitions of hot usernames. Both outcomes come from one join and are written
+scanned once with no shuffle; otherwise both sides shuffle on the username, usernames
+with very many log rows are spread over several buckets (their profiles copied to each),
+and adaptive execution splits any other partition it finds skewed. Both outcomes come from one join and are written
 by one job into one folder per outcome (a partitioned write), so the log is never read
 or joined twice, and both outputs carry the same run date.
 """
@@ -32,6 +33,10 @@ from nestflow.schemas import ACCESS_LOG_COLUMNS
 from nestflow.session import read_table, workspace
 from nestflow.sinks.writers import write_parquet
 
+#: Log rows of one username above which the username is spread over several join tasks
+#: when the profile side is too large to broadcast.
+HOT_USERNAME_ROWS = 1_000_000
+
 #: English month abbreviations as they appear in log times (dd/Mon/yyyy:HH:MM:SS).
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
@@ -47,7 +52,7 @@ def lookup_join_profiles(log: DataFrame, profiles: DataFrame, broadcast: bool |
     Columns: the 15 log columns, then the 25 profile columns with ``profile_username``.
     """
     return lookup_join(log.select(*ACCESS_LOG_COLUMNS), lookup_side(profiles), "username", "profile_username",
-                       how="left", broadcast=broadcast)
+                       how="left", broadcast=broadcast, hot_key_rows=HOT_USERNAME_ROWS)
 
 
 def enrich(log: DataFrame, profiles: DataFrame, as_of: dt.date | str | None = None,

@@ -252,3 +252,26 @@ def test_dimension_table_merges_batches_in_any_order(spark, tables_dir, tmp_path
     expected = bag(profiles.current_profiles(responses).collect())
     for path in (forward, backward, whole):
         assert bag(profiles.read_dimension(spark, path).collect()) == expected
+
+
+def test_explicit_hot_key_split_gives_the_plain_join(spark):
+    from pyspark.sql import functions as F
+
+    from nestflow.operators.enrich import lookup_join
+
+    # made-up rows: a third of them share one key, plus NULL keys and keys without a match
+    log = spark.range(30_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot"))
+        .when(F.col("id") % 7 == 0, F.lit(None))
+        .otherwise(F.concat(F.lit("k"), (F.col("id") % 500).cast("string"))).alias("username"),
+        F.col("id"),
+    )
+    lookup = spark.createDataFrame(
+        [("hot", "a"), ("hot", "b")] + [(f"k{i}", "x") for i in range(0, 400)], "profile_username string, tag string"
+    )
+    plain = lookup_join(log, lookup, "username", "profile_username", broadcast=False)
+    split = lookup_join(log, lookup, "username", "profile_username", broadcast=False, hot_key_rows=1000, hot_key_buckets=8)
+    assert bag(split.collect()) == bag(plain.collect())
+    assert split.columns == plain.columns
+    inner = lookup_join(log, lookup, "username", "profile_username", how="inner", broadcast=False, hot_key_rows=1000)
+    assert inner.count() == plain.where("profile_username IS NOT NULL").count()
