@@ -275,3 +275,12 @@ def test_explicit_hot_key_split_gives_the_plain_join(spark):
     assert split.columns == plain.columns
     inner = lookup_join(log, lookup, "username", "profile_username", how="inner", broadcast=False, hot_key_rows=1000)
     assert inner.count() == plain.where("profile_username IS NOT NULL").count()
+
+
+def test_shuffled_enrichment_with_hot_usernames_equals_broadcast(spark, odd_dir):
+    from nestflow.operators.enrich import lookup_join
+
+    log, flat = access_log._inputs(spark, odd_dir)
+    left, right = log.select(*ACCESS_LOG_COLUMNS), access_log.lookup_side(flat)
+    split = lookup_join(left, right, "username", "profile_username", broadcast=False, hot_key_rows=50, hot_key_buckets=4)
+    assert bag(split.collect()) == bag(access_log.run_lookup_join_profiles(spark, odd_dir).collect())
