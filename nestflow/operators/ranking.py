@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nestflow.functions._cols import as_column, quoted
 from nestflow.functions.text import truncate_cell
+from nestflow.operators.enrich import lookup_join
 
 
 def with_dense_rank(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column | str], name: str = "ranked") -> DataFrame:
@@ -35,7 +36,7 @@ def top_per_group(df: DataFrame, partition_by: Sequence[str], order_by: Sequence
 
 
 def dense_rank_by_values(df: DataFrame, partition_by: Sequence[str], order_value: Column, name: str = "ranked",
-                         k: int | None = None) -> DataFrame:
+                         k: int | None = None, hot_group_rows: int = 1_000_000) -> DataFrame:
     """Dense rank (ascending, NULL first) of ``order_value`` within each partition group,
     computed from the group's set of distinct order values instead of a window.
 
@@ -47,13 +48,14 @@ def dense_rank_by_values(df: DataFrame, partition_by: Sequence[str], order_value
     columns with few distinct values per group, such as priorities; with ``k`` only rows in
     the ``k`` best ranks are kept.
     """
-    keys = [quoted(p) for p in partition_by]
-    keyed = df.withColumn("__value", order_value)
-    sets = keyed.groupBy(*keys).agg(
+    keyed = df.withColumn("__value", order_value).withColumn("__group", F.struct(*[F.col(quoted(p)) for p in partition_by]))
+    sets = keyed.groupBy(F.col("__group").alias("__set_group")).agg(
         F.array_sort(F.collect_set("__value")).alias("__values"),
         F.max(F.col("__value").isNull()).alias("__has_null"),
     )
-    joined = keyed.join(sets, list(partition_by), "inner")
+    # the sets are broadcast when they fit; otherwise the join shuffles and groups with
+    # very many rows are spread over several tasks
+    joined = lookup_join(keyed, sets, "__group", "__set_group", how="inner", hot_key_rows=hot_group_rows)
     shift = F.when(F.col("__has_null"), F.lit(1)).otherwise(F.lit(0))
     rank = F.when(F.col("__value").isNull(), F.lit(1)).otherwise(
         (F.array_position(F.col("__values"), F.col("__value")) + shift).cast("int")
