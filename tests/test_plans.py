@@ -58,3 +58,13 @@ def test_digit_stripping_is_idempotent(spark, names):
     got = [r.s for r in once.collect()]
     assert got == [r.s for r in twice.collect()]
     assert got == [None if n is None else "".join(c for c in n if c not in "0123456789") for n in names]
+
+
+def test_window_top_k_limits_each_group_before_the_shuffle(spark, tables_dir):
+    from pyspark.sql import functions as F
+
+    from nestflow.operators import top_per_group
+
+    pairs = orders.matched_attributes(*orders._tables(spark, tables_dir))
+    plan = plan_text(top_per_group(pairs, ["order_no"], [F.col("priority").asc_nulls_first()], k=2))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
