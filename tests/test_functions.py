@@ -18,6 +18,7 @@ def test_strip_digits_removes_only_ascii_digits(spark):
 
 
 def test_utf8_text_replaces_invalid_bytes_like_python(spark):
+    # made-up byte strings for the test, some deliberately invalid UTF-8
     samples = [b"plain", b"\xff\xfe", b"ok\xe2\x82", b"", None, "naïve".encode()]
     df = spark.createDataFrame([(bytearray(s) if s is not None else None,) for s in samples], "b binary")
     got = [r[0] for r in df.select(utf8_text("b")).collect()]

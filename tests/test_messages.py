@@ -10,6 +10,7 @@ from nestflow.operators.json_profile import json_path_counts, walk_paths, _loads
 from nestflow.plans import messages
 from nestflow.schemas import TOPIC_RECORD
 
+# made-up message payloads for the test, including deliberately broken JSON and invalid UTF-8
 PAYLOADS = [
     b'{"results":[{"user":{"username":"a1","dob":5}},{"user":{"username":"22"}}]}',
     b'{"results":[null]}',

@@ -6,6 +6,7 @@ from conftest import assert_same_rows, bag, plan_text
 from nestflow.plans import orders
 from nestflow.sources.files import read_delimited
 
+# made-up order and attribute rows for the test
 ORDERS = [("1", "red,blue"), ("2", "green,teal"), ("3", "red, blue"), ("4", "grey,red"), ("5", "pink"), ("6", ""),
           ("10", "red,red"), ("7", None)]
 THEMES = [("red", "2", "warm"), ("blue", "10", "cool"), ("green", "1", "forest"), ("teal", "1", "sea"),
