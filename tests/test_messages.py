@@ -88,3 +88,49 @@ def test_backfill_equals_profile_rows(spark, tables_dir):
 def test_replay_report_matches_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_same_rows(messages.run_topic_replay_report(spark, folder), folder, messages.TOPIC_REPLAY_REPORT_SQL)
+
+
+def _text(value):
+    if value is None or isinstance(value, str):
+        return value
+    return json.dumps(value, separators=(",", ":"))
+
+
+def _brute_force_profiles(records):
+    """Flattened profile rows computed row by row in Python, as a cross-check."""
+    fields = [("gender",), ("name", "title"), ("name", "first"), ("name", "last"), ("location", "street"),
+              ("location", "city"), ("location", "state"), ("location", "zip"), ("email",), ("username",),
+              ("password",), ("salt",), ("md5",), ("sha1",), ("sha256",), ("registered",), ("dob",), ("phone",),
+              ("cell",), ("picture", "large"), ("picture", "medium"), ("picture", "thumbnail")]
+    rows = []
+    for value in records:
+        if value is None:
+            continue
+        try:
+            doc = json.loads(bytes(value).decode("utf-8", errors="replace"))
+        except ValueError:
+            continue
+        if not isinstance(doc, dict) or not isinstance(doc.get("results"), list):
+            continue
+        for element in doc["results"]:
+            user = element.get("user") if isinstance(element, dict) else None
+            leaf = {}
+            for path in fields:
+                node = user
+                for key in path:
+                    node = node.get(key) if isinstance(node, dict) else None
+                leaf[path[-1]] = _text(node)
+            if leaf["username"] is not None:
+                leaf["username"] = "".join(c for c in leaf["username"] if c not in "0123456789")
+            leaf.update(nationality=_text(doc.get("nationality")), seed=_text(doc.get("seed")), version=_text(doc.get("version")))
+            rows.append(tuple(leaf[c] for c in messages.MESSAGE_COLUMNS))
+    return Counter(rows)
+
+
+@pytest.mark.parametrize("which", ["tables_dir", "odd_dir"])
+def test_profile_messages_match_a_row_by_row_flatten(spark, request, which):
+    folder = request.getfixturevalue(which)
+    records = messages.of_topics(messages.records_table(spark, folder), messages.PROFILE_TOPIC)
+    expected = _brute_force_profiles(r.value for r in records.select("value").collect())
+    got = Counter(tuple(r) for r in messages.flatten_profile_messages(records).collect())
+    assert got == expected
