@@ -134,3 +134,25 @@ def test_profile_messages_match_a_row_by_row_flatten(spark, request, which):
     expected = _brute_force_profiles(r.value for r in records.select("value").collect())
     got = Counter(tuple(r) for r in messages.flatten_profile_messages(records).collect())
     assert got == expected
+
+
+@pytest.mark.parametrize("which", ["tables_dir", "odd_dir"])
+def test_quarantine_matches_a_row_by_row_check(spark, request, which):
+    folder = request.getfixturevalue(which)
+    records = messages.of_topics(messages.records_table(spark, folder), messages.PROFILE_TOPIC)
+    expected = Counter()
+    for r in records.select("topic", "partition", "offset", "value").collect():
+        if r.value is None:
+            expected[(r.topic, r.partition, r.offset, None, "null")] += 1
+            continue
+        text = bytes(r.value).decode("utf-8", errors="replace")
+        try:
+            doc = json.loads(text)
+        except ValueError:
+            doc = None
+        if not isinstance(doc, dict):
+            expected[(r.topic, r.partition, r.offset, text, "malformed")] += 1
+        elif not (isinstance(doc.get("results"), list) and doc["results"]):
+            expected[(r.topic, r.partition, r.offset, text, "no_results")] += 1
+    quarantined, _ = messages.quarantine_messages(records)
+    assert Counter(tuple(r) for r in quarantined.collect()) == expected

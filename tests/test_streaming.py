@@ -150,3 +150,31 @@ def test_replayed_batch_is_stored_once(spark, tables_dir, tmp_path):
     write(rows.limit(5), 1)
     write(rows.limit(5), 1)  # the same batch delivered again after a restart
     assert jobs.read_batches(spark, path, rows).count() == rows.count() + 5
+
+
+def test_stream_dimension_matches_a_row_by_row_pick(spark, tables_dir):
+    import json
+
+    streamed = jobs.run_stream_upsert_profile_dimension(spark, tables_dir)
+    records = messages.of_topics(messages.records_table(spark, tables_dir), messages.PROFILE_TOPIC)
+    best = {}
+    for r in records.collect():
+        if r.value is None:
+            continue
+        try:
+            doc = json.loads(bytes(r.value).decode("utf-8", errors="replace"))
+        except ValueError:
+            continue
+        if not isinstance(doc, dict) or not isinstance(doc.get("results"), list):
+            continue
+        for position, element in enumerate(doc["results"], start=1):
+            user = element.get("user") if isinstance(element, dict) else None
+            name = user.get("username") if isinstance(user, dict) else None
+            if name is None:
+                continue
+            name = name if isinstance(name, str) else json.dumps(name)
+            order = (r.timestamp, r.partition, r.offset, position)
+            if name not in best or order > best[name][0]:
+                best[name] = (order, r.timestamp)
+    got = {r.username: r.event_time for r in streamed.collect()}
+    assert got == {name: ts for name, (_, ts) in best.items()}
