@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nestflow.functions.fill import fill_defaults, fill_nulls_where
@@ -175,6 +175,58 @@ def unmatched_log_usernames(log: DataFrame, profiles: DataFrame) -> DataFrame:
     return lookup_join(per_user, names, "username", "profile_username", how="left_anti")
 
 
+#: Log time format (``dd/Mon/yyyy:HH:MM:SS``, English month abbreviations).
+LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
+
+#: Width, in ids, of the id ranges that late-line detection orders within.
+ID_RANGE = 100_000
+
+
+def late_lines(log: DataFrame, id_range: int = ID_RANGE) -> DataFrame:
+    """Log lines logged earlier than the line before them in id order, to size the late-data
+    window a daily run must wait for.
+
+    Replays (copies of one id) count once; ids must be decimal digits and times parse as
+    ``dd/Mon/yyyy:HH:MM:SS``, other lines are left out. Output: ``id``, ``createdt``, the
+    previous line's ``previous_id`` and ``previous_createdt``, and ``seconds_late``.
+
+    Ordering the whole log would put it in one task. Instead lines are grouped into ranges
+    of ``id_range`` consecutive ids (each range bounded, whatever the data), ordered within
+    their range, and the first line of each range is paired with the last line of the
+    nearest earlier non-empty range through a table of one row per range.
+    """
+    lines = log.select(
+        F.expr("try_cast(id AS BIGINT)").alias("n"), "id", "createdt",
+        F.expr(f"try_to_timestamp(createdt, '{LOG_TIME_FORMAT}')").alias("ts"),
+    ).where(F.col("n").isNotNull() & F.col("ts").isNotNull() & F.col("id").rlike("^[0-9]+$"))
+    # replays are exact copies, so one row per id remains
+    lines = lines.distinct().withColumn("range", F.floor(F.col("n") / F.lit(id_range)))
+    in_range = Window.partitionBy("range").orderBy("n")
+    ordered = lines.select(
+        "range", "n", "id", "createdt", "ts",
+        F.lag("id").over(in_range).alias("previous_id"),
+        F.lag("createdt").over(in_range).alias("previous_createdt"),
+        F.lag("ts").over(in_range).alias("previous_ts"),
+        F.lead("id").over(in_range).isNull().alias("last_in_range"),
+    )
+    # one row per non-empty range: small enough to order in one task
+    last_of_range = ordered.where("last_in_range").select("range", F.struct("id", "createdt", "ts").alias("last"))
+    earlier = last_of_range.select("range", F.lag("last").over(Window.orderBy("range")).alias("before"))
+    firsts = ordered.where(F.col("previous_id").isNull()).join(earlier, "range", "inner").select(
+        "range", "n", "id", "createdt", "ts",
+        F.col("before.id").alias("previous_id"),
+        F.col("before.createdt").alias("previous_createdt"),
+        F.col("before.ts").alias("previous_ts"),
+        "last_in_range",
+    )
+    paired = ordered.where(F.col("previous_id").isNotNull()).unionByName(firsts)
+    late = paired.where(F.col("ts") < F.col("previous_ts"))
+    return late.select(
+        "id", "createdt", "previous_id", "previous_createdt",
+        (F.col("previous_ts").cast("long") - F.col("ts").cast("long")).alias("seconds_late"),
+    )
+
+
 def fill_log_defaults(log: DataFrame) -> DataFrame:
     """Every NULL of the 15 log columns becomes 'NOT AVAILABLE'; other values stay."""
     return fill_defaults(log.select(*ACCESS_LOG_COLUMNS))
@@ -307,6 +359,22 @@ SELECT log_date, count(*) AS rows, count(nationality) AS matched, count(*) - cou
 FROM j GROUP BY log_date
 """
 
+#: Lines logged earlier than the line before them in id order.
+ACCESS_LOG_LATE_LINES_SQL = """
+WITH l AS (
+  SELECT DISTINCT id, createdt, try_strptime(createdt, '%d/%b/%Y:%H:%M:%S') AS ts FROM access_log
+  WHERE regexp_full_match(id, '[0-9]+') AND TRY_CAST(id AS BIGINT) IS NOT NULL
+    AND try_strptime(createdt, '%d/%b/%Y:%H:%M:%S') IS NOT NULL
+), o AS (
+  SELECT id, createdt, ts, lag(id) OVER w AS previous_id, lag(createdt) OVER w AS previous_createdt,
+         lag(ts) OVER w AS previous_ts
+  FROM l WINDOW w AS (ORDER BY CAST(id AS BIGINT))
+)
+SELECT id, createdt, previous_id, previous_createdt,
+       CAST(epoch(previous_ts) - epoch(ts) AS BIGINT) AS seconds_late
+FROM o WHERE ts < previous_ts
+"""
+
 #: Log usernames that join no profile.
 UNMATCHED_LOG_USERNAMES_SQL = PROFILE_ENTRIES_CTE + """
 SELECT username, count(*) AS log_rows FROM access_log l
@@ -373,6 +441,10 @@ def run_unmatched_log_usernames(spark: SparkSession, tables_dir: str) -> DataFra
     return unmatched_log_usernames(*_inputs(spark, tables_dir))
 
 
+def run_access_log_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_lines(read_table(spark, tables_dir, "access_log"))
+
+
 def run_fill_access_log_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fill_log_defaults(read_table(spark, tables_dir, "access_log"))
 

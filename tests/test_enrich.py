@@ -145,6 +145,7 @@ def test_preview_cuts_long_cells(spark, tables_dir):
         (access_log.run_dedupe_access_log, access_log.DEDUPE_ACCESS_LOG_SQL),
         (access_log.run_fill_access_log_defaults, access_log.FILL_ACCESS_LOG_DEFAULTS_SQL),
         (access_log.run_enrich_daily_match_rate, access_log.ENRICH_DAILY_MATCH_RATE_SQL),
+        (access_log.run_access_log_late_lines, access_log.ACCESS_LOG_LATE_LINES_SQL),
     ],
 )
 @pytest.mark.parametrize("which", ["tables_dir", "odd_dir"])
@@ -284,3 +285,9 @@ def test_shuffled_enrichment_with_hot_usernames_equals_broadcast(spark, odd_dir)
     left, right = log.select(*ACCESS_LOG_COLUMNS), access_log.lookup_side(flat)
     split = lookup_join(left, right, "username", "profile_username", broadcast=False, hot_key_rows=50, hot_key_buckets=4)
     assert bag(split.collect()) == bag(access_log.run_lookup_join_profiles(spark, odd_dir).collect())
+
+
+@pytest.mark.parametrize("id_range", [7, 1000])
+def test_late_lines_do_not_depend_on_the_id_ranges(spark, tables_dir, id_range):
+    log = spark.read.parquet(f"{tables_dir}/access_log.parquet")
+    assert bag(access_log.late_lines(log, id_range=id_range).collect()) == bag(access_log.late_lines(log).collect())
