@@ -178,3 +178,23 @@ def test_stream_dimension_matches_a_row_by_row_pick(spark, tables_dir):
                 best[name] = (order, r.timestamp)
     got = {r.username: r.event_time for r in streamed.collect()}
     assert got == {name: ts for name, (_, ts) in best.items()}
+
+
+def test_name_enrichment_matches_a_row_by_row_join(spark, tables_dir):
+    from collections import Counter
+
+    from nestflow.plans.profiles import flatten_profiles
+
+    streamed = jobs.run_stream_enrich_names(spark, tables_dir)
+    profiles = {}
+    for p in flatten_profiles(spark.read.parquet(f"{tables_dir}/profile_responses.parquet")).collect():
+        if p.username is not None:
+            profiles.setdefault(p.username, []).append((p.nationality, p.first, p.last, p.email))
+    expected = Counter()
+    names = messages.of_topics(messages.records_table(spark, tables_dir), messages.NAME_TOPIC)
+    for r in names.collect():
+        name = None if r.value is None else bytes(r.value).decode("utf-8", errors="replace")
+        key = None if r.key is None else bytes(r.key).decode("utf-8", errors="replace")
+        for match in profiles.get(key, [(None, None, None, None)]):
+            expected[(r.partition, r.offset, name, key, *match)] += 1
+    assert Counter(tuple(r) for r in streamed.collect()) == expected
