@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from nestflow.functions.fill import fill_defaults, fill_nulls_where
 from nestflow.functions.stamps import run_date
 from nestflow.functions.text import strip_digits
-from nestflow.operators.enrich import lookup_join, match_label
+from nestflow.operators.enrich import lookup_join, match_label, measure_for_broadcast
 from nestflow.operators.ranking import preview
 from nestflow.plans.profiles import PROFILE_COLUMNS, PROFILE_ENTRIES_CTE, current_profiles, flatten_profiles
 from nestflow.schemas import ACCESS_LOG_COLUMNS
@@ -112,6 +112,17 @@ def enrich_day(log: DataFrame, profiles: DataFrame, day: dt.date | str, as_of: d
     return enrich(of_day, profiles, as_of, broadcast).withColumn("log_date", F.lit(day))
 
 
+def _per_username_fits(profiles: DataFrame) -> bool:
+    """Whether a table of one row per profile username with two counts fits a broadcast.
+
+    Measured on the profiles themselves (one row per profile, never fewer than per
+    username), which stops early, rather than on the aggregate, which would have to be
+    computed in full once to be measured and once more to be joined.
+    """
+    bound = profiles.select("username", F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b"))
+    return measure_for_broadcast(bound).broadcast
+
+
 def match_summary(log: DataFrame, profiles: DataFrame) -> DataFrame:
     """Count join outcomes: 'matched', 'joined_no_nationality' and 'no_profile'.
 
@@ -125,7 +136,8 @@ def match_summary(log: DataFrame, profiles: DataFrame) -> DataFrame:
         F.count(F.when(F.col("nationality").isNotNull(), 1)).alias("with_nat"),
         F.count(F.when(F.col("nationality").isNull(), 1)).alias("without_nat"),
     )
-    joined = lookup_join(per_user, per_profile, "username", "profile_username", how="left")
+    joined = lookup_join(per_user, per_profile, "username", "profile_username", how="left",
+                         broadcast=_per_username_fits(profiles))
     with_nat = F.coalesce(F.col("with_nat"), F.lit(0))
     without_nat = F.coalesce(F.col("without_nat"), F.lit(0))
     no_profile = F.col("profile_username").isNull()
@@ -158,7 +170,8 @@ def daily_match_rate(log: DataFrame, profiles: DataFrame) -> DataFrame:
         F.count(F.when(F.col("nationality").isNotNull(), 1)).alias("with_nat"),
         F.count(F.lit(1)).alias("profiles"),
     )
-    joined = lookup_join(per_day_user, per_profile, "username", "profile_username", how="left")
+    joined = lookup_join(per_day_user, per_profile, "username", "profile_username", how="left",
+                         broadcast=_per_username_fits(profiles))
     matched = F.col("log_rows") * F.coalesce(F.col("with_nat"), F.lit(0))
     rows = F.col("log_rows") * F.greatest(F.coalesce(F.col("profiles"), F.lit(0)), F.lit(1))
     totals = joined.groupBy("log_date").agg(F.sum(rows).cast("long").alias("rows"), F.sum(matched).cast("long").alias("matched"))
@@ -172,7 +185,8 @@ def unmatched_log_usernames(log: DataFrame, profiles: DataFrame) -> DataFrame:
     """Log usernames (NULL as one value) that join no profile, with their log row counts."""
     per_user = log.groupBy("username").agg(F.count(F.lit(1)).alias("log_rows"))
     names = profiles.select(F.col("username").alias("profile_username")).where(F.col("profile_username").isNotNull()).distinct()
-    return lookup_join(per_user, names, "username", "profile_username", how="left_anti")
+    return lookup_join(per_user, names, "username", "profile_username", how="left_anti",
+                       broadcast=_per_username_fits(profiles))
 
 
 #: Log time format (``dd/Mon/yyyy:HH:MM:SS``, English month abbreviations).
@@ -408,10 +422,14 @@ def run_enrich_access_log_current_profiles(spark: SparkSession, tables_dir: str,
                                            as_of: dt.date | str | None = None) -> DataFrame:
     """As :func:`run_enrich_access_log`, with one current profile per raw username."""
     log = read_table(spark, tables_dir, "access_log")
-    current = current_profiles(read_table(spark, tables_dir, "profile_responses"))
+    responses = read_table(spark, tables_dir, "profile_responses")
+    current = current_profiles(responses)
     profiles = current.select(*[strip_digits("username").alias(c) if c == "username" else F.col(c) for c in PROFILE_COLUMNS])
+    # the current profiles are a subset of all profiles: measure those (a scan that stops
+    # early) instead of computing the per-username choice once just to measure it
+    fits = measure_for_broadcast(lookup_side(flatten_profiles(responses))).broadcast
     out_dir = out_dir or workspace(spark, "enrich-access-log-current")
-    write_enrichment(enrich(log, profiles, as_of=as_of), out_dir)
+    write_enrichment(enrich(log, profiles, as_of=as_of, broadcast=fits), out_dir)
     return _read_outputs(spark, out_dir)
 
 

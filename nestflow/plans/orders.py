@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestflow.operators.enrich import broadcast_if_small
+from nestflow.operators.enrich import broadcast_if_small, measure_for_broadcast
 from nestflow.operators.nested import split_tokens
 from nestflow.operators.ranking import dense_rank_by_values
 from nestflow.session import read_table
@@ -87,7 +87,11 @@ def order_theme(order_attributes: DataFrame, attribute_themes: DataFrame, numeri
 
 
 def known_attribute_names(attribute_themes: DataFrame) -> DataFrame:
-    return broadcast_if_small(attribute_themes.select(ATTRIBUTE).distinct())
+    """Distinct attribute names, broadcast when the attribute table's names fit (a measure
+    that stops early and bounds the distinct names from above)."""
+    names = attribute_themes.select(ATTRIBUTE)
+    distinct = names.distinct()
+    return F.broadcast(distinct) if measure_for_broadcast(names).broadcast else distinct
 
 
 def orders_without_theme(order_attributes: DataFrame, attribute_themes: DataFrame) -> DataFrame:
