@@ -117,7 +117,8 @@ def _split_hot_keys_join(left: DataFrame, right: DataFrame, left_key: str, right
         .where((F.col("__n") >= hot_key_rows) & F.col("__hot_key").isNotNull())
         .select("__hot_key", F.lit(True).alias("__hot"))
     )
-    hot = broadcast_if_small(hot)
+    # computed once into the shared checkpoint folder, then measured and broadcast from there
+    hot = broadcast_if_small(hot.checkpoint(eager=True))
     # a hot row's bucket comes from a hash of the whole row, so a retried task picks the same one
     row_hash = F.xxhash64(*[F.col(quoted(c)) for c in left.columns])
     salted_left = (
