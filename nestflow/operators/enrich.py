@@ -92,7 +92,8 @@ def lookup_join(
     When the join shuffles, adaptive execution splits partitions it measures as skewed.
     ``hot_key_rows`` splits hot keys explicitly as well: left keys with at least that many
     rows are spread over ``hot_key_buckets`` buckets and their lookup rows are copied to
-    every bucket, so no key's rows meet in a single task whatever their byte size.
+    every bucket, so no key's rows meet in a single task whatever their byte size. The set
+    of hot keys is stored in the session's checkpoint folder (``spark.checkpoint.dir``).
     """
     overlap = set(left.columns) & set(right.columns)
     if overlap:
