@@ -37,9 +37,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; fail if the cluster names none."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            context = spark.sparkContext
+        except Exception:  # a remote session exposes only its runtime settings
+            context = None
+        if context is not None:
+            root = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder every executor can reach "
