@@ -291,3 +291,12 @@ def test_shuffled_enrichment_with_hot_usernames_equals_broadcast(spark, odd_dir)
 def test_late_lines_do_not_depend_on_the_id_ranges(spark, tables_dir, id_range):
     log = spark.read.parquet(f"{tables_dir}/access_log.parquet")
     assert bag(access_log.late_lines(log, id_range=id_range).collect()) == bag(access_log.late_lines(log).collect())
+
+
+@pytest.mark.parametrize("which", ["tables_dir", "odd_dir"])
+def test_deduplicated_log_has_one_row_per_id(spark, request, which):
+    folder = request.getfixturevalue(which)
+    deduped = access_log.run_dedupe_access_log(spark, folder).collect()
+    ids = [r.id for r in deduped]
+    assert len(ids) == len(set(ids))
+    assert set(map(tuple, deduped)) == set(map(tuple, spark.read.parquet(f"{folder}/access_log.parquet").collect()))
