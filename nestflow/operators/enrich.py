@@ -45,10 +45,11 @@ def _value_bytes(field: T.StructField) -> Column:
 
 def measure_for_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
                           max_bytes: int = DEFAULT_BROADCAST_BYTES) -> BroadcastCheck:
-    """Count rows and value bytes of ``df``, reading at most ``max_rows + 1`` rows.
+    """Count rows and value bytes of ``df``, up to ``max_rows + 1`` rows.
 
-    The scan stops early once the row limit is exceeded, so measuring a large side is
-    cheap. The side is broadcastable only if both its rows and bytes fit.
+    Each task stops once it has produced ``max_rows + 1`` rows, so measuring costs at most
+    one pass over the side, with no shuffle of its rows. The side is broadcastable only if
+    both its rows and bytes fit.
     """
     if df.isStreaming:
         raise ValueError("a streaming side cannot be broadcast")

@@ -116,8 +116,8 @@ def _per_username_fits(profiles: DataFrame) -> bool:
     """Whether a table of one row per profile username with two counts fits a broadcast.
 
     Measured on the profiles themselves (one row per profile, never fewer than per
-    username), which stops early, rather than on the aggregate, which would have to be
-    computed in full once to be measured and once more to be joined.
+    username: a narrow scan with no shuffle) rather than on the aggregate, which would have
+    to be computed in full once to be measured and once more to be joined.
     """
     bound = profiles.select("username", F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b"))
     return measure_for_broadcast(bound).broadcast

@@ -87,8 +87,9 @@ def order_theme(order_attributes: DataFrame, attribute_themes: DataFrame, numeri
 
 
 def known_attribute_names(attribute_themes: DataFrame) -> DataFrame:
-    """Distinct attribute names, broadcast when the attribute table's names fit (a measure
-    that stops early and bounds the distinct names from above)."""
+    """Distinct attribute names, broadcast when the attribute table's names fit (measured
+    on the names themselves, which bound the distinct names from above, so the distinct
+    step is not computed once just to be measured)."""
     names = attribute_themes.select(ATTRIBUTE)
     distinct = names.distinct()
     return F.broadcast(distinct) if measure_for_broadcast(names).broadcast else distinct
