@@ -401,8 +401,14 @@ GROUP BY username
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The log, and the flattened profiles stored once in the shared checkpoint folder.
+
+    Parsing response bodies is the costly step of the profile side; storing its result
+    lets the broadcast measurement and the join both read parsed rows instead of parsing
+    every body twice.
+    """
     log = read_table(spark, tables_dir, "access_log")
-    profiles = flatten_profiles(read_table(spark, tables_dir, "profile_responses"))
+    profiles = flatten_profiles(read_table(spark, tables_dir, "profile_responses")).checkpoint(eager=True)
     return log, profiles
 
 
