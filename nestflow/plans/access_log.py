@@ -28,7 +28,7 @@ from nestflow.functions.stamps import run_date
 from nestflow.functions.text import strip_digits
 from nestflow.operators.enrich import lookup_join, match_label, measure_for_broadcast
 from nestflow.operators.ranking import preview
-from nestflow.plans.profiles import PROFILE_COLUMNS, PROFILE_ENTRIES_CTE, current_profiles, flatten_profiles
+from nestflow.plans.profiles import PROFILE_COLUMNS, PROFILE_ENTRIES_CTE, flatten_profiles, newest_versions, profile_versions
 from nestflow.schemas import ACCESS_LOG_COLUMNS
 from nestflow.session import read_table, workspace
 from nestflow.sinks.writers import write_parquet
@@ -428,12 +428,12 @@ def run_enrich_access_log_current_profiles(spark: SparkSession, tables_dir: str,
                                            as_of: dt.date | str | None = None) -> DataFrame:
     """As :func:`run_enrich_access_log`, with one current profile per raw username."""
     log = read_table(spark, tables_dir, "access_log")
-    responses = read_table(spark, tables_dir, "profile_responses")
-    current = current_profiles(responses)
-    profiles = current.select(*[strip_digits("username").alias(c) if c == "username" else F.col(c) for c in PROFILE_COLUMNS])
-    # the current profiles are a subset of all profiles: measure those (a scan that stops
-    # early) instead of computing the per-username choice once just to measure it
-    fits = measure_for_broadcast(lookup_side(flatten_profiles(responses))).broadcast
+    # parse the bodies once; the current profiles are a subset of all versions, so the
+    # versions bound the lookup side and are measured instead of the per-username choice
+    versions = profile_versions(read_table(spark, tables_dir, "profile_responses")).checkpoint(eager=True)
+    stripped = [strip_digits("username").alias(c) if c == "username" else F.col(c) for c in PROFILE_COLUMNS]
+    fits = measure_for_broadcast(lookup_side(versions.select(*stripped))).broadcast
+    profiles = newest_versions(versions).select(*stripped)
     out_dir = out_dir or workspace(spark, "enrich-access-log-current")
     write_enrichment(enrich(log, profiles, as_of=as_of, broadcast=fits), out_dir)
     return _read_outputs(spark, out_dir)

@@ -109,9 +109,14 @@ def current_profiles(responses: DataFrame, current: DataFrame | None = None) ->
     responses are split into batches. Columns: the 25 profile columns, ``response_id`` and
     ``requested_at``. :func:`merge_into_dimension` keeps the same table on storage.
     """
+    return newest_versions(profile_versions(responses), current)
+
+
+def newest_versions(versions: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """The newest of :func:`profile_versions` per username, merged into ``current``."""
     if current is not None and "position" not in current.columns:
         current = current.withColumn("position", F.lit(None).cast("int"))
-    merged = merge_latest(current, profile_versions(responses), ["username"], [F.col(c) for c in DIMENSION_ORDER])
+    merged = merge_latest(current, versions, ["username"], [F.col(c) for c in DIMENSION_ORDER])
     return merged.select(*PROFILE_COLUMNS, "response_id", "requested_at")
 
 
