@@ -450,32 +450,40 @@ def run_enrich_access_log_daily(spark: SparkSession, tables_dir: str, day: dt.da
 
 
 def run_lookup_join_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every log row left-joined to the profiles by digit-free username."""
     return lookup_join_profiles(*_inputs(spark, tables_dir))
 
 
 def run_enrich_match_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of enrichment outcomes: matched, joined without nationality, no profile."""
     return match_summary(*_inputs(spark, tables_dir))
 
 
 def run_enrich_daily_match_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log day, enrichment rows, matched and unmatched rows and the matched share."""
     return daily_match_rate(*_inputs(spark, tables_dir))
 
 
 def run_unmatched_log_usernames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log usernames that join no profile, with their log row counts."""
     return unmatched_log_usernames(*_inputs(spark, tables_dir))
 
 
 def run_access_log_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log lines logged earlier than the line before them in id order."""
     return late_lines(read_table(spark, tables_dir, "access_log"))
 
 
 def run_fill_access_log_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log with every NULL replaced by 'NOT AVAILABLE'."""
     return fill_log_defaults(read_table(spark, tables_dir, "access_log"))
 
 
 def run_dedupe_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log without replayed lines."""
     return dedupe_log(read_table(spark, tables_dir, "access_log"))
 
 
 def run_preview_rows(spark: SparkSession, tables_dir: str, truncate: bool = True) -> DataFrame:
+    """The first 20 log rows with long cells cut short (unless ``truncate=False``)."""
     return preview(read_table(spark, tables_dir, "access_log").select(*ACCESS_LOG_COLUMNS), 20, truncate)

@@ -193,10 +193,12 @@ def records_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_topic_replay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and partition: records delivered, distinct offsets and replays."""
     return replay_report(records_table(spark, tables_dir))
 
 
 def run_dedupe_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per (topic, partition, offset) of the topic records."""
     return dedupe_records(records_table(spark, tables_dir))
 
 
@@ -209,5 +211,6 @@ def run_quarantine_bad_messages(spark: SparkSession, tables_dir: str, table_path
 
 
 def run_profile_message_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every JSON path and value type the profile messages carry."""
     return message_schema_drift(of_topics(records_table(spark, tables_dir), PROFILE_TOPIC))
 

@@ -210,32 +210,40 @@ def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def run_order_attribute_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per token of every order's attribute list."""
     return attribute_tokens(read_table(spark, tables_dir, "order_attributes"))
 
 
 def run_rank_order_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every matched (order, attribute) pair with its dense priority rank within the order."""
     return rank_order_attributes(*_tables(spark, tables_dir))
 
 
 def run_top_themes_per_order(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """Matched pairs in each order's ``k`` best priority ranks, ties included."""
     return top_themes_per_order(*_tables(spark, tables_dir), k=k)
 
 
 def run_order_theme(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order's best-priority themes, sorted by order number (Parquet inputs)."""
     return order_theme(*_tables(spark, tables_dir))
 
 
 def run_order_theme_numeric_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As :func:`run_order_theme`, with priority compared as a whole number."""
     return order_theme(*_tables(spark, tables_dir), numeric=True)
 
 
 def run_orders_without_theme(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders none of whose attributes is known."""
     return orders_without_theme(*_tables(spark, tables_dir))
 
 
 def run_unknown_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attribute tokens that name no known attribute, with their number of occurrences."""
     return unknown_attributes(*_tables(spark, tables_dir))
 
 
 def run_attribute_theme_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attributes listed more than once in the theme table."""
     return attribute_theme_conflicts(read_table(spark, tables_dir, "attribute_themes"))

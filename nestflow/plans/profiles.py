@@ -249,6 +249,7 @@ def responses_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_flatten_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every profile of every response, flattened to 25 columns with digit-free usernames."""
     return flatten_profiles(responses_table(spark, tables_dir))
 
 
@@ -260,6 +261,7 @@ def run_upsert_profile_dimension(spark: SparkSession, tables_dir: str, table_pat
 
 
 def run_username_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digit-free usernames shared by several distinct raw usernames."""
     return username_collisions(responses_table(spark, tables_dir))
 
 
@@ -271,4 +273,5 @@ def run_quarantine_bad_responses(spark: SparkSession, tables_dir: str, table_pat
 
 
 def run_profile_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per API version, every JSON path and value type the response bodies carry."""
     return profile_schema_drift(responses_table(spark, tables_dir))
