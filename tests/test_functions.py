@@ -140,3 +140,16 @@ def test_broadcast_measure_counts_rows_and_bytes(spark):
     assert check.broadcast and check.rows == 2 and check.bytes == (3 + 8 + 8) + (2 + 8 + 8)
     assert not measure_for_broadcast(df, max_rows=1).broadcast
     assert not measure_for_broadcast(df, max_rows=5, max_bytes=10).broadcast
+
+
+def test_wide_column_writer_replaces_contents(spark, tmp_path):
+    from nestflow.sinks import write_cassandra
+
+    path = str(tmp_path / "table")
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    second = spark.createDataFrame([("c", 3)], "k string, v int")
+    write_cassandra(first, "ks", "t", mode="overwrite", options={"path": path}, fmt="parquet")
+    write_cassandra(second, "ks", "t", mode="overwrite", options={"path": path}, fmt="parquet")
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [("c", 3)]
+    write_cassandra(first, "ks", "t", mode="append", options={"path": path}, fmt="parquet")
+    assert spark.read.parquet(path).count() == 3
