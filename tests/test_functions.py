@@ -153,3 +153,14 @@ def test_wide_column_writer_replaces_contents(spark, tmp_path):
     assert [tuple(r) for r in spark.read.parquet(path).collect()] == [("c", 3)]
     write_cassandra(first, "ks", "t", mode="append", options={"path": path}, fmt="parquet")
     assert spark.read.parquet(path).count() == 3
+
+
+def test_table_append_creates_then_appends(spark, tmp_path):
+    from nestflow.sinks import append_table
+
+    rows = spark.createDataFrame([("x",), (None,)], "name string")
+    path = str(tmp_path / "names")
+    append_table(rows, "names_append_check", path)
+    append_table(rows, "names_append_check", path)
+    assert sorted(spark.read.parquet(path).collect(), key=str) == sorted(rows.collect() * 2, key=str)
+    assert spark.table("names_append_check").count() == 4
