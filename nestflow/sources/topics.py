@@ -21,6 +21,7 @@ def read_topics(
     topics: Sequence[str] | str,
     group_id: str | None = None,
     starting_offsets: str | None = None,
+    max_offsets_per_trigger: int | None = None,
     options: dict[str, str] | None = None,
     fmt: str = "kafka",
 ) -> DataFrame:
@@ -28,7 +29,8 @@ def read_topics(
 
     Without ``starting_offsets`` a new query starts at the latest offsets, as a consumer
     with no committed position does; a restarted query resumes from its checkpoint.
-    ``group_id`` names the consumer group the brokers see.
+    ``group_id`` names the consumer group the brokers see. ``max_offsets_per_trigger``
+    bounds each micro-batch, so a backlog is worked off in batches of known size.
     """
     names = topics if isinstance(topics, str) else ",".join(topics)
     reader = spark.readStream.format(fmt).option("kafka.bootstrap.servers", bootstrap_servers).option("subscribe", names)
@@ -36,6 +38,8 @@ def read_topics(
         reader = reader.option("startingOffsets", starting_offsets)
     if group_id:
         reader = reader.option("kafka.group.id", group_id)
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     return reader.options(**(options or {})).load()
 
 
