@@ -7,31 +7,38 @@ from nestflow.operators.nested import (
     count_innermost,
     expand_struct,
     explode_delimited,
+    explode_elements,
     explode_nested_arrays,
     explode_records,
     field_path,
+    keep_elements,
+    repeat_rows,
     select_leaves,
     split_tokens,
 )
-from nestflow.operators.ranking import preview, top_per_group, with_dense_rank
+from nestflow.operators.ranking import dense_rank_by_values, preview, top_per_group, with_dense_rank
 
 __all__ = [
     "broadcast_if_small",
     "count_innermost",
     "dedupe_on",
+    "dense_rank_by_values",
     "distinct_rows",
     "expand_struct",
     "explode_delimited",
+    "explode_elements",
     "explode_nested_arrays",
     "explode_records",
     "field_path",
     "json_path_counts",
+    "keep_elements",
     "latest_per_key",
     "lookup_join",
     "match_label",
     "measure_for_broadcast",
     "merge_latest",
     "preview",
+    "repeat_rows",
     "select_leaves",
     "split_by_match",
     "split_tokens",
