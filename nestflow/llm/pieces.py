@@ -31,7 +31,9 @@ MODEL_FILE = "piece_bpe_32k.model"
 #: The character that stands for a blank.
 MARKER = "▁"
 #: Words whose pieces a task remembers before it starts afresh, which bounds its memory.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
+#: Texts are taken apart together up to so many characters.
+CHARS_TOGETHER = 1_000_000
 #: Words that one thread encodes at a time.
 WORDS_TOGETHER = 200
 #: Made-up texts on which both libraries must agree: blanks, line ends, accents, characters
@@ -90,7 +92,13 @@ class PieceTokenizer:
         return text.replace(" ", MARKER)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Piece ids of each text. Words not met before are encoded in one batch."""
+        """Piece ids of each text. The texts are taken apart in slices, which bounds memory."""
+        slices = np.cumsum([len(text) for text in texts]) // CHARS_TOGETHER
+        starts = np.flatnonzero(np.diff(slices, prepend=-1)).tolist()
+        return [ids for start, end in zip(starts, [*starts[1:], len(texts)]) for ids in self._encode(texts[start:end])]
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Piece ids of a few texts. Words not met before are encoded in one batch."""
         taken_apart = [self._words.findall(self.normalise(text)) for text in texts]
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
