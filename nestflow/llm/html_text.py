@@ -29,7 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PATH_BUCKETS, WORD_BUCKETS, HIDDEN = 256, 64, 16
 #: Pages are labelled together up to so many characters, which bounds a task's memory.
-CHARS_TOGETHER = 2_000_000
+CHARS_TOGETHER = 6_000_000
 
 #: Elements that are part of the text around them.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
@@ -94,36 +94,38 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
     return blocks
 
 
-class _Buckets(dict):
-    """The bucket of each word, remembered."""
+#: A random number for each hashed pair of neighbouring bytes; a word's hash is the sum of its pairs'.
+_PAIRS = np.random.default_rng(0).integers(0, 2**32, 4096, np.uint32)
 
-    def __init__(self, size: int) -> None:
-        super().__init__()
-        self.size = size
 
-    def __missing__(self, word: str) -> int:
-        if len(self) > 200_000:
-            self.clear()
-        self[word] = bucket = zlib.crc32(word.encode("utf-8", "replace")) % self.size
-        return bucket
+def word_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Words per text, and how many of them fall in each bucket. Single blanks separate words, and no text is empty."""
+    counts = np.array([text.count(" ") + 1 for text in texts])
+    letters = np.frombuffer(f" {' '.join(texts).lower()} ".encode("utf-8", "replace"), np.uint8)
+    sums = _PAIRS[(letters[:-1].astype(np.uint16) * 31 + letters[1:]) % 4096]
+    starts = np.flatnonzero(letters[:-1] == 32)
+    buckets = ((np.add.reduceat(sums, starts, dtype=np.uint32) >> 16) % WORD_BUCKETS).astype(np.int64)
+    places = np.repeat(np.arange(len(texts)), counts) * WORD_BUCKETS + buckets
+    return counts, np.bincount(places, minlength=len(texts) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
 
 
-def block_vectors(blocks: list[tuple[tuple[str, ...], str, float]], names: _Buckets, words: _Buckets) -> np.ndarray:
+@lru_cache(maxsize=100_000)
+def _name_bucket(name: str) -> int:
+    return zlib.crc32(name.encode("utf-8", "replace")) % PATH_BUCKETS
+
+
+def block_vectors(blocks: list[tuple[tuple[str, ...], str, float]]) -> np.ndarray:
     """One row per block: hashed path (the innermost two elements once more), hashed words, length and share of links."""
     paths = {path: i for i, path in enumerate(dict.fromkeys(path for path, _, _ in blocks))}
     of_paths = np.zeros((len(paths), PATH_BUCKETS), np.float32)
     for path, i in paths.items():
         for name in path:
-            of_paths[i, names[name]] = 1
+            of_paths[i, _name_bucket(name)] = 1
         for name in path[-2:]:
-            of_paths[i, names["inner " + name]] = 1
-    split = [text.lower().split() for _, text, _ in blocks]
-    counts = np.fromiter(map(len, split), np.int64, len(split))
-    buckets = np.fromiter((words[word] for text in split for word in text), np.int64, counts.sum())
-    of_words = np.bincount(np.repeat(np.arange(len(split)), counts) * WORD_BUCKETS + buckets, minlength=len(split) * WORD_BUCKETS)
-    of_words = of_words.reshape(-1, WORD_BUCKETS) / counts[:, None]
+            of_paths[i, _name_bucket("inner " + name)] = 1
+    counts, of_words = word_counts([text for _, text, _ in blocks])
     rest = np.column_stack([np.log1p(counts) / 4, [links for _, _, links in blocks]])
-    return np.hstack([of_paths[[paths[path] for path, _, _ in blocks]], of_words, rest]).astype(np.float32)
+    return np.hstack([of_paths[[paths[path] for path, _, _ in blocks]], of_words / counts[:, None], rest]).astype(np.float32)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -143,7 +145,7 @@ class BlockLabeller:
         self.weights["output"] = rng.normal(0, 0.2, 2 * HIDDEN).astype(np.float32)
         self.weights["output bias"] = np.zeros(1, np.float32)
 
-    def _read(self, way: str, inputs: np.ndarray) -> tuple[np.ndarray, list]:
+    def _read(self, way: str, inputs: np.ndarray, learning: bool) -> tuple[np.ndarray, list]:
         """States after each step (steps, pages, hidden) and what training needs of each step."""
         given = inputs @ self.weights[way + " input"] + self.weights[way + " bias"]
         state = cell = np.zeros((inputs.shape[1], HIDDEN), np.float32)
@@ -154,15 +156,16 @@ class BlockLabeller:
             new, before, last = np.tanh(gates[:, 3 * HIDDEN :]), state, cell
             cell = kept * last + taken * new
             state = states[t] = shown * np.tanh(cell)
-            steps.append((taken, kept, shown, new, before, last, cell))
+            if learning:
+                steps.append((taken, kept, shown, new, before, last, cell))
         return states, steps
 
-    def _both(self, inputs: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple]:
+    def _both(self, inputs: np.ndarray, lengths: np.ndarray, learning: bool = False) -> tuple[np.ndarray, np.ndarray, tuple]:
         """Log odds (steps, pages). Pages are read backwards from their own last block."""
         turn = lengths - 1 - np.arange(len(inputs))[:, None]
         turn, pages = np.where(turn < 0, np.arange(len(inputs))[:, None], turn), np.arange(inputs.shape[1])
-        forward, steps_f = self._read("forward", inputs)
-        backward, steps_b = self._read("backward", inputs[turn, pages])
+        forward, steps_f = self._read("forward", inputs, learning)
+        backward, steps_b = self._read("backward", inputs[turn, pages], learning)
         states = np.concatenate([forward, backward[turn, pages]], axis=2)
         return states @ self.weights["output"] + self.weights["output bias"], states, (steps_f, steps_b, turn, pages)
 
@@ -184,7 +187,7 @@ class BlockLabeller:
 
     def gradients(self, inputs: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean logistic loss over all blocks."""
-        odds, states, (steps_f, steps_b, turn, pages) = self._both(inputs, lengths)
+        odds, states, (steps_f, steps_b, turn, pages) = self._both(inputs, lengths, learning=True)
         real = np.arange(len(inputs))[:, None] < lengths
         slope = ((_sigmoid(odds) - labels) * real / real.sum()).astype(np.float32)
         of_states = slope[:, :, None] * self.weights["output"]
@@ -198,7 +201,7 @@ class BlockLabeller:
         order = sorted((i for i in range(len(pages)) if len(pages[i])), key=lambda i: len(pages[i]))
         while order:
             # padding stays small, and so does what one round holds
-            together = [i for i in order[:64] if len(pages[i]) <= 1.2 * len(pages[order[0]]) + 4]
+            together = [i for i in order[:256] if len(pages[i]) <= 1.2 * len(pages[order[0]]) + 4]
             inputs, lengths = padded([pages[i] for i in together])
             odds = self._both(inputs, lengths)[0]
             for column, i in enumerate(together):
@@ -219,11 +222,11 @@ def padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 @lru_cache(maxsize=1)
 def trained_labeller(pages: int = 1500, rounds: int = 5, seed: int = 0) -> BlockLabeller:
     """Train a labeller on made-up pages by the Adam method. The same arguments give the same one."""
-    rng, names, words = np.random.default_rng(seed), _Buckets(PATH_BUCKETS), _Buckets(WORD_BUCKETS)
+    rng = np.random.default_rng(seed)
     made = []
     for page, labels in (training_page(rng) for _ in range(pages)):
         blocks = text_blocks(page)
-        made.append((block_vectors(blocks, names, words), np.array(labels, np.float32)))
+        made.append((block_vectors(blocks), np.array(labels, np.float32)))
     made.sort(key=lambda page: len(page[1]))
     batches = [made[at : at + 25] for at in range(0, pages, 25)]
     labeller, step = BlockLabeller(seed), 0
@@ -240,14 +243,14 @@ def trained_labeller(pages: int = 1500, rounds: int = 5, seed: int = 0) -> Block
     return labeller
 
 
-def main_texts(pages: list[str], labeller: BlockLabeller, names: _Buckets, words: _Buckets) -> list[str]:
+def main_texts(pages: list[str], labeller: BlockLabeller) -> list[str]:
     """The main text of each page: its blocks with an empty line between them."""
     blocks = [text_blocks(page) for page in pages]
     every = [block for page in blocks for block in page]
     if not every:
         return [""] * len(pages)
     ends = np.cumsum([len(page) for page in blocks])
-    labels = labeller.label(np.split(block_vectors(every, names, words), ends[:-1]))
+    labels = labeller.label(np.split(block_vectors(every), ends[:-1]))
     return ["\n\n".join(text for (_, text, _), main in zip(page, chosen) if main) for page, chosen in zip(blocks, labels)]
 
 
@@ -257,13 +260,12 @@ def extract_main_text(page: Column | str, labeller: BlockLabeller | None = None)
 
     @F.pandas_udf("string")
     def extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        names, words = _Buckets(PATH_BUCKETS), _Buckets(WORD_BUCKETS)
         for batch in batches:
             pages = [page or "" for page in batch]
             slices = np.cumsum([len(page) for page in pages]) // CHARS_TOGETHER
             starts = np.flatnonzero(np.diff(slices, prepend=-1)).tolist()
             yield pd.Series([text for start, end in zip(starts, [*starts[1:], len(pages)])
-                             for text in main_texts(pages[start:end], labeller, names, words)], dtype=object)
+                             for text in main_texts(pages[start:end], labeller)], dtype=object)
 
     return extract(F.col(page) if isinstance(page, str) else page)
 
