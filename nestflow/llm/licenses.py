@@ -59,11 +59,9 @@ def with_shingles(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumn(name, shingles).drop("_words", "text")
 
 
-def window_bands(shingles: Column, start: Column, length: int) -> Column:
-    """The bands of the window of ``length`` shingles from ``start`` (from 1)."""
-    window = F.slice(shingles, start, length)
-    return F.array(*[F.xxhash64(F.lit(length), F.lit(band), F.array_min(F.transform(window, lambda x: F.xxhash64(x, F.lit(band)))))
-                     for band in range(BANDS)])
+def band_hashes(shingles: Column) -> Column:
+    """The shingles' hashes under each band's function, one array per band."""
+    return F.array(*[F.transform(shingles, lambda x, band=band: F.xxhash64(x, F.lit(band))) for band in range(BANDS)])
 
 
 def window_length(shingles: int) -> int:
@@ -99,7 +97,7 @@ def find_licenses(documents: DataFrame, notices: dict[str, str] = NOTICES) -> Da
     """
     spark = documents.sparkSession
     known = spark.range(1).select(F.explode(F.create_map(*[F.lit(x) for pair in notices.items() for x in pair])).alias("license", "text"))
-    known = with_shingles(known, "notice")
+    known = stored(with_shingles(known, "notice").withColumn("hashes", band_hashes(F.col("notice"))), "license-notices")
     lengths = {row["license"]: row["n"] for row in known.select("license", F.size("notice").alias("n")).collect()}
     if min(lengths.values()) < 1:
         raise ValueError(f"a notice needs at least {SHINGLE_WORDS} words")
@@ -110,21 +108,25 @@ def find_licenses(documents: DataFrame, notices: dict[str, str] = NOTICES) -> Da
     for word in telling_words(notices):
         contains = contains | F.contains(lower, F.lit(word))
     possible = with_shingles(documents.where(contains).select("doc_id", "text"), "shingles")
-    possible = stored(possible.withColumn("row", F.monotonically_increasing_id()), "license-candidates")
-
-    def banded(rows: DataFrame, shingles: str, keep: list[str], length: int, step: int) -> DataFrame:
-        last = F.greatest(F.lit(1), F.size(shingles) - length + 1)
-        starts = F.when(F.size(shingles) > 0, F.array_union(F.sequence(F.lit(1), last, F.lit(step)), F.array(last)))
-        at = rows.select(*keep, shingles, F.explode(starts).alias("start"))
-        return at.select(*keep, "start", F.explode(window_bands(F.col(shingles), F.col("start"), length)).alias("band"))
+    possible = possible.withColumn("row", F.monotonically_increasing_id()).withColumn("hashes", band_hashes(F.col("shingles")))
+    possible = stored(possible, "license-candidates")
+
+    def banded(rows: DataFrame, key: str, length: int, step: int) -> DataFrame:
+        """``start`` (from 1) and every ``band`` of the windows of ``length`` shingles, the last one included."""
+        count = F.size(F.col("hashes")[0])
+        last = F.greatest(F.lit(1), count - length + 1)
+        starts = F.array_union(F.sequence(F.lit(1), last, F.lit(step)), F.array(last))
+        windows = F.transform(starts, lambda at: F.struct(at.alias("start"), F.transform("hashes", lambda x: F.array_min(F.slice(x, at, length))).alias("bands")))
+        rows = rows.where(count > 0).select(key, F.explode(windows).alias("window"))
+        return rows.select(key, "window.start", F.explode("window.bands").alias("band"))
 
     met = None
     for length in windows:
         own = known.where(F.col("license").isin([name for name, n in lengths.items() if window_length(n) == length]))
-        own = banded(own, "notice", ["license"], length, 1).select("license", "band").distinct()
-        there = banded(possible, "shingles", ["row"], length, max(1, length // 4)).join(F.broadcast(own), "band")
+        own = banded(own, "license", length, 1).select("license", "band").distinct()
+        there = banded(possible, "row", length, max(1, length // 4)).join(F.broadcast(own), "band")
         met = there.select("row", "license", "start") if met is None else met.union(there.select("row", "license", "start"))
-    met = met.distinct().join(possible, "row").join(F.broadcast(known), "license")
+    met = met.distinct().join(possible.drop("hashes"), "row").join(F.broadcast(known.drop("hashes")), "license")
     size = F.size("notice")
     near = F.slice("shingles", F.greatest(F.lit(1), F.col("start") - size), 3 * size)
     found = met.select("row", "doc_id", "license", (F.size(F.array_intersect("notice", near)) / F.size(F.array_distinct("notice"))).alias("containment"),
