@@ -61,7 +61,7 @@ def with_shingles(rows: DataFrame, name: str) -> DataFrame:
 
 def band_hashes(shingles: Column) -> Column:
     """The shingles' hashes under each band's function, one array per band."""
-    return F.array(*[F.transform(shingles, lambda x, band=band: F.xxhash64(x, F.lit(band))) for band in range(BANDS)])
+    return F.array(*[F.transform(shingles, lambda x: F.xxhash64(x, F.lit(band))) for band in range(BANDS)])
 
 
 def window_length(shingles: int) -> int:
