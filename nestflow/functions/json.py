@@ -13,21 +13,28 @@ def parse_json(col: Column | str, schema: T.StructType, options: dict[str, str]
     """Parse JSON text against a declared schema, permissively.
 
     Keys match case-sensitively and undeclared keys are ignored. A JSON number read into
-    a string field gives its text. Malformed text gives a struct whose fields are NULL,
-    and NULL text gives NULL, so downstream ``explode`` calls drop such rows silently.
-    ``options`` pass through to Spark's JSON reader (``columnNameOfCorruptRecord`` and
+    a string field gives its text. Malformed text and NULL give NULL, so downstream
+    ``explode`` calls drop such rows silently. Text with anything after the value is
+    malformed too: the parser would stop there, so the text is parsed as a field of an
+    object whose last field must be reached. ``options`` pass through to Spark's JSON reader (``columnNameOfCorruptRecord`` and
     friends).
     """
-    return F.from_json(as_column(col), schema, options or {})
+    framed = F.from_json(_framed(col), T.StructType().add("doc", schema).add("end", T.IntegerType()), options or {})
+    return F.when(framed["end"] == 1, framed["doc"])
+
+
+def _framed(col: Column | str) -> Column:
+    """The text as the first of two fields of a JSON object."""
+    return F.concat(F.lit('{"doc":'), as_column(col), F.lit(',"end":1}'))
 
 
 def json_object_keys_or_null(col: Column | str) -> Column:
     """Top-level keys of a JSON object; NULL when the text is not a well-formed JSON object.
 
     The check streams through the whole text with the same parser ``parse_json`` uses, so
-    a body cut off mid-text is NULL here.
+    a body cut off mid-text is NULL here, and so is one with text after the object.
     """
-    return F.json_object_keys(as_column(col))
+    return F.when(F.size(F.json_object_keys(_framed(col))) == 2, F.json_object_keys(as_column(col)))
 
 
 def valid_json_object(col: Column | str) -> Column:

@@ -45,18 +45,17 @@ def _value_bytes(field: T.StructField) -> Column:
 
 def measure_for_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
                           max_bytes: int = DEFAULT_BROADCAST_BYTES) -> BroadcastCheck:
-    """Count rows and value bytes of ``df``, up to ``max_rows + 1`` rows.
+    """Count rows and value bytes of ``df`` in one pass.
 
-    Each task stops once it has produced ``max_rows + 1`` rows, so measuring costs at most
-    one pass over the side, with no shuffle of its rows. The side is broadcastable only if
-    both its rows and bytes fit.
+    Each task sends on one row with its sums. The side is broadcastable only if both its
+    rows and bytes fit.
     """
     if df.isStreaming:
         raise ValueError("a streaming side cannot be broadcast")
     size = F.lit(0)
     for field in df.schema.fields:
         size = size + _value_bytes(field)
-    row = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(size.cast("long")).alias("bytes")).first()
+    row = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(size.cast("long")).alias("bytes")).first()
     rows = int(row["rows"] or 0)
     nbytes = int(row["bytes"] or 0)
     return BroadcastCheck(rows <= max_rows and nbytes <= max_bytes, rows, nbytes)
@@ -106,7 +105,17 @@ def lookup_join(
         return left.join(side, left[quoted(left_key)] == side[quoted(right_key)], how)
     if hot_key_rows is not None and how in ("left", "left_outer", "inner"):
         return _split_hot_keys_join(left, right, left_key, right_key, how, hot_key_rows, hot_key_buckets)
-    return left.join(right, left[quoted(left_key)] == right[quoted(right_key)], how)
+    # NULL keys match nothing, so their rows may go anywhere: buckets keep them out of one task
+    spread = left.withColumn("__bucket", _null_key_bucket(left, left_key, hot_key_buckets))
+    lookup = right.withColumn("__lookup_bucket", F.lit(0).cast("long"))
+    condition = (spread[quoted(left_key)] == lookup[quoted(right_key)]) & (spread["__bucket"] == lookup["__lookup_bucket"])
+    return spread.join(lookup, condition, how).drop("__bucket", "__lookup_bucket")
+
+
+def _null_key_bucket(left: DataFrame, key: str, buckets: int) -> Column:
+    """A bucket from the row's content where the key is NULL, else 0."""
+    row_hash = F.xxhash64(*[F.col(quoted(c)) for c in left.columns])
+    return F.when(F.col(quoted(key)).isNull(), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)).cast("long")
 
 
 def _split_hot_keys_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str,
@@ -125,7 +134,7 @@ def _split_hot_keys_join(left: DataFrame, right: DataFrame, left_key: str, right
     row_hash = F.xxhash64(*[F.col(quoted(c)) for c in left.columns])
     salted_left = (
         left.join(hot, F.col(quoted(left_key)) == F.col("__hot_key"), "left")
-        .withColumn("__bucket", F.when(F.col("__hot"), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)))
+        .withColumn("__bucket", F.when(F.col("__hot"), F.pmod(row_hash, F.lit(buckets))).otherwise(_null_key_bucket(left, left_key, buckets)))
         .drop("__hot_key", "__hot")
     )
     copies = F.when(F.col("__hot"), F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))).otherwise(

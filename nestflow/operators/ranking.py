@@ -53,7 +53,10 @@ def dense_rank_by_values(df: DataFrame, partition_by: Sequence[str], order_value
         F.array_sort(F.collect_set("__value")).alias("__values"),
         F.max(F.col("__value").isNull()).alias("__has_null"),
     )
-    joined = keyed.join(sets, list(partition_by), "inner")
+    # NULL is a group like any other, so keys are compared null-safely
+    sets = sets.select(*[F.col(key).alias(f"__key{i}") for i, key in enumerate(keys)], "__values", "__has_null")
+    same = [F.col(key).eqNullSafe(F.col(f"__key{i}")) for i, key in enumerate(keys)]
+    joined = keyed.join(sets, same, "inner")
     shift = F.when(F.col("__has_null"), F.lit(1)).otherwise(F.lit(0))
     rank = F.when(F.col("__value").isNull(), F.lit(1)).otherwise(
         (F.array_position(F.col("__values"), F.col("__value")) + shift).cast("int")

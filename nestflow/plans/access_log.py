@@ -444,9 +444,11 @@ def run_enrich_access_log_daily(spark: SparkSession, tables_dir: str, day: dt.da
     """Enrich one log day and replace only that day's partitions; return that day's outputs."""
     out_dir = out_dir or workspace(spark, "enrich-access-log-daily")
     day = dt.date.fromisoformat(day) if isinstance(day, str) else day
-    write_enrichment(enrich_day(*_inputs(spark, tables_dir), day=day, as_of=as_of), out_dir,
-                     extra_partitions=("log_date",), replace_only_written_partitions=True)
-    return _read_outputs(spark, out_dir).where(F.col("log_date") == F.lit(day))
+    enriched = enrich_day(*_inputs(spark, tables_dir), day=day, as_of=as_of).drop("log_date")
+    # the day's whole folder is replaced, so an outcome that a rerun no longer has goes too
+    folder = f"{out_dir.rstrip('/')}/log_date={day.isoformat()}"
+    write_enrichment(enriched, folder)
+    return spark.read.schema(enriched.schema).parquet(folder).select(*enriched.columns, F.lit(day).alias("log_date"))
 
 
 def run_lookup_join_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:

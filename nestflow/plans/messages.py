@@ -202,11 +202,14 @@ def run_dedupe_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe_records(records_table(spark, tables_dir))
 
 
-def run_quarantine_bad_messages(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
-    """Write the quarantined profile messages to their own table (replacing it) and read it back."""
-    quarantined, _ = quarantine_messages(of_topics(records_table(spark, tables_dir), PROFILE_TOPIC))
+def run_quarantine_bad_messages(spark: SparkSession, tables_dir: str, table_path: str | None = None,
+                                passed_path: str | None = None) -> DataFrame:
+    """Write the quarantined profile messages and the others to a table each (replacing both);
+    return the quarantined ones."""
+    quarantined, passed = quarantine_messages(of_topics(records_table(spark, tables_dir), PROFILE_TOPIC))
     table_path = table_path or workspace(spark, "quarantined-messages") + "/table"
     write_parquet(quarantined, table_path, mode="overwrite")
+    write_parquet(passed, passed_path or workspace(spark, "passed-messages") + "/table", mode="overwrite")
     return spark.read.parquet(table_path)
 
 

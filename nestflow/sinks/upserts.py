@@ -11,6 +11,7 @@ table into a new folder when the batch partitions pile up.
 
 from __future__ import annotations
 
+import secrets
 import time
 from collections.abc import Sequence
 
@@ -20,12 +21,14 @@ from pyspark.sql import functions as F
 from nestflow.operators.latest import latest_per_key
 
 BATCH = "batch_id"
+#: The batch that holds compacted rows. Streams count from 0, so none can replace it.
+COMPACTED = -1
 
 
 def new_batch_id() -> int:
     """An id for a batch run outside a stream: milliseconds since the epoch, so later runs
-    sort after earlier ones."""
-    return time.time_ns() // 1_000_000
+    sort after earlier ones, and 20 random bits, so runs in the same millisecond differ."""
+    return time.time_ns() // 1_000_000 << 20 | secrets.randbits(20)
 
 
 def write_batch(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str] | None = None,
@@ -58,12 +61,15 @@ def batch_writer(path: str, keys: Sequence[str] | None = None, order_by: Sequenc
 
 def read_resolved(spark: SparkSession, path: str, keys: Sequence[str], order_by: Sequence[Column | str] = ()) -> DataFrame:
     """The upsert table with one row per key: greatest ``order_by``, then the latest batch."""
-    stored = spark.read.parquet(path)
-    resolved = latest_per_key(stored, keys, [*order_by, F.col(BATCH)])
-    return resolved.drop(BATCH)
+    return resolve(spark.read.parquet(path), keys, order_by)
+
+
+def resolve(stored: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str] = ()) -> DataFrame:
+    """One row per key of stored batches: greatest ``order_by``, then the latest batch."""
+    return latest_per_key(stored, keys, [*order_by, F.col(BATCH)]).drop(BATCH)
 
 
 def compact(spark: SparkSession, path: str, target: str, keys: Sequence[str], order_by: Sequence[Column | str] = ()) -> None:
     """Write the resolved table to ``target`` as one batch, for faster reads."""
     resolved = read_resolved(spark, path, keys, order_by)
-    resolved.withColumn(BATCH, F.lit(0).cast("long")).write.mode("errorifexists").partitionBy(BATCH).parquet(target)
+    resolved.withColumn(BATCH, F.lit(COMPACTED).cast("long")).write.mode("errorifexists").partitionBy(BATCH).parquet(target)

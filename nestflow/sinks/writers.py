@@ -27,7 +27,17 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
         writer = writer.partitionBy(*partition_by)
     if replace_only_written_partitions:
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    if not partition_by:
+        writer.parquet(path)
+        return
+    # a file per partition value stays open, which saves sorting all rows by those values first
+    conf, setting = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(setting)
+    conf.set(setting, "32")
+    try:
+        writer.parquet(path)
+    finally:
+        conf.set(setting, before)
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, user: str | None = None, password: str | None = None,

@@ -32,7 +32,7 @@ def _fetch_one(url: str, timeout: float) -> str:
         status = getattr(response, "status", None)
         if status is not None and status >= 400:
             raise OSError(f"HTTP {status} for {url}")
-        return response.read().decode("utf-8", errors="replace")
+        return response.read().decode("utf-8")
 
 
 def _fetcher(timeout: float, concurrency: int):
@@ -42,8 +42,11 @@ def _fetcher(timeout: float, concurrency: int):
                 urls = list(batch["url"])
                 if any(u is None for u in urls):
                     raise ValueError("cannot fetch a NULL url")
-                bodies = list(pool.map(lambda u: _fetch_one(u, timeout), urls))
-                yield pd.DataFrame({"url": urls, "copies": batch["copies"], "body": bodies})
+                # a few bodies at a time, so that a task never holds those of a whole batch
+                for at in range(0, len(urls), 4 * concurrency):
+                    few = urls[at : at + 4 * concurrency]
+                    bodies = list(pool.map(lambda u: _fetch_one(u, timeout), few))
+                    yield pd.DataFrame({"url": few, "copies": batch["copies"].iloc[at : at + len(few)].array, "body": bodies})
 
     return fetch
 
@@ -62,10 +65,11 @@ def fetch_urls(
     Repeated URLs are fetched once and their body repeated. The fetched bodies are written
     as Parquet to ``store_path`` (a new folder) before this returns, so the returned frame
     reads stored bodies and never fetches again. ``concurrency`` bounds the requests in
-    flight per task; ``partitions`` spreads the distinct URLs over that many tasks.
+    flight per task; the distinct URLs are spread over ``partitions`` tasks, by
+    default as many as the session shuffles into. A body that is not UTF-8 fails the job.
     """
     distinct = urls.groupBy(F.col(quoted(url_col)).alias("url")).agg(F.count(F.lit(1)).alias("copies"))
-    spread = distinct.repartition(partitions) if partitions else distinct
+    spread = distinct.repartition(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
     fetched = spread.mapInPandas(_fetcher(timeout, concurrency), "url string, copies long, body string")
     fetched.write.mode("errorifexists").parquet(store_path)
     return repeat_rows(spark.read.parquet(store_path), "copies")

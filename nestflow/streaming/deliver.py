@@ -103,10 +103,11 @@ def stop_after_batches(query: StreamingQuery, batches: int, timeout: float = 300
     redelivered when the query restarts from its checkpoint.
     """
     deadline = time.monotonic() + timeout
-    done = 0
+    done, seen = 0, set()
     while time.monotonic() < deadline:
-        progress = query.recentProgress
-        done = sum(1 for p in progress if p.get("numInputRows", 0) > 0)
+        progress = query.recentProgress  # the last updates only, so batches are remembered here
+        seen |= {p["batchId"] for p in progress if p.get("numInputRows", 0) > 0}
+        done = len(seen)
         # an empty trigger after data means the source has nothing more to give
         exhausted = done > 0 and progress[-1].get("numInputRows", 0) == 0
         if done >= batches or exhausted or not query.isActive:

@@ -28,11 +28,11 @@ from nestflow.plans.messages import (
     name_payloads,
 )
 from nestflow.plans.profiles import flatten_profiles
-from nestflow.session import read_table, workspace
-from nestflow.sinks.upserts import BATCH, batch_writer, read_resolved
+from nestflow.session import read_table, table_path, workspace
+from nestflow.sinks.upserts import BATCH, batch_writer, resolve, write_batch
 from nestflow.sinks.writers import append_table, show_batch, write_cassandra, write_jdbc, write_parquet
 from nestflow.sources.topics import of_topics, payload_text, read_topic_archive, text_records
-from nestflow.streaming.deliver import AVAILABLE_NOW, await_completion, deliver, drain, every, start_console
+from nestflow.streaming.deliver import AVAILABLE_NOW, await_completion, deliver, drain, every
 
 # Transforms (batch or stream) ---------------------------------------------------------
 
@@ -129,8 +129,13 @@ PROFILE_TOPIC_RECORDS_SQL = "SELECT * FROM topic_records WHERE topic = 'profile-
 
 
 def archive_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ``topic_records`` table of ``tables_dir`` replayed as a stream."""
-    return read_topic_archive(spark, tables_dir, "topic_records.parquet", max_files_per_trigger)
+    """The ``topic_records`` table of ``tables_dir`` replayed as a stream, be it one file or a folder of part files.
+
+    A table that doesn't exist raises an error at once; a stream would wait for it in silence.
+    """
+    read_table(spark, tables_dir, "topic_records")
+    # a stream reads folders or patterns; the pattern matches the table's own name, file or folder
+    return read_topic_archive(spark, table_path(tables_dir, "topic_records")[:-1] + "[t]", max_files_per_trigger=max_files_per_trigger)
 
 
 def _collect_run(spark: SparkSession, sdf: DataFrame, purpose: str, mode: str = "append") -> DataFrame:
@@ -206,9 +211,13 @@ def run_console_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Print each micro-batch of the decoded records to the console; return per-batch row counts."""
     base = workspace(spark, "console")
     sdf = text_records(archive_stream(spark, tables_dir))
-    query = await_completion(start_console(sdf, f"{base}/checkpoint", AVAILABLE_NOW))
-    progress = [(int(p["batchId"]), int(p["numInputRows"])) for p in query.recentProgress]
-    return spark.createDataFrame(progress, "batch_id long, rows long")
+    out = f"{base}/counts"
+
+    def count_rows(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.agg(F.count(F.lit(1)).alias("rows")), batch_id, out)
+
+    await_completion(deliver(sdf, [previewer(20), count_rows], f"{base}/checkpoint", AVAILABLE_NOW))
+    return _read_or_empty(spark, out, T.StructType().add("rows", "long").add(BATCH, "long")).select(BATCH, "rows")
 
 
 def run_stream_names_to_database(spark: SparkSession, tables_dir: str, topics: Sequence[str] = (NAME_TOPIC,),
@@ -233,7 +242,7 @@ def run_stream_names_to_database(spark: SparkSession, tables_dir: str, topics: S
             if jdbc.get(key) is not None:
                 reader = reader.option(key, jdbc[key])
         return reader.load()
-    return spark.read.schema(sdf.schema).parquet(f"{base}/table")
+    return _read_or_empty(spark, f"{base}/table", sdf)
 
 
 def run_stream_upsert_profile_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,7 +253,8 @@ def run_stream_upsert_profile_dimension(spark: SparkSession, tables_dir: str) ->
     rows = keyed.select("username", *[c for c in MESSAGE_COLUMNS if c != "username"],
                         "timestamp", "partition", "offset", "position")
     await_completion(deliver(rows, batch_writer(f"{base}/table", ["username"], order), f"{base}/checkpoint", AVAILABLE_NOW))
-    resolved = read_resolved(spark, f"{base}/table", ["username"], order)
+    stored = _read_or_empty(spark, f"{base}/table", T.StructType([*rows.schema.fields, T.StructField(BATCH, T.LongType())]))
+    resolved = resolve(stored, ["username"], order)
     return resolved.select("username", *[c for c in MESSAGE_COLUMNS if c != "username"],
                            F.col("timestamp").alias("event_time"))
 
