@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +32,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 #: The character that stands for a blank.
 MARKER = "▁"
 #: Words whose pieces a task remembers before it starts afresh, which bounds its memory.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 100_000
 #: Texts are taken apart together up to so many characters.
 CHARS_TOGETHER = 1_000_000
 #: Words that one thread encodes at a time.
@@ -134,28 +135,6 @@ def read_model(model_file: str | None = None) -> bytes:
         return file.read()
 
 
-def encode_text(text: Column | str, serialized_model: bytes) -> Column:
-    """A struct of ``input_ids`` and ``round_trip`` (whether decoding gives the normalised text).
-
-    Whole texts are encoded. Null text gives null ids and a null ``round_trip``, empty text no ids.
-    """
-    checked_tokenizer(serialized_model)
-
-    @F.arrow_udf("input_ids array<int>, round_trip boolean")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = PieceTokenizer(serialized_model)
-        for texts in batches:
-            missing = texts.is_null().to_numpy(zero_copy_only=False)
-            given = ["" if text is None else text for text in texts.to_pylist()]
-            ids = tokenizer.encode(given)
-            same = [tokenizer.normalise(tokenizer.decode(i)) == tokenizer.normalise(text) for i, text in zip(ids, given)]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            lists = pa.ListArray.from_arrays(ends, np.concatenate(ids), mask=pa.array(missing))
-            yield pa.StructArray.from_arrays([lists, pa.array(same, mask=missing)], ["input_ids", "round_trip"])
-
-    return encode(F.col(text) if isinstance(text, str) else text)
-
-
 def decode_ids(ids: Column | str, serialized_model: bytes) -> Column:
     """The texts of a column of piece ids; null ids give null."""
     checked_tokenizer(serialized_model)
@@ -170,9 +149,34 @@ def decode_ids(ids: Column | str, serialized_model: bytes) -> Column:
 
 
 def encode_documents(documents: DataFrame, serialized_model: bytes | None = None) -> DataFrame:
-    """``doc_id``, ``input_ids``, their number ``n_pieces``, and ``round_trip``, of every document."""
-    encoded = documents.select("doc_id", encode_text("text", serialized_model or read_model()).alias("encoded"))
-    return encoded.select("doc_id", "encoded.input_ids", F.size("encoded.input_ids").alias("n_pieces"), "encoded.round_trip")
+    """``doc_id``, ``input_ids``, their number ``n_pieces``, and ``round_trip``, of every document.
+
+    Whole texts are encoded. ``round_trip`` tells whether decoding gives the normalised text.
+    Null text gives nulls, empty text no ids. Results leave a task in slices of about
+    :data:`CHARS_TOGETHER` characters of text, so that it never holds those of a whole batch.
+    """
+    model = serialized_model or read_model()
+    checked_tokenizer(model)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = PieceTokenizer(model)
+        for batch in batches:
+            slices = np.cumsum(pc.fill_null(pc.utf8_length(batch["text"]), 0).to_numpy()) // CHARS_TOGETHER
+            starts = np.flatnonzero(np.diff(slices, prepend=-1)).tolist()
+            for start, end in zip(starts, [*starts[1:], len(batch)]):
+                rows = batch.slice(start, end - start)
+                missing = rows["text"].is_null()
+                texts = [text or "" for text in rows["text"].to_pylist()]
+                ids = tokenizer.encode(texts)
+                same = [tokenizer.normalise(tokenizer.decode(i)) == tokenizer.normalise(text) for i, text in zip(ids, texts)]
+                counts = np.array([len(i) for i in ids], np.int32)
+                lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(counts)].astype(np.int32), np.concatenate(ids), mask=missing)
+                hidden = missing.to_numpy(zero_copy_only=False)
+                yield pa.RecordBatch.from_arrays([rows["doc_id"], lists, pa.array(counts, mask=hidden), pa.array(same, mask=hidden)],
+                                                 ["doc_id", "input_ids", "n_pieces", "round_trip"])
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, input_ids array<int>, n_pieces int, round_trip boolean")
 
 
 def run_encode_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
