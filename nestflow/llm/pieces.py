@@ -35,6 +35,9 @@ MARKER = "▁"
 REMEMBERED_WORDS = 100_000
 #: Texts are taken apart together up to so many characters.
 CHARS_TOGETHER = 1_000_000
+#: Threads that encode in one task. The library keeps memory for each, so a task doesn't start one for
+#: every core of its machine.
+THREADS = 2
 #: Words that one thread encodes at a time.
 WORDS_TOGETHER = 200
 #: Made-up texts on which both libraries must agree: blanks, line ends, accents, characters
@@ -159,6 +162,7 @@ def encode_documents(documents: DataFrame, serialized_model: bytes | None = None
     checked_tokenizer(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))
         tokenizer = PieceTokenizer(model)
         for batch in batches:
             slices = np.cumsum(pc.fill_null(pc.utf8_length(batch["text"]), 0).to_numpy()) // CHARS_TOGETHER
