@@ -196,48 +196,42 @@ LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
 ID_RANGE = 100_000
 
 
+def _with_latest_before(rows: DataFrame, id_range: int, largest: int = 2**63 - 1) -> DataFrame:
+    """Add ``before``: the greatest ``line`` among the rows with a smaller ``n``.
+
+    Rows are ordered within ranges of ``id_range`` numbers. What earlier ranges hold comes
+    from a table of one row per range, which is treated in the same way until a single
+    range holds all of its rows, so no task ever orders more than one range.
+    """
+    rows = rows.withColumn("range", F.expr(f"n div {id_range}"))
+    in_range = Window.partitionBy("range").orderBy("n", "line").rowsBetween(Window.unboundedPreceding, -1)
+    ordered = rows.withColumn("before", F.max("line").over(in_range))
+    if largest < id_range:
+        return ordered.drop("range")
+    ranges = rows.groupBy(F.col("range").alias("n")).agg(F.max("line").alias("line"))
+    ranges = _with_latest_before(ranges, ID_RANGE, largest // id_range).select(F.col("n").alias("range"), F.col("before").alias("earlier"))
+    return ordered.join(ranges, "range").select("n", "line", F.greatest("before", "earlier").alias("before"))
+
+
 def late_lines(log: DataFrame, id_range: int = ID_RANGE) -> DataFrame:
-    """Log lines logged earlier than the line before them in id order, to size the late-data
-    window a daily run must wait for.
+    """Log lines with an earlier time than some line before them in id order, to size the
+    late-data window a daily run must wait for.
 
     Replays (copies of one id) count once; ids must be decimal digits and times parse as
     ``dd/Mon/yyyy:HH:MM:SS``, other lines are left out. Output: ``id``, ``createdt``, the
-    previous line's ``previous_id`` and ``previous_createdt``, and ``seconds_late``.
-
-    Ordering the whole log would put it in one task. Instead lines are grouped into ranges
-    of ``id_range`` consecutive ids (each range bounded, whatever the data), ordered within
-    their range, and the first line of each range is paired with the last line of the
-    nearest earlier non-empty range through a table of one row per range.
+    ``latest_id`` and ``latest_createdt`` of the line with the latest time so far, and
+    ``seconds_late``, the time between the two. Of several such lines the last one counts.
     """
     lines = log.select(
         F.expr("try_cast(id AS BIGINT)").alias("n"), "id", "createdt",
         F.expr(f"try_to_timestamp(createdt, '{LOG_TIME_FORMAT}')").alias("ts"),
     ).where(F.col("n").isNotNull() & F.col("ts").isNotNull() & F.col("id").rlike("^[0-9]+$"))
     # replays are exact copies, so one row per id remains
-    lines = lines.distinct().withColumn("range", F.floor(F.col("n") / F.lit(id_range)))
-    in_range = Window.partitionBy("range").orderBy("n")
-    ordered = lines.select(
-        "range", "n", "id", "createdt", "ts",
-        F.lag("id").over(in_range).alias("previous_id"),
-        F.lag("createdt").over(in_range).alias("previous_createdt"),
-        F.lag("ts").over(in_range).alias("previous_ts"),
-        F.lead("id").over(in_range).isNull().alias("last_in_range"),
-    )
-    # one row per non-empty range: small enough to order in one task
-    last_of_range = ordered.where("last_in_range").select("range", F.struct("id", "createdt", "ts").alias("last"))
-    earlier = last_of_range.select("range", F.lag("last").over(Window.orderBy("range")).alias("before"))
-    firsts = ordered.where(F.col("previous_id").isNull()).join(earlier, "range", "inner").select(
-        "range", "n", "id", "createdt", "ts",
-        F.col("before.id").alias("previous_id"),
-        F.col("before.createdt").alias("previous_createdt"),
-        F.col("before.ts").alias("previous_ts"),
-        "last_in_range",
-    )
-    paired = ordered.where(F.col("previous_id").isNotNull()).unionByName(firsts)
-    late = paired.where(F.col("ts") < F.col("previous_ts"))
+    lines = lines.distinct().select("n", F.struct("ts", "n", "id", "createdt").alias("line"))
+    late = _with_latest_before(lines, id_range).where("line.ts < before.ts")
     return late.select(
-        "id", "createdt", "previous_id", "previous_createdt",
-        (F.col("previous_ts").cast("long") - F.col("ts").cast("long")).alias("seconds_late"),
+        "line.id", "line.createdt", F.col("before.id").alias("latest_id"), F.col("before.createdt").alias("latest_createdt"),
+        (F.col("before.ts").cast("long") - F.col("line.ts").cast("long")).alias("seconds_late"),
     )
 
 
@@ -373,20 +367,20 @@ SELECT log_date, count(*) AS rows, count(nationality) AS matched, count(*) - cou
 FROM j GROUP BY log_date
 """
 
-#: Lines logged earlier than the line before them in id order.
+#: Lines with an earlier time than some line before them in id order.
 ACCESS_LOG_LATE_LINES_SQL = """
 WITH l AS (
-  SELECT DISTINCT id, createdt, try_strptime(createdt, '%d/%b/%Y:%H:%M:%S') AS ts FROM access_log
+  SELECT DISTINCT CAST(id AS BIGINT) AS n, id, createdt, try_strptime(createdt, '%d/%b/%Y:%H:%M:%S') AS ts FROM access_log
   WHERE regexp_full_match(id, '[0-9]+') AND TRY_CAST(id AS BIGINT) IS NOT NULL
     AND try_strptime(createdt, '%d/%b/%Y:%H:%M:%S') IS NOT NULL
 ), o AS (
-  SELECT id, createdt, ts, lag(id) OVER w AS previous_id, lag(createdt) OVER w AS previous_createdt,
-         lag(ts) OVER w AS previous_ts
-  FROM l WINDOW w AS (ORDER BY CAST(id AS BIGINT))
+  SELECT id, createdt, ts, max({'ts': ts, 'n': n, 'id': id, 'createdt': createdt}) OVER (
+    ORDER BY n, ts, id, createdt ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+  FROM l
 )
-SELECT id, createdt, previous_id, previous_createdt,
-       CAST(epoch(previous_ts) - epoch(ts) AS BIGINT) AS seconds_late
-FROM o WHERE ts < previous_ts
+SELECT id, createdt, latest.id AS latest_id, latest.createdt AS latest_createdt,
+       CAST(epoch(latest.ts) - epoch(ts) AS BIGINT) AS seconds_late
+FROM o WHERE ts < latest.ts
 """
 
 #: Log usernames that join no profile.
@@ -472,7 +466,7 @@ def run_unmatched_log_usernames(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def run_access_log_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Log lines logged earlier than the line before them in id order."""
+    """Log lines with an earlier time than some line before them in id order."""
     return late_lines(read_table(spark, tables_dir, "access_log"))
 
 

@@ -35,10 +35,14 @@ def text_priority() -> Column:
 
 
 def numeric_priority() -> Column:
-    """Priority compared as a whole number: decimal digits (leading zeros allowed) give their
-    value; NULL and any other text count as NULL, which ranks first."""
-    digits = F.col("priority").rlike("^[0-9]+$")
-    return F.when(digits, F.expr("try_cast(priority AS DECIMAL(38,0))"))
+    """Priority compared as a whole number: decimal digits (leading zeros allowed) count by
+    their value; NULL and any other text count as NULL, which ranks first.
+
+    The number is written as text that sorts alike, its length before its digits, so it may
+    have any length.
+    """
+    digits = F.ltrim(F.col("priority"), F.lit("0"))
+    return F.when(F.col("priority").rlike(r"^[0-9]+\z"), F.concat(F.lpad(F.length(digits).cast("string"), 10, "0"), digits))
 
 
 def attribute_tokens(order_attributes: DataFrame) -> DataFrame:
@@ -172,7 +176,8 @@ ORDER_THEME_NUMERIC_SQL = _PAIRS_SQL + """
 SELECT order_no, theme FROM (
   SELECT order_no, theme, dense_rank() OVER (
     PARTITION BY order_no
-    ORDER BY CASE WHEN regexp_full_match(priority, '[0-9]+') THEN TRY_CAST(priority AS DECIMAL(38,0)) END ASC NULLS FIRST
+    ORDER BY CASE WHEN regexp_full_match(priority, '[0-9]+') THEN length(ltrim(priority, '0')) END ASC NULLS FIRST,
+             CASE WHEN regexp_full_match(priority, '[0-9]+') THEN ltrim(priority, '0') END ASC NULLS FIRST
   ) AS ranked
   FROM pairs
 ) WHERE ranked = 1 ORDER BY order_no
