@@ -129,6 +129,22 @@ def attribute_theme_conflicts(attribute_themes: DataFrame) -> DataFrame:
     return grouped.where(F.col("entries") > 1)
 
 
+def suggest_attribute_themes(order_attributes: DataFrame, attribute_themes: DataFrame) -> DataFrame:
+    """A theme for every token that names no known attribute: the one it shares most orders with.
+
+    Output: ``token``, ``theme`` (of equal ones the first as text; NULL if none shares an
+    order), ``shared_orders`` with that theme, and ``token_orders``. Empty tokens get none.
+    """
+    tokens = attribute_tokens(order_attributes).distinct()
+    unknown = tokens.where(F.col(ATTRIBUTE) != "").join(known_attribute_names(attribute_themes), ATTRIBUTE, "left_anti")
+    themes = tokens.join(_themes(attribute_themes), ATTRIBUTE).where("theme IS NOT NULL").select(ORDER, "theme").distinct()
+    shared = unknown.join(themes, ORDER).groupBy(ATTRIBUTE, "theme").agg(F.count("*").alias("orders"))
+    best = shared.groupBy(ATTRIBUTE).agg(F.min(F.struct((-F.col("orders")).alias("rank"), "theme")).alias("best"))
+    totals = unknown.groupBy(ATTRIBUTE).agg(F.count("*").alias("token_orders"))
+    return totals.join(best, ATTRIBUTE, "left").select(
+        F.col(ATTRIBUTE).alias("token"), "best.theme", F.coalesce(-F.col("best.rank"), F.lit(0)).alias("shared_orders"), "token_orders")
+
+
 def read_order_files(spark: SparkSession, orders_path: str, themes_path: str, sep: str = "~") -> tuple[DataFrame, DataFrame]:
     """Read the two delimited order files (header line, all text, empty fields NULL)."""
     return read_delimited(spark, orders_path, sep=sep), read_delimited(spark, themes_path, sep=sep)
@@ -200,6 +216,21 @@ WHERE NOT EXISTS (SELECT 1 FROM attribute_themes a WHERE a.Attribute_name = t.to
 GROUP BY token
 """
 
+#: For every unknown token, the theme that it shares most orders with.
+SUGGEST_ATTRIBUTE_THEMES_SQL = _PAIRS_SQL + """
+, unknown AS (
+  SELECT DISTINCT order_no, token FROM tokens t
+  WHERE token <> '' AND NOT EXISTS (SELECT 1 FROM attribute_themes a WHERE a.Attribute_name = t.token)
+), shared AS (
+  SELECT u.token, p.theme, count(DISTINCT u.order_no) AS n
+  FROM unknown u JOIN pairs p ON u.order_no = p.order_no WHERE p.theme IS NOT NULL GROUP BY ALL
+), best AS (
+  SELECT * FROM shared QUALIFY row_number() OVER (PARTITION BY token ORDER BY n DESC, theme) = 1
+)
+SELECT u.token, any_value(b.theme) AS theme, coalesce(any_value(b.n), 0) AS shared_orders, count(*) AS token_orders
+FROM unknown u LEFT JOIN best b ON u.token = b.token GROUP BY u.token
+"""
+
 #: Attributes listed more than once in the theme table.
 ATTRIBUTE_THEME_CONFLICTS_SQL = """
 SELECT Attribute_name, count(*) AS entries, count(DISTINCT priority) AS priorities, count(DISTINCT theme) AS themes
@@ -249,6 +280,11 @@ def run_unknown_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unknown_attributes(*_tables(spark, tables_dir))
 
 
+def run_suggest_attribute_themes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A theme for every unknown attribute, from the attributes ordered together with it."""
+    return suggest_attribute_themes(*_tables(spark, tables_dir))
+
+
 def run_attribute_theme_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attributes listed more than once in the theme table."""
     return attribute_theme_conflicts(read_table(spark, tables_dir, "attribute_themes"))
