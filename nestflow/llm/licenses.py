@@ -4,7 +4,8 @@ A notice is a small part of a long document, so documents are compared in overla
 windows about as long as the notice. Windows and notices are sets of word shingles; a
 MinHash band is the smallest hash of a set under one hash function, and two sets share a
 band with a probability equal to their similarity. Whatever shares one of the bands is then
-verified exactly: at least four fifths of the notice's shingles must stand in the text there.
+verified exactly: at least four fifths of the notice's shingles must stand in the text there,
+and all of them if the notice is short. Where notices differ in a few words only, those words decide.
 """
 
 from __future__ import annotations
@@ -17,18 +18,74 @@ from pyspark.sql import functions as F
 from nestflow.llm.storage import stored
 from nestflow.session import read_table
 
-SHINGLE_WORDS = 5
+#: Short enough for the shortest forms, such as "Licensed under MIT".
+SHINGLE_WORDS = 3
 MIN_CONTAINMENT = 0.8
+#: Notices with fewer shingles must stand in the text in full: one changed word within them costs more than a
+#: fifth, so all that they could lose is their ends, which tell versions apart.
+LONG_NOTICE = 15
 #: One hash function each. A window of which a notice with a fifth of its shingles lost is the core
 #: has a similarity of a half or more; one of eight bands then meets with a probability of 0.996.
 BANDS = 8
 
-#: Wording of common license notices.
-NOTICES = {
-    "MIT, short": "Released under the MIT License.",
-    "Apache-2.0, short": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0, short": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0, short": "Licensed under CC BY-NC 4.0.",
+#: Licenses with their usual names, and with the identifiers that stand for them.
+NAMES = {
+    "MIT": (["MIT License"], ["MIT"]),
+    "Apache-2.0": (["Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0 License"], ["Apache-2.0"]),
+    "GPL": (["GNU General Public License", "GNU GPL", "GPL License"], ["GPL"]),
+    "GPL-2.0": (["GNU General Public License, version 2", "GNU General Public License v2", "GNU GPL version 2", "GNU GPL v2"], ["GPL-2.0", "GPLv2", "GPL v2"]),
+    "GPL-3.0": (["GNU General Public License, version 3", "GNU General Public License v3", "GNU GPL version 3", "GNU GPL v3"], ["GPL-3.0", "GPLv3", "GPL v3"]),
+    "LGPL": (["GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL"], ["LGPL"]),
+    "LGPL-2.1": (["GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License v2.1"], ["LGPL-2.1", "LGPLv2.1"]),
+    "LGPL-3.0": (["GNU Lesser General Public License, version 3", "GNU Lesser General Public License v3"], ["LGPL-3.0", "LGPLv3"]),
+    "AGPL": (["GNU Affero General Public License", "GNU AGPL"], ["AGPL"]),
+    "AGPL-3.0": (["GNU Affero General Public License, version 3", "GNU Affero General Public License v3"], ["AGPL-3.0", "AGPLv3"]),
+    "MPL": (["Mozilla Public License"], ["MPL"]),
+    "MPL-2.0": (["Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License v2.0", "Mozilla Public License 2.0"], ["MPL-2.0", "MPL 2.0"]),
+    "BSD": (["BSD License"], ["BSD"]),
+    "BSD-2-Clause": (["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"], ["BSD-2-Clause"]),
+    "BSD-3-Clause": (["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"], ["BSD-3-Clause"]),
+    "ISC": (["ISC License"], ["ISC"]),
+    "EPL": (["Eclipse Public License"], ["EPL"]),
+    "EPL-1.0": (["Eclipse Public License, Version 1.0", "Eclipse Public License v1.0", "Eclipse Public License 1.0"], ["EPL-1.0"]),
+    "EPL-2.0": (["Eclipse Public License, Version 2.0", "Eclipse Public License v2.0", "Eclipse Public License 2.0"], ["EPL-2.0"]),
+    "CDDL": (["Common Development and Distribution License"], ["CDDL"]),
+    "BSL-1.0": (["Boost Software License"], ["BSL-1.0"]),
+    "Zlib": (["zlib License"], ["Zlib"]),
+    "Unlicense": (["Unlicense"], ["Unlicense"]),
+    "WTFPL": (["WTFPL License"], ["WTFPL"]),
+    "Artistic": (["Artistic License"], ["Artistic-1.0", "Artistic-2.0"]),
+    "OFL": (["SIL Open Font License"], ["OFL-1.1"]),
+    "GFDL": (["GNU Free Documentation License"], ["GFDL"]),
+    "ODbL": (["Open Database License", "Open Data Commons Open Database License"], ["ODbL", "ODbL-1.0"]),
+    "OGL": (["Open Government Licence", "Open Government License"], ["OGL-UK-3.0"]),
+    "EUPL": (["European Union Public Licence", "European Union Public License"], ["EUPL-1.2"]),
+}
+#: What a Creative Commons license asks for, by its code.
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def short_forms() -> dict[str, str]:
+    """One-line notices, named after their license: "MIT, short", "MIT, short 2" and so on."""
+    forms = {}
+    for name, (full, identifiers) in NAMES.items():
+        forms[name] = [f"under {text}" for x in full for text in (f"the {x}", f"the terms of the {x}", x) if len(text.split()) > 1]
+        forms[name] += [f"{text} {x}" for x in identifiers for text in ("licensed under", "released under", "distributed under", "available under", "SPDX-License-Identifier:")]
+    for code, asks in CREATIVE_COMMONS.items():
+        for version in ("4.0", "3.0", "2.5", "2.0", "1.0"):
+            older = [asks.replace("NoDerivatives", "NoDerivs")] if "ND" in code else []
+            forms[f"CC-{code}-{version}"] = [f"CC {code} {version}", f"creativecommons.org/licenses/{code.lower()}/{version}",
+                                             *(f"Creative Commons {x} {version}" for x in [asks, *older])]
+        forms[f"CC-{code}"] = [f"CC {code} License", f"Creative Commons {asks} License"]
+    forms["CC0-1.0"] = ["CC0 1.0", "under the CC0", "released under CC0", "licensed under CC0", "creativecommons.org/publicdomain/zero/1.0"]
+    return {f"{name}, short{f' {i}' if i > 1 else ''}": text for name, texts in forms.items() for i, text in enumerate(texts, 1)}
+
+
+#: Wording of common license notices. The license is what stands before the comma.
+NOTICES = short_forms() | {
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
            "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
            "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
@@ -38,8 +95,28 @@ NOTICES = {
                   "compliance with the License. You may obtain a copy of the License at",
     "GPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
            "Public License as published by the Free Software Foundation",
+    "LGPL": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+            "General Public License as published by the Free Software Foundation",
+    "AGPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+            "General Public License as published by the Free Software Foundation",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
            "that the following conditions are met:",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+               "was not distributed with this file, You can obtain one at",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+           "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "EPL": "This program and the accompanying materials are made available under the terms of the Eclipse Public License",
+    "BSL-1.0": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+               "and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, "
+               "distribute, execute, and transmit the Software",
+    "Zlib": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+            "alter it and redistribute it freely, subject to the following restrictions:",
+    "Unlicense": "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+                 "publish, use, compile, sell, or distribute this software",
+    "GFDL": "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+            "Documentation License",
+    "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+               "this work",
 }
 
 
@@ -87,6 +164,19 @@ def telling_words(notices: dict[str, str]) -> list[str]:
     return chosen
 
 
+def may_match(text: Column, notices: dict[str, str]) -> Column:
+    """Whether a text can hold one of the notices: true for all that do, and for few others."""
+    words = {name: re.findall(r"[^\W_]+", notice.lower()) for name, notice in notices.items()}
+    short = [x for x in words.values() if len(x) - SHINGLE_WORDS + 1 < LONG_NOTICE]
+    telling = ["licen", *telling_words({name: notices[name] for name, x in words.items() if x not in short})]
+    lower, found = F.lower(text), F.lit(False)
+    for word in telling:
+        found = found | F.contains(lower, F.lit(word))
+    # short notices stand in the text in full, so that their first words follow one another there
+    begins = sorted({r"[^\p{L}\p{N}]+".join(x[:2]) for x in short if not any(part in word for part in telling for word in x)})
+    return found | lower.rlike("|".join(begins)) if begins else found
+
+
 def find_licenses(documents: DataFrame, notices: dict[str, str] = NOTICES) -> DataFrame:
     """License notices of each document, from rows of ``doc_id`` and ``text``.
 
@@ -103,11 +193,7 @@ def find_licenses(documents: DataFrame, notices: dict[str, str] = NOTICES) -> Da
         raise ValueError(f"a notice needs at least {SHINGLE_WORDS} words")
     windows = sorted(set(map(window_length, lengths.values())))
 
-    lower = F.lower("text")
-    contains = F.lit(False)
-    for word in telling_words(notices):
-        contains = contains | F.contains(lower, F.lit(word))
-    possible = with_shingles(documents.where(contains).select("doc_id", "text"), "shingles")
+    possible = with_shingles(documents.where(may_match(F.col("text"), notices)).select("doc_id", "text"), "shingles")
     possible = possible.withColumn("row", F.monotonically_increasing_id()).withColumn("hashes", band_hashes(F.col("shingles")))
     possible = stored(possible, "license-candidates")
 
@@ -126,13 +212,21 @@ def find_licenses(documents: DataFrame, notices: dict[str, str] = NOTICES) -> Da
         own = banded(own, "license", length, 1).select("license", "band").distinct()
         there = banded(possible, "row", length, max(1, length // 4)).join(F.broadcast(own), "band")
         met = there.select("row", "license", "start") if met is None else met.union(there.select("row", "license", "start"))
-    met = met.distinct().join(possible.drop("hashes"), "row").join(F.broadcast(known.drop("hashes")), "license")
+    # a text that holds a similar notice in full would pass for this one, but for the shingles that only this one has
+    long = known.where(F.size("notice") >= LONG_NOTICE).select("license", "notice")
+    pairs = long.crossJoin(long.select(F.col("notice").alias("similar"))).withColumn("own", F.array_except("notice", "similar"))
+    alike = (F.size("own") > 0) & (F.size("own") <= (1 - MIN_CONTAINMENT) * F.size(F.array_distinct("notice")))
+    apart = pairs.where(alike).groupBy("license").agg(F.collect_list("own").alias("apart"))
+    known = stored(known.drop("hashes").join(apart, "license", "left"), "license-wordings")
+    met = met.distinct().join(possible.drop("hashes"), "row").join(F.broadcast(known), "license")
     size = F.size("notice")
     near = F.slice("shingles", F.greatest(F.lit(1), F.col("start") - size), 3 * size)
     found = met.select("row", "doc_id", "license", (F.size(F.array_intersect("notice", near)) / F.size(F.array_distinct("notice"))).alias("containment"),
                        (F.greatest(F.lit(1), F.col("start") - size) + F.array_position(
-                           F.transform(near, lambda x: F.array_contains("notice", x)), True).cast("int") - 2).alias("first_word"))
-    best = found.where(F.col("containment") >= MIN_CONTAINMENT).groupBy("row", "license").agg(
+                           F.transform(near, lambda x: F.array_contains("notice", x)), True).cast("int") - 2).alias("first_word"),
+                       F.coalesce(F.forall("apart", lambda own: 2 * F.size(F.array_intersect(own, near)) > F.size(own)), F.lit(True)).alias("told_apart"),
+                       F.when(size < LONG_NOTICE, 1.0).otherwise(MIN_CONTAINMENT).alias("least"))
+    best = found.where("told_apart AND containment >= least").groupBy("row", "license").agg(
         F.first("doc_id").alias("doc_id"), F.max(F.struct("containment", -F.col("first_word"))).alias("best"))
     return best.select("doc_id", "license", "best.containment", (-F.col("best.col2")).alias("first_word"))
 

@@ -119,6 +119,22 @@ def test_license_notices_are_found_in_long_texts(spark):
     assert all(r.first_word == 997 for r in found if r.containment == 1 and r.doc_id < len(NOTICES) and r.license == list(NOTICES)[r.doc_id])
 
 
+def test_other_wordings_and_versions_of_licenses(spark):
+    # sentences made up for the test
+    texts = {
+        "This project is licensed under the MIT License, see LICENSE.": {"MIT"}, "Text and pictures: licensed under CC BY-SA 4.0.": {"CC-BY-SA-4.0"},
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": {"CC-BY-SA-3.0"},
+        "You may use it under the terms of the Mozilla Public License, v. 2.0.": {"MPL", "MPL-2.0"}, "Distributed under the ISC license": {"ISC"},
+        "// SPDX-License-Identifier: BSD-3-Clause": {"BSD-3-Clause", "BSD"}, "It is released under MIT.": {"MIT"}, "Photos by Ann (CC BY 2.0)": {"CC-BY-2.0"},
+        "This work is licensed under the GNU General Public License, version 2.": {"GPL", "GPL-2.0"}, "Licensed under the Apache License, Version 1.1.": set(),
+        NOTICES["AGPL"] + ", either version 3": {"AGPL"}, NOTICES["LGPL"]: {"LGPL"}, NOTICES["GPL"].replace("program", "game"): {"GPL"},
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above "
+        "copyright notice and this permission notice appear in all copies.": {"ISC"}, "The ministry released a license under new terms.": set(),
+    }
+    found = find_licenses(spark.createDataFrame([(i, f"Some words before. {x} More words.") for i, x in enumerate(texts)], "doc_id long, text string")).collect()
+    assert [{r.license.split(",")[0] for r in found if r.doc_id == i} for i in range(len(texts))] == list(texts.values())
+
+
 def test_main_text_of_unseen_layouts(spark):
     rng, wrong, total = np.random.default_rng(99), 0, 0
     for page, labels in (training_page(rng) for _ in range(100)):
