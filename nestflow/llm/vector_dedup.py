@@ -2,12 +2,12 @@
 
 Each half of a vector has a codebook of its own, and the pairs of entries form a grid
 that has far more cells than either codebook has entries. A vector lies in the cell of
-its two nearest entries. To find its near duplicates, cells are visited from the nearest
-outwards until the wanted share of them must have been met, and the vectors there are
-verified by their cosine.
+its two nearest entries. To find its near duplicates, all cells that can hold one are
+visited, and the vectors there are verified by their cosine.
 
-How far to go follows from geometry: a near duplicate lies in another cell only if it is
-beyond the boundary between the two, and the distance to a boundary is known.
+Which cells these are follows from geometry: a near duplicate lies in another cell only if it
+is beyond the boundary between the two, and the distance to a boundary is known. So no pair
+is missed, however the vectors are spread.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +35,6 @@ SAMPLE_VECTORS = 10_000
 #: the largest codebook.
 VECTORS_PER_CELL = 1000
 MOST_ENTRIES = 256
-#: Share of the pairs right at the least cosine that the visits reach; of closer pairs it is more.
-RECALL = 0.99
 #: Vectors of one cell that are compared in one task; fuller cells are split.
 TILE = 4096
 
@@ -80,13 +77,9 @@ def fit_codebook(points: np.ndarray, entries: int, rounds: int = 12) -> np.ndarr
     return chosen
 
 
-def reach_for(recall: float, min_cosine: float, length: int) -> float:
-    """How far beyond a cell's boundary the near duplicates of a unit vector lie, but for a share of
-    ``1 - recall``. Their difference points in no particular direction, so that its part
-    across a boundary is about normally distributed. Recall 1 gives the whole difference, which
-    misses nothing."""
-    farthest = (2 - 2 * min_cosine) ** 0.5
-    return farthest if recall >= 1 else min(farthest, farthest / length**0.5 * NormalDist().inv_cdf(recall))
+def reach_for(min_cosine: float) -> float:
+    """How far apart two unit vectors with the least cosine are; a little more, for rounding."""
+    return max(0.0, 2 - 2 * min_cosine) ** 0.5 + 1e-6
 
 
 def unit_vectors(column: pa.Array, rows: int) -> np.ndarray:
@@ -150,7 +143,7 @@ def _compare_tile(min_cosine: float):
     return run
 
 
-def vector_links(vectors: DataFrame, index: MultiIndex, min_cosine: float, recall: float = RECALL) -> DataFrame:
+def vector_links(vectors: DataFrame, index: MultiIndex, min_cosine: float) -> DataFrame:
     """Compare distinct vectors (``label``, ``id``, ``copies``, ``embedding``) of equal labels.
 
     Returns rows of ``id``, ``other`` (connected with it) and ``found`` (vectors linked to it,
@@ -158,9 +151,8 @@ def vector_links(vectors: DataFrame, index: MultiIndex, min_cosine: float, recal
     one row for each vector it was given. Cells with more than :data:`TILE` members or
     probes are split, and each pair of parts is a task of its own.
     """
-    reach = reach_for(recall, min_cosine, index.first.shape[1] + index.second.shape[1])
     dealt = vectors.select("label", "id", "copies", "embedding").mapInArrow(
-        _visits(index, reach), "cell int, is_probe boolean, label int, id long, copies long, embedding array<float>")
+        _visits(index, reach_for(min_cosine)), "cell int, is_probe boolean, label int, id long, copies long, embedding array<float>")
     dealt = stored(dealt, "vector-visits")
     parts = lambda probes: F.greatest(F.lit(1), F.ceil(F.count_if(F.col("is_probe") == probes) / TILE)).cast("int")
     full = dealt.groupBy("label", "cell").agg(parts(False).alias("member_parts"), parts(True).alias("probe_parts"))
@@ -176,7 +168,7 @@ def vector_links(vectors: DataFrame, index: MultiIndex, min_cosine: float, recal
         _compare_tile(min_cosine), "id long, other long, found long")
 
 
-def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93, recall: float = RECALL) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93) -> DataFrame:
     """Near duplicates among vectors with ``vec_id``, ``label`` and ``embedding``, within equal labels.
 
     Returns every row's ``vec_id`` with ``n_links`` (other vectors with a cosine of at least
@@ -194,7 +186,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93, recall:
     classes = stored(classes, "vector-classes")
     if classes.isEmpty():
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    links = stored(vector_links(classes, fit_index(classes), min_cosine, recall), "vector-links")
+    links = stored(vector_links(classes, fit_index(classes), min_cosine), "vector-links")
     counts = links.groupBy("id").agg(F.sum("found").alias("found"))
     components = connected_components(links, "id", "other").withColumnRenamed("node", "id")
     known = classes.join(counts, "id", "left").join(components, "id", "left").select(

@@ -43,6 +43,20 @@ def test_near_duplicate_vectors_equal_brute_force(spark):
     assert (counts <= links.sum(1)).all() and counts.sum() >= 0.98 * links.sum() > 0
 
 
+def test_near_duplicates_that_differ_along_few_axes_are_all_found(spark):
+    rng, spread = np.random.default_rng(5), 1 / np.arange(1, 65) ** 0.5
+    vectors = rng.normal(size=(3000, 64)) * spread
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    apart = rng.normal(size=(3000, 64)) * spread
+    apart -= (apart * vectors).sum(1)[:, None] * vectors
+    vectors = np.vstack([vectors, vectors + 0.39 * apart / np.linalg.norm(apart, axis=1)[:, None]])  # cosine 0.932
+    rows = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors.astype(np.float32))], "vec_id long, embedding array<float>, label int")
+    unit = vectors.astype(np.float32).astype(float)
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.93).sum(1) - 1
+    assert [r.n_links for r in near_duplicate_vectors(rows).orderBy("vec_id").collect()] == links.tolist()
+
+
 def test_longest_rule_decides_else_the_template(spark):
     urls = ["http://A.example.net/en/1?x", "http://b.net/de/1", "https://x.example.com/de/", "https://x.example.com/en/2", "ftp://x.org/fr/#a", "no url", None, "http://net"]
     urls += [f"http://casino.example.com/en/{i}" for i in range(9)]
