@@ -65,7 +65,9 @@ class MultiIndex:
 
 
 def fit_codebook(points: np.ndarray, entries: int, rounds: int = 12) -> np.ndarray:
-    """Cluster centres by k-means, from a fixed start."""
+    """Cluster centres by k-means, from a fixed start. Points without components have one centre."""
+    if not points.shape[1]:
+        return points[:1]
     points = np.unique(points, axis=0)
     chosen = points[np.random.default_rng(0).permutation(len(points))[:entries]]
     for _ in range(rounds):
@@ -173,20 +175,25 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93) -> Data
 
     Returns every row's ``vec_id`` with ``n_links`` (other vectors with a cosine of at least
     ``min_cosine``), ``component_id`` (the smallest id reachable by links) and ``kept``
-    (whether that is its own). Rows without an id or label, and vectors that are null, zero
+(whether that is its own). Rows without an id or label, and vectors that are null, zero
+    or not finite, link with nothing. Vectors link with those of their own length, and each
+    length has an index of its own. Equal vectors are compared once, however many there are.
+ an id or label, and vectors that are null, zero
     or not finite, link with nothing. So do
     vectors of another length than most. Equal vectors are compared once, however many there are.
     """
     nonzero = F.exists("embedding", lambda x: x != 0)
     sound = finite("embedding") & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
     rows = vectors.select("vec_id", "label", "embedding")
-    sizes = rows.where(sound & nonzero).groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = sizes["size"] if sizes else 0
-    classes = rows.where(sound & nonzero & (F.size("embedding") == size)).groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+    classes = rows.where(sound & nonzero).groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     classes = stored(classes, "vector-classes")
     if classes.isEmpty():
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    links = stored(vector_links(classes, fit_index(classes), min_cosine), "vector-links")
+    links = classes.where("false").select("id", F.col("id").alias("other"), F.col("copies").alias("found"))
+    for row in classes.groupBy(F.size("embedding").alias("size")).count().where("count > 1").orderBy("size").collect():
+        alike = classes.where(F.size("embedding") == row["size"])
+        links = links.union(vector_links(alike, fit_index(alike), min_cosine))
+    links = stored(links, "vector-links")
     counts = links.groupBy("id").agg(F.sum("found").alias("found"))
     components = connected_components(links, "id", "other").withColumnRenamed("node", "id")
     known = classes.join(counts, "id", "left").join(components, "id", "left").select(

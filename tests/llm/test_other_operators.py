@@ -57,6 +57,13 @@ def test_near_duplicates_that_differ_along_few_axes_are_all_found(spark):
     assert [r.n_links for r in near_duplicate_vectors(rows).orderBy("vec_id").collect()] == links.tolist()
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    vectors = [[1.0, 0.0, 0.0], [1.0, 0.1, 0.0], [0.0, 1.0, 0.0], [3.0, 4.0], [3.0, 4.0], [3.0, 4.1], [2.0], [5.0], [-1.0]]
+    rows = spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    found = near_duplicate_vectors(rows).orderBy("vec_id").collect()
+    assert [(r.n_links, r.component_id) for r in found] == [(1, 0), (1, 0), (0, 2), (2, 3), (2, 3), (2, 3), (1, 6), (1, 6), (0, 8)]
+
+
 def test_longest_rule_decides_else_the_template(spark):
     urls = ["http://A.example.net/en/1?x", "http://b.net/de/1", "https://x.example.com/de/", "https://x.example.com/en/2", "ftp://x.org/fr/#a", "no url", None, "http://net"]
     urls += [f"http://casino.example.com/en/{i}" for i in range(9)]
