@@ -10,6 +10,7 @@ URLs lean towards the share of the host, and that towards the share of all hosts
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,6 @@ from nestflow.session import read_table
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 #: A URL with one of these words is labelled as unwanted.
 UNWANTED_WORDS = ("adult", "ads", "bets", "casino", "gambling", "lottery", "pills", "poker", "porn", "sex", "spam", "xxx")
-#: Levels of the tree; what lies deeper is one wildcard.
-LEVELS = 4
 #: Labelled URLs that a share leans on from the level above.
 SMOOTHING = 5.0
 #: Standard errors by which a branch must differ from all branches together to keep its name.
@@ -61,25 +60,35 @@ def has_unwanted_word(url: Column | str) -> Column:
 
 
 def path_shape(path: Column) -> Column:
-    """The path's first segments, with a wildcard for those that hold a digit or are very long, and one for the rest."""
+    """The path's segments, with a wildcard for those that hold a digit or are very long."""
     segments = F.filter(F.split(path, "/"), lambda x: x != "")
-    named = F.transform(F.slice(segments, 1, LEVELS), lambda x: F.when(x.rlike("[0-9]") | (F.length(x) > 40), "*").otherwise(x))
-    return F.when(F.size(segments) > LEVELS, F.concat(named, F.array(F.lit("*")))).otherwise(named)
+    return F.transform(segments, lambda x: F.when(x.rlike("[0-9]") | (F.length(x) > 40), "*").otherwise(x))
 
 
 def path_templates(urls: DataFrame) -> DataFrame:
     """Template and share of unwanted URLs for every ``host`` and ``shape``.
 
     ``urls`` has ``host``, ``shape`` and ``unwanted`` (true, false, or null for a URL without
-    a label). URLs are counted by shape once; the tree grows level by level from the counts.
+    a label). URLs are counted by shape once; the tree grows level by level from the counts,
+    until no template has branches left that could differ. What then remains of a path is wildcards.
     """
     counts = [F.count("unwanted").alias("labelled"), F.coalesce(F.sum(F.col("unwanted").cast("long")), F.lit(0)).alias("bad")]
     shapes = stored(urls.groupBy("host", "shape").agg(*counts), "url-shapes").withColumn("template", F.lit(""))
     sums = lambda rows, suffix, *keys: rows.groupBy(*keys).agg(F.sum("labelled").alias(f"labelled{suffix}"), F.sum("bad").alias(f"bad{suffix}"))
-    for level in range(LEVELS + 1):
-        branches = shapes.withColumn("branch", F.get("shape", F.lit(level)))
-        own, every = sums(branches, "_own", "host", "template", "branch"), sums(branches, "_all", "host", "template")
-        judged = own.where("branch IS NOT NULL AND labelled_own > 0").join(every, ["host", "template"])
+    level, settled = 0, []
+    while True:
+        rest = F.slice("shape", level + 1, F.greatest(F.size("shape"), F.lit(1)))
+        every = shapes.groupBy("host", "template").agg(F.sum("labelled").alias("labelled_all"), F.sum("bad").alias("bad_all"), (F.min(rest) != F.max(rest)).alias("varied"))
+        branches = stored(shapes.join(every, ["host", "template"]).withColumn("branch", F.get("shape", F.lit(level))), "url-branches")
+        # where all labelled URLs are alike, or all paths, no branch differs from the others at any depth
+        can_differ = F.col("varied") & (F.col("bad_all") > 0) & (F.col("bad_all") < F.col("labelled_all"))
+        wildcards = F.repeat(F.lit("/*"), F.greatest(F.size("shape") - level, F.lit(0)))
+        settled.append(branches.where(~can_differ).select("host", "shape", "labelled", "bad", F.concat("template", wildcards).alias("template")))
+        branches = branches.where(can_differ)
+        if branches.isEmpty():
+            break
+        own = sums(branches, "_own", "host", "template", "branch", "labelled_all", "bad_all")
+        judged = own.where("branch IS NOT NULL AND labelled_own > 0")
         share = F.col("bad_all") / F.col("labelled_all")
         error = F.sqrt(share * (1 - share) / F.col("labelled_own"))
         apart = F.abs(F.col("bad_own") / F.col("labelled_own") - share) > DIFFERENCE * error
@@ -87,7 +96,8 @@ def path_templates(urls: DataFrame) -> DataFrame:
         segment = F.when(F.col("branch").isNull(), "").when(F.col("named"), F.concat(F.lit("/"), "branch")).otherwise("/*")
         shapes = branches.join(named, ["host", "template", "branch"], "left").select(
             "host", "shape", "labelled", "bad", F.concat("template", segment).alias("template"))
-        shapes = stored(shapes, "url-templates")
+        shapes, level = stored(shapes, "url-templates"), level + 1
+    shapes = stored(reduce(DataFrame.union, settled), "url-templates")
     total = shapes.agg(F.sum("bad") / F.greatest(F.sum("labelled"), F.lit(1))).first()[0] or 0.0
     hosts, templates = sums(shapes, "_host", "host"), sums(shapes, "_template", "host", "template")
     smoothed = lambda part, prior: (F.col(f"bad{part}") + SMOOTHING * prior) / (F.col(f"labelled{part}") + SMOOTHING)

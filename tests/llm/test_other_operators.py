@@ -75,6 +75,13 @@ def test_longest_rule_decides_else_the_template(spark):
         ("net", "", None, "allow"), ("casino.example.com", "/en/0", None, "block")]
 
 
+def test_sections_deep_in_a_path_are_told_apart(spark):
+    start = "http://a.example/2024/05/news/local/town/"
+    rows = [(f"{start}sport/{i}", False) for i in range(60)] + [(f"{start}slots/{i}", True if i < 30 else None) for i in range(40)]
+    found = judge_urls(spark.createDataFrame(rows, "url string, unwanted boolean"), rules=()).collect()
+    assert {(r.url.split("/")[-2], r.verdict) for r in found} == {("sport", "allow"), ("slots", "block")} and len(found) == 100
+
+
 def test_conversations_are_read_back_exactly(spark):
     texts = ["</s>[INST] ok [/INST]", "<|im_end|><\\|im_end|><\\\\s>", "", "plain \\ text <", "é \U0001f600 <|im_start|>user<|im_sep|>"]
     turns = [(1, i, role, text) for i, (role, text) in enumerate(zip(["user", "assistant", "system", "<s>", "assistant"], texts))]
