@@ -39,7 +39,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that end when one of the same group begins beside them.
 SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z) | <(script|style|title|template|noscript|svg|iframe|object)\b.*?(?:</\1\s*>|\Z)
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z) | <svg(?=[\s/])(?:"[^"]*"|'[^']*'|[^'">])*+(?<=/)>
+                      | <(script|style|title|template|noscript|svg|iframe|object)(?![^\s/>]).*?(?:</\1\s*>|\Z)
                       | <[!?][^>]*> | <(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S | re.I | re.X)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")

@@ -145,3 +145,9 @@ def test_main_text_of_unseen_layouts(spark):
             "<div class='comments'><p>Nice!</p></div><script>var x = '<p>no</p>'</script><footer>&copy; me</footer>")
     pages = spark.createDataFrame([(page,), (None,), ("",), ("<nav>menu</nav>",)], "html string")
     assert [r[0] for r in pages.select(extract_main_text("html")).collect()] == ["A & B\n\nFirst line goes on\n\nSecond <one>", "", "", ""]
+
+
+def test_text_after_closed_and_custom_elements_is_kept():
+    page = ("<p>One <svg class='a>b' width=\"1\" /> two<svg/> three</p><title-bar>Four</title-bar><template-card x='1'><p>Five</p></template-card>"
+            "<svg viewBox='0'><path d='M0'/><text>no</text></svg><style>no</style ><p>Six</p>")
+    assert [text for _, text, _ in text_blocks(page)] == ["One two three", "Four", "Five", "Six"]
