@@ -4,7 +4,7 @@ import datetime as dt
 import json
 
 import pytest
-from conftest import assert_same_rows, bag, plan_text
+from helpers import assert_same_rows, bag, plan_text
 
 from nestflow.plans import access_log, profiles
 from nestflow.schemas import ACCESS_LOG_COLUMNS

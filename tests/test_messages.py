@@ -4,7 +4,7 @@ import json
 from collections import Counter
 
 import pytest
-from conftest import assert_same_rows, bag
+from helpers import assert_same_rows, bag
 
 from nestflow.operators.json_profile import json_path_counts, walk_paths, _loads
 from nestflow.plans import messages

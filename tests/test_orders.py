@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, bag, plan_text
+from helpers import assert_same_rows, bag, plan_text
 
 from nestflow.plans import orders
 from nestflow.sources.files import read_delimited

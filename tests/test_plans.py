@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import plan_text
+from helpers import plan_text
 from hypothesis import given, settings
 from hypothesis import strategies as st
 

@@ -3,7 +3,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import bag
+from helpers import bag
 from pyspark.sql import functions as F
 
 from nestflow.plans import messages

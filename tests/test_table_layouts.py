@@ -14,7 +14,7 @@ from nestflow.plans import access_log, messages
 from nestflow.sinks.upserts import compact, read_resolved, write_batch
 from nestflow.streaming import jobs
 
-from conftest import bag, plan_text
+from helpers import bag, plan_text
 
 
 @pytest.fixture(scope="module")

@@ -1,7 +1,7 @@
 """Visits, daily traffic, suggested themes and inferred schemas."""
 
 import pytest
-from conftest import assert_same_rows
+from helpers import assert_same_rows
 
 from nestflow.plans import inference, orders, traffic
 
