@@ -12,4 +12,7 @@ Each module holds one operator and the job that applies it to whole tables:
 * :mod:`~nestflow.llm.url_filter` URL filters by rules and path templates
 * :mod:`~nestflow.llm.vector_dedup` near-duplicate vectors, by an inverted multi-index
 * :mod:`~nestflow.llm.language` language identification by compression
+* :mod:`~nestflow.llm.vector_codes` short codes for vectors, by exact product quantisation
+* :mod:`~nestflow.llm.prefix_trie` beginnings that conversations share
+* :mod:`~nestflow.llm.packing` documents packed into training sequences
 """
