@@ -16,9 +16,11 @@ from nestflow.operators.nested import (
     select_leaves,
     split_tokens,
 )
+from nestflow.operators.ordered import as_of_join, with_last_before
 from nestflow.operators.ranking import dense_rank_by_values, preview, top_per_group, with_dense_rank
 
 __all__ = [
+    "as_of_join",
     "broadcast_if_small",
     "count_innermost",
     "dedupe_on",
@@ -44,4 +46,5 @@ __all__ = [
     "split_tokens",
     "top_per_group",
     "with_dense_rank",
+    "with_last_before",
 ]

@@ -20,9 +20,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from nestflow.functions._cols import as_column
 from nestflow.functions.fill import fill_defaults, fill_nulls_where
 from nestflow.functions.stamps import run_date
 from nestflow.functions.text import strip_digits
@@ -192,6 +193,12 @@ def unmatched_log_usernames(log: DataFrame, profiles: DataFrame) -> DataFrame:
 #: Log time format (``dd/Mon/yyyy:HH:MM:SS``, English month abbreviations).
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
 
+
+def request_time(createdt: Column | str = "createdt") -> Column:
+    """A log line's time as a timestamp, taken as UTC; NULL if it is missing or no such time."""
+    return F.try_to_timestamp(F.concat(as_column(createdt), F.lit(" +0000")), F.lit(LOG_TIME_FORMAT + " Z"))
+
+
 #: Width, in ids, of the id ranges that late-line detection orders within.
 ID_RANGE = 100_000
 

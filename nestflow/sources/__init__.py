@@ -1,6 +1,6 @@
 """Sources: files, URL bodies and topic streams."""
 
-from nestflow.sources.files import AVRO_FORMAT_CLASS, infer_json, read_avro, read_delimited, read_json_documents
+from nestflow.sources.files import AVRO_FORMAT_CLASS, infer_json, read_avro, read_delimited, read_json_documents, read_or_empty
 from nestflow.sources.topics import of_topics, payload_text, read_topic_archive, read_topics, text_records
 from nestflow.sources.urls import fetch_urls
 
@@ -13,6 +13,7 @@ __all__ = [
     "read_avro",
     "read_delimited",
     "read_json_documents",
+    "read_or_empty",
     "read_topic_archive",
     "read_topics",
     "text_records",

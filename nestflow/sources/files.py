@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -52,6 +53,17 @@ def read_json_documents(spark: SparkSession, path: str, schema: T.StructType | N
     return reader.json(path)
 
 
+def read_or_empty(spark: SparkSession, path: str, like: DataFrame | T.StructType) -> DataFrame:
+    """Read a Parquet folder with the schema of ``like``; a folder that nothing was written to yet is an empty table."""
+    schema = like if isinstance(like, T.StructType) else like.schema
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def infer_json(spark: SparkSession, bodies: DataFrame, body_col: str = "body") -> DataFrame:
     """Turn a column of JSON text into a nested table, inferring the schema.
 

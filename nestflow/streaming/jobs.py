@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +30,7 @@ from nestflow.plans.profiles import flatten_profiles
 from nestflow.session import read_table, table_path, workspace
 from nestflow.sinks.upserts import BATCH, batch_writer, resolve, write_batch
 from nestflow.sinks.writers import append_table, show_batch, write_cassandra, write_jdbc, write_parquet
+from nestflow.sources.files import read_or_empty
 from nestflow.sources.topics import of_topics, payload_text, read_topic_archive, text_records
 from nestflow.streaming.deliver import AVAILABLE_NOW, await_completion, deliver, drain, every
 
@@ -145,24 +145,13 @@ def _collect_run(spark: SparkSession, sdf: DataFrame, purpose: str, mode: str =
         await_completion(deliver(sdf, parquet_batches(out), f"{base}/checkpoint", AVAILABLE_NOW))
         return read_batches(spark, out, sdf)
     await_completion(deliver(sdf, parquet_replacer(out), f"{base}/checkpoint", AVAILABLE_NOW))
-    return _read_or_empty(spark, out, sdf)
+    return read_or_empty(spark, out, sdf)
 
 
 def read_batches(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Every row kept by :func:`parquet_batches` at ``path``, without the batch column."""
     schema = T.StructType([*like.schema.fields, T.StructField(BATCH, T.LongType(), True)])
-    return _read_or_empty(spark, path, schema).drop(BATCH)
-
-
-def _read_or_empty(spark: SparkSession, path: str, like: DataFrame | T.StructType) -> DataFrame:
-    schema = like if isinstance(like, T.StructType) else like.schema
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        # a stream that delivered no batch wrote no folder
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return spark.createDataFrame([], schema)
-        raise
+    return read_or_empty(spark, path, schema).drop(BATCH)
 
 
 def run_stream_profiles_load(spark: SparkSession, tables_dir: str, mode: str = "append") -> DataFrame:
@@ -217,7 +206,7 @@ def run_console_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
         write_batch(batch.agg(F.count(F.lit(1)).alias("rows")), batch_id, out)
 
     await_completion(deliver(sdf, [previewer(20), count_rows], f"{base}/checkpoint", AVAILABLE_NOW))
-    return _read_or_empty(spark, out, T.StructType().add("rows", "long").add(BATCH, "long")).select(BATCH, "rows")
+    return read_or_empty(spark, out, T.StructType().add("rows", "long").add(BATCH, "long")).select(BATCH, "rows")
 
 
 def run_stream_names_to_database(spark: SparkSession, tables_dir: str, topics: Sequence[str] = (NAME_TOPIC,),
@@ -242,7 +231,7 @@ def run_stream_names_to_database(spark: SparkSession, tables_dir: str, topics: S
             if jdbc.get(key) is not None:
                 reader = reader.option(key, jdbc[key])
         return reader.load()
-    return _read_or_empty(spark, f"{base}/table", sdf)
+    return read_or_empty(spark, f"{base}/table", sdf)
 
 
 def run_stream_upsert_profile_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,7 +242,7 @@ def run_stream_upsert_profile_dimension(spark: SparkSession, tables_dir: str) ->
     rows = keyed.select("username", *[c for c in MESSAGE_COLUMNS if c != "username"],
                         "timestamp", "partition", "offset", "position")
     await_completion(deliver(rows, batch_writer(f"{base}/table", ["username"], order), f"{base}/checkpoint", AVAILABLE_NOW))
-    stored = _read_or_empty(spark, f"{base}/table", T.StructType([*rows.schema.fields, T.StructField(BATCH, T.LongType())]))
+    stored = read_or_empty(spark, f"{base}/table", T.StructType([*rows.schema.fields, T.StructField(BATCH, T.LongType())]))
     resolved = resolve(stored, ["username"], order)
     return resolved.select("username", *[c for c in MESSAGE_COLUMNS if c != "username"],
                            F.col("timestamp").alias("event_time"))
@@ -274,7 +263,7 @@ def run_overwrite_wide_column_table(spark: SparkSession, tables_dir: str, keyspa
     await_completion(deliver(sdf, writer, f"{base}/checkpoint", AVAILABLE_NOW))
     if fmt != "parquet":
         return spark.read.format(fmt).option("keyspace", keyspace).option("table", table).load()
-    return _read_or_empty(spark, f"{base}/table", sdf)
+    return read_or_empty(spark, f"{base}/table", sdf)
 
 
 def run_backfill_profile_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
