@@ -1,7 +1,7 @@
 """Visits, daily traffic, suggested themes and inferred schemas."""
 
 import pytest
-from helpers import assert_same_rows
+from helpers import assert_same_rows, duckdb_rows
 
 from nestflow.plans import inference, orders, traffic
 
@@ -11,11 +11,31 @@ from nestflow.plans import inference, orders, traffic
     [
         (traffic.run_access_log_sessions, traffic.ACCESS_LOG_SESSIONS_SQL),
         (traffic.run_daily_traffic_by_nationality, traffic.DAILY_TRAFFIC_BY_NATIONALITY_SQL),
+        (traffic.run_peak_open_visits, traffic.PEAK_OPEN_VISITS_SQL),
+        (traffic.run_traffic_totals, traffic.TRAFFIC_TOTALS_SQL),
         (orders.run_suggest_attribute_themes, orders.SUGGEST_ATTRIBUTE_THEMES_SQL),
     ],
 )
-def test_job_equals_sql(spark, tables_dir, job, sql):
-    assert_same_rows(job(spark, tables_dir), tables_dir, sql)
+def test_job_equals_sql(spark, tables_dir, odd_dir, job, sql):
+    for folder in (tables_dir, odd_dir):
+        assert_same_rows(job(spark, folder), folder, sql)
+
+
+def test_active_users_are_close_to_exact_and_lines_may_be_added_again(spark, tables_dir, odd_dir, tmp_path):
+    for folder in (tables_dir, odd_dir):
+        table = f"{tmp_path}/{folder[-3:]}"
+        traffic.run_active_users_by_span(spark, folder, table)
+        found = {(r.log_date, r.span_days): r.users for r in traffic.run_active_users_by_span(spark, folder, table).collect()}
+        exact = {(day, span): users for day, span, users in duckdb_rows(folder, traffic.ACTIVE_USERS_SQL)}
+        assert found.keys() == exact.keys() and all(abs(found[key] - users) <= 0.05 * users for key, users in exact.items())
+
+
+def test_visits_over_midnight_count_on_both_days(spark):
+    visits = [("2025-01-01 23:00:00", "2025-01-01 23:40:00"), ("2025-01-01 23:30:00", "2025-01-02 00:00:00"), ("2025-01-02 00:10:00", "2025-01-02 00:10:00"), ("2025-01-02 00:30:01", "2025-01-04 01:00:00")]
+    df = spark.createDataFrame(visits, "a string, b string").selectExpr("timestamp(a) AS session_start", "timestamp(b) AS session_end")
+    found = {(str(r.log_date), r.peak, str(r.peak_at)) for r in traffic.peak_open_visits(df).collect()}
+    assert found == {("2025-01-01", 2, "2025-01-01 23:30:00"), ("2025-01-02", 3, "2025-01-02 00:10:00"),
+                     ("2025-01-03", 1, "2025-01-03 00:00:00"), ("2025-01-04", 1, "2025-01-04 00:00:00")}
 
 
 def test_sessions_go_on_over_midnight_and_end_after_the_gap(spark):
