@@ -16,6 +16,9 @@ a small dimension, so the sets stay small.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,6 +160,26 @@ def order_theme_from_files(spark: SparkSession, orders_path: str, themes_path: s
     return order_theme(orders, themes, numeric)
 
 
+def frequent_attribute_sets(orders: DataFrame, least_orders: int = 10, least_share: float = 1 / 50_000) -> DataFrame:
+    """Sets of two or more attributes that many orders have: ``attributes``, ``size`` and ``orders``.
+
+    A set is frequent if at least ``least_orders`` orders and ``least_share`` of all orders
+    have all its attributes. An order's attributes are the different tokens of all its
+    rows, without empty ones. ``attributes`` are in the order of their characters, joined
+    by commas. Sets grow from their rarest attribute in separate tasks (FP-growth), so
+    neither pairs nor orders are ever gathered.
+    """
+    tokens = attribute_tokens(orders).where(F.col(ATTRIBUTE) != "").distinct()
+    baskets = tokens.groupBy(ORDER).agg(F.collect_list(ATTRIBUTE).alias("items")).where(F.size("items") > 1).checkpoint(eager=True)
+    least = max(least_orders, least_share * orders.select(ORDER).distinct().count())
+    count = baskets.count()
+    if count < least:
+        return orders.sparkSession.createDataFrame([], "attributes string, size int, orders long")
+    # half an order less keeps rounding from asking for one more
+    found = FPGrowth(minSupport=max(0.0, math.ceil(least) - 0.5) / count).fit(baskets).freqItemsets
+    return found.where(F.size("items") > 1).select(F.array_join(F.array_sort("items"), ",").alias("attributes"), F.size("items").alias("size"), F.col("freq").alias("orders"))
+
+
 # The same results in SQL, for tests (DuckDB; tables registered as views by name) ----
 
 #: Token rows of every order's attribute list.
@@ -288,3 +311,8 @@ def run_suggest_attribute_themes(spark: SparkSession, tables_dir: str) -> DataFr
 def run_attribute_theme_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attributes listed more than once in the theme table."""
     return attribute_theme_conflicts(read_table(spark, tables_dir, "attribute_themes"))
+
+
+def run_frequent_attribute_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of attributes that are often ordered together."""
+    return frequent_attribute_sets(read_table(spark, tables_dir, "order_attributes"))

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from nestflow.functions._cols import quoted
+from nestflow.session import workspace
+
 #: Spark ships the Avro reader inside its SQL module, but the short name ``avro`` is only
 #: registered when the separate package is deployed. The class name always resolves.
 AVRO_FORMAT_CLASS = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -67,8 +71,12 @@ def read_or_empty(spark: SparkSession, path: str, like: DataFrame | T.StructType
 def infer_json(spark: SparkSession, bodies: DataFrame, body_col: str = "body") -> DataFrame:
     """Turn a column of JSON text into a nested table, inferring the schema.
 
-    An object gives one row and a top-level array one row per element. Inference reads
-    every body once before the real read, so prefer a declared schema with
-    :func:`nestflow.functions.parse_json` for recurring jobs.
+    An object gives one row and a top-level array one row per element. The bodies are first
+    written to the shared checkpoint folder, one a line: JSON allows line ends only between
+    values, where a blank does as well. Inference reads them all once before the real
+    read, so prefer a declared schema with :func:`nestflow.functions.parse_json` for
+    recurring jobs.
     """
-    return spark.read.json(bodies.select(body_col).rdd.map(lambda row: row[0]))
+    path = workspace(spark, "json-bodies")
+    bodies.select(F.translate(F.col(quoted(body_col)), "\r\n", "  ").alias("value")).write.text(path)
+    return spark.read.json(path)

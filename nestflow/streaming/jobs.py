@@ -138,7 +138,8 @@ def archive_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger:
     return read_topic_archive(spark, table_path(tables_dir, "topic_records")[:-1] + "[t]", max_files_per_trigger=max_files_per_trigger)
 
 
-def _collect_run(spark: SparkSession, sdf: DataFrame, purpose: str, mode: str = "append") -> DataFrame:
+def deliver_all(spark: SparkSession, sdf: DataFrame, purpose: str, mode: str = "append") -> DataFrame:
+    """Run a stream until all that is there is delivered to a new table; return that table."""
     base = workspace(spark, purpose)
     out = f"{base}/table"
     if mode == "append":
@@ -160,18 +161,18 @@ def run_stream_profiles_load(spark: SparkSession, tables_dir: str, mode: str = "
     ``mode="append"`` keeps every batch; ``"overwrite"`` replaces the table with each batch,
     so only the last batch remains.
     """
-    return _collect_run(spark, profiles_stream(archive_stream(spark, tables_dir)), "stream-profiles", mode)
+    return deliver_all(spark, profiles_stream(archive_stream(spark, tables_dir)), "stream-profiles", mode)
 
 
 def run_read_topic_binary(spark: SparkSession, tables_dir: str, topic: str = PROFILE_TOPIC) -> DataFrame:
     """Subscribe to one topic from the earliest record; deliver the raw records."""
-    return _collect_run(spark, of_topics(archive_stream(spark, tables_dir), topic), "read-topic-binary")
+    return deliver_all(spark, of_topics(archive_stream(spark, tables_dir), topic), "read-topic-binary")
 
 
 def run_read_topic_text(spark: SparkSession, tables_dir: str,
                         topics: Sequence[str] = (NAME_TOPIC, PROFILE_TOPIC)) -> DataFrame:
     """Subscribe to a list of topics; deliver keys and values as text."""
-    return _collect_run(spark, text_records(of_topics(archive_stream(spark, tables_dir), list(topics))), "read-topic-text")
+    return deliver_all(spark, text_records(of_topics(archive_stream(spark, tables_dir), list(topics))), "read-topic-text")
 
 
 def run_stream_enrich_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,7 +185,7 @@ def run_stream_enrich_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     lookup = name_lookup(flatten_profiles(read_table(spark, tables_dir, "profile_responses")))
     write_parquet(lookup, f"{base}/lookup", mode="overwrite")
     names = of_topics(archive_stream(spark, tables_dir), NAME_TOPIC)
-    return _collect_run(spark, enrich_names(names, spark.read.parquet(f"{base}/lookup")), "stream-enrich-names")
+    return deliver_all(spark, enrich_names(names, spark.read.parquet(f"{base}/lookup")), "stream-enrich-names")
 
 
 def run_stream_tail_payloads(spark: SparkSession, tables_dir: str, topic: str = NAME_TOPIC) -> DataFrame:

@@ -47,7 +47,7 @@ def test_sessions_go_on_over_midnight_and_end_after_the_gap(spark):
 
 
 def test_inferred_types_cover_all_bodies(spark):
-    bodies = ['{"a":1,"b":[],"c":{"d":null}}', '{"a":1.5,"c":{"d":null}}', '{"e":[{"f":true}]}', '{"a":"x"} y', "[1]", None]
+    bodies = ['{"a":1,\r\n"b":\n[],"c":{"d":null}}', '{"a":1.5,"c":{"d":null}}', '{"e":[{"f":true}]}', '{"a":"x"} y', "[1]", None]
     rows = spark.createDataFrame([(body,) for body in bodies], "body string")
     found = {(r.path, r.type) for r in inference.inferred_schemas(spark, {"made_up": rows}).collect()}
     assert found == {("a", "double"), ("b", "array"), ("b[]", "string"), ("c", "struct"), ("c.d", "string"),
