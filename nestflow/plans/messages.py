@@ -91,33 +91,30 @@ def flatten_profile_messages(records: DataFrame, strip: bool = True, keep: tuple
     return exploded.select(*front, *leaves)
 
 
-def message_outcomes(records: DataFrame) -> DataFrame:
-    """Each profile record with ``value`` as text and ``reason`` it yields no rows
-    ('null', 'malformed', 'no_results'), or NULL when it yields at least one row."""
+def judge_messages(records: DataFrame) -> DataFrame:
+    """Each profile record with the ``reason`` it yields no rows ('null', 'malformed',
+    'no_results'), or NULL when it yields at least one row, and with its value as ``text``
+    where there is a reason."""
     text = utf8_text("value")
-    doc = parse_json(text, PROFILE_MESSAGE)
-    elements = F.size(doc.getField("results"))
     reason = (
         F.when(F.col("value").isNull(), F.lit("null"))
-        .when(F.coalesce(elements, F.lit(0)) > 0, F.lit(None).cast("string"))
+        .when(F.coalesce(F.size(parse_json(text, PROFILE_MESSAGE).getField("results")), F.lit(0)) > 0, F.lit(None).cast("string"))
         .when(json_object_keys_or_null(text).isNull(), F.lit("malformed"))
         .otherwise(F.lit("no_results"))
     )
-    return records.select("topic", "partition", "offset", text.alias("text"), reason.alias("reason"), "value")
+    return records.withColumn("reason", reason).withColumn("text", F.when(F.col("reason").isNotNull(), text))
 
 
-def quarantine_messages(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+def quarantine_messages(records: DataFrame, judged: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Split profile records into ``(quarantined, passed)``.
 
     ``quarantined`` has ``topic, partition, offset, value`` (text; NULL for 'null') and
-    ``reason``; ``passed`` holds every other record unchanged, for the normal flow.
+    ``reason``; ``passed`` holds every other record unchanged, for the normal flow. Pass
+    the stored result of :func:`judge_messages` to parse messages only once for both.
     """
-    outcomes = message_outcomes(records)
-    quarantined = outcomes.where(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", F.col("text").alias("value"), "reason"
-    )
-    passed = records.where(F.coalesce(F.size(parse_json(utf8_text("value"), PROFILE_MESSAGE).getField("results")), F.lit(0)) > 0)
-    return quarantined, passed
+    judged = judge_messages(records) if judged is None else judged
+    quarantined = judged.where("reason IS NOT NULL").select("topic", "partition", "offset", F.col("text").alias("value"), "reason")
+    return quarantined, judged.where("reason IS NULL").select(*records.columns)
 
 
 def message_schema_drift(records: DataFrame) -> DataFrame:
@@ -202,15 +199,17 @@ def run_dedupe_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe_records(records_table(spark, tables_dir))
 
 
-def run_quarantine_bad_messages(spark: SparkSession, tables_dir: str, table_path: str | None = None,
-                                passed_path: str | None = None) -> DataFrame:
-    """Write the quarantined profile messages and the others to a table each (replacing both);
-    return the quarantined ones."""
-    quarantined, passed = quarantine_messages(of_topics(records_table(spark, tables_dir), PROFILE_TOPIC))
-    table_path = table_path or workspace(spark, "quarantined-messages") + "/table"
-    write_parquet(quarantined, table_path, mode="overwrite")
-    write_parquet(passed, passed_path or workspace(spark, "passed-messages") + "/table", mode="overwrite")
-    return spark.read.parquet(table_path)
+def run_quarantine_bad_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the quarantined profile messages and the others to ``out_dir``, replacing it, and
+    return the quarantined ones.
+
+    One pass parses every message and writes it to the folder of its outcome.
+    """
+    records = of_topics(records_table(spark, tables_dir), PROFILE_TOPIC)
+    judged = judge_messages(records).withColumn("outcome", F.when(F.col("reason").isNull(), "passed").otherwise("quarantined"))
+    out_dir = out_dir or workspace(spark, "judged-messages") + "/table"
+    write_parquet(judged, out_dir, mode="overwrite", partition_by=("outcome",))
+    return quarantine_messages(records, spark.read.schema(judged.schema).parquet(out_dir))[0]
 
 
 def run_profile_message_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

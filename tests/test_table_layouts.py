@@ -77,8 +77,8 @@ def test_text_after_a_json_object_is_malformed(spark):
 
 
 def test_quarantine_keeps_every_record(spark, tables_dir, tmp_path):
-    bad = messages.run_quarantine_bad_messages(spark, tables_dir, passed_path=str(tmp_path / "passed"))
-    good = spark.read.parquet(str(tmp_path / "passed"))
+    bad = messages.run_quarantine_bad_messages(spark, tables_dir, str(tmp_path / "judged"))
+    good = spark.read.parquet(str(tmp_path / "judged/outcome=passed"))
     assert bad.count() + good.count() == spark.read.parquet(f"{tables_dir}/topic_records.parquet").where("topic = 'profile-events'").count()
 
 
