@@ -2,12 +2,14 @@
 
 Each half of a vector has a codebook of its own, and the pairs of entries form a grid
 that has far more cells than either codebook has entries. A vector lies in the cell of
-its two nearest entries. To find its near duplicates, all cells that can hold one are
-visited, and the vectors there are verified by their cosine.
-
-Which cells these are follows from geometry: a near duplicate lies in another cell only if it
-is beyond the boundary between the two, and the distance to a boundary is known. So no pair
-is missed, however the vectors are spread.
+its two nearest entries. To find its near duplicates, the nearest cells are visited, and
+the vectors there are verified by their cosine.
+
+A near duplicate lies in another cell only if it is beyond the boundary between the two,
+so cells are visited in the order of their boundaries' distances. How far to go is
+measured: a few hundred vectors are compared with all others, and the visits end where
+the wanted share of their near duplicates has been met. A share of 1 visits every cell
+that can hold one, which misses none.
 """
 
 from __future__ import annotations
@@ -37,6 +39,14 @@ VECTORS_PER_CELL = 1000
 MOST_ENTRIES = 256
 #: Vectors of one cell that are compared in one task; fuller cells are split.
 TILE = 4096
+#: Vectors compared with all others to measure how far visits must go.
+MEASURED_VECTORS = 2048
+#: How many of these must have near duplicates; with fewer, every cell that can hold one is visited.
+LEAST_LINKED = 50
+#: Share of the near duplicates that visits should meet.
+RECALL = 0.99
+#: Steps in which distances are measured.
+STEPS = 1000
 
 
 @dataclass(frozen=True)
@@ -54,14 +64,28 @@ class MultiIndex:
         gap = (distance - distance.min(1)[:, None]) / np.maximum(2 * apart, 1e-12)
         return nearest, gap**2
 
-    def visit(self, vectors: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Own cell of each vector; then row numbers and cells of all visits, nearest cells first."""
+    def boundaries(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Own cell of each vector, and the squared distances to the boundaries in either half."""
         half = vectors.shape[1] // 2
         (near_first, gap_first), (near_second, gap_second) = self.beyond(vectors[:, :half], self.first), self.beyond(vectors[:, half:], self.second)
-        beyond = (gap_first[:, :, None] + gap_second[:, None, :]).reshape(len(vectors), -1)
-        rows, cells = np.nonzero(beyond <= reach**2)
-        order = np.lexsort((beyond[rows, cells], rows))
-        return near_first * len(self.second) + near_second, rows[order], cells[order]
+        return near_first * len(self.second) + near_second, gap_first, gap_second
+
+    def visit(self, vectors: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Own cell of each vector; then row numbers and cells of all visits, nearest cells first.
+
+        Either half gives a sequence of entries within reach, and only their pairs are looked at.
+        """
+        own, *gaps = self.boundaries(vectors)
+        (row, first), (other_row, second) = (np.nonzero(gap <= reach**2) for gap in gaps)
+        starts = np.searchsorted(other_row, np.arange(len(vectors) + 1))
+        partners = np.diff(starts)[row]
+        pair = np.repeat(np.arange(len(row)), partners)
+        at = starts[row[pair]] + np.arange(len(pair)) - np.repeat(np.cumsum(partners) - partners, partners)
+        rows, first, second = row[pair], first[pair], second[at]
+        beyond = gaps[0][rows, first] + gaps[1][rows, second]
+        near = np.flatnonzero(beyond <= reach**2)
+        order = near[np.lexsort((beyond[near], rows[near]))]
+        return own, rows[order], first[order] * len(self.second) + second[order]
 
 
 def fit_codebook(points: np.ndarray, entries: int, rounds: int = 12) -> np.ndarray:
@@ -99,6 +123,44 @@ def fit_index(vectors: DataFrame, sample: int = SAMPLE_VECTORS) -> MultiIndex:
     return MultiIndex(fit_codebook(points[:, :half], entries), fit_codebook(points[:, half:], entries))
 
 
+def measured_reach(vectors: DataFrame, index: MultiIndex, min_cosine: float, recall: float) -> tuple[float, float]:
+    """How far visits must go to meet the share ``recall`` of near duplicates, and the share met in the sample.
+
+    :data:`MEASURED_VECTORS` vectors are compared with all others of their label. Tasks
+    return how many of each one's links end at each of :data:`STEPS` distances. The share
+    is the mean of the vectors' own shares, so that a large group counts no more than a pair.
+    """
+    most = reach_for(min_cosine)
+    if recall >= 1:
+        return most, 1.0
+    sample = vectors.select("label", "id", "embedding").orderBy(F.xxhash64("id", F.lit(1)), "id").limit(MEASURED_VECTORS).toArrow()
+    units, labels, ids = unit_vectors(sample["embedding"].combine_chunks(), len(sample)), sample["label"].to_numpy(), sample["id"].to_numpy()
+    _, gap_first, gap_second = index.boundaries(units)
+
+    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(units) * (STEPS + 1), np.int64)
+        for batch in (whole.slice(at, 1024) for whole in batches for at in range(0, len(whole), 1024)):
+            others = unit_vectors(batch["embedding"], len(batch))
+            near = (units @ others.T >= min_cosine) & (labels[:, None] == batch["label"].to_numpy()) & (ids[:, None] != batch["id"].to_numpy())
+            row, column = np.nonzero(near)
+            first, second = np.divmod(index.boundaries(others)[0][column], len(index.second))
+            distance = np.sqrt(gap_first[row, first] + gap_second[row, second])
+            step = np.minimum(np.ceil(distance / most * STEPS), STEPS).astype(np.int64)
+            counts += np.bincount(row * (STEPS + 1) + step, minlength=len(counts))
+        place = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(counts[place])], ["place", "links"])
+
+    found = vectors.select("label", "id", "embedding").mapInArrow(ends, "place long, links long").groupBy("place").agg(F.sum("links").alias("links")).toArrow()
+    links = np.zeros((len(units), STEPS + 1))
+    links.ravel()[found["place"].to_numpy()] = found["links"].to_numpy()
+    links = links[links.sum(axis=1) > 0]
+    if len(links) < LEAST_LINKED:
+        return most, 1.0
+    share = (np.cumsum(links, axis=1) / links.sum(axis=1)[:, None]).mean(axis=0)
+    step = int(np.argmax(share >= recall - 1e-9))
+    return most * step / STEPS + 1e-6, float(share[step])
+
+
 def _visits(index: MultiIndex, reach: float):
     """Deal each vector to its own cell as a member and to every cell it visits as a probe."""
 
@@ -145,7 +207,7 @@ def _compare_tile(min_cosine: float):
     return run
 
 
-def vector_links(vectors: DataFrame, index: MultiIndex, min_cosine: float) -> DataFrame:
+def vector_links(vectors: DataFrame, index: MultiIndex, min_cosine: float, reach: float) -> DataFrame:
     """Compare distinct vectors (``label``, ``id``, ``copies``, ``embedding``) of equal labels.
 
     Returns rows of ``id``, ``other`` (connected with it) and ``found`` (vectors linked to it,
@@ -154,7 +216,7 @@ def vector_links(vectors: DataFrame, index: MultiIndex, min_cosine: float) -> Da
     probes are split, and each pair of parts is a task of its own.
     """
     dealt = vectors.select("label", "id", "copies", "embedding").mapInArrow(
-        _visits(index, reach_for(min_cosine)), "cell int, is_probe boolean, label int, id long, copies long, embedding array<float>")
+        _visits(index, reach), "cell int, is_probe boolean, label int, id long, copies long, embedding array<float>")
     dealt = stored(dealt, "vector-visits")
     parts = lambda probes: F.greatest(F.lit(1), F.ceil(F.count_if(F.col("is_probe") == probes) / TILE)).cast("int")
     full = dealt.groupBy("label", "cell").agg(parts(False).alias("member_parts"), parts(True).alias("probe_parts"))
@@ -170,17 +232,16 @@ def vector_links(vectors: DataFrame, index: MultiIndex, min_cosine: float) -> Da
         _compare_tile(min_cosine), "id long, other long, found long")
 
 
-def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93, recall: float = RECALL) -> DataFrame:
     """Near duplicates among vectors with ``vec_id``, ``label`` and ``embedding``, within equal labels.
 
     Returns every row's ``vec_id`` with ``n_links`` (other vectors with a cosine of at least
     ``min_cosine``), ``component_id`` (the smallest id reachable by links) and ``kept``
-(whether that is its own). Rows without an id or label, and vectors that are null, zero
-    or not finite, link with nothing. Vectors link with those of their own length, and each
-    length has an index of its own. Equal vectors are compared once, however many there are.
- an id or label, and vectors that are null, zero
-    or not finite, link with nothing. So do
-    vectors of another length than most. Equal vectors are compared once, however many there are.
+    (whether that is its own). About the share ``recall`` of all links is found, and all of
+    them with 1; no pair below ``min_cosine`` is ever linked. Rows without an id or label,
+    and vectors that are null, zero or not finite, link with nothing. Vectors link with
+    those of their own length, and each length has an index of its own. Equal vectors are
+    compared once, however many there are. No rows give none.
     """
     nonzero = F.exists("embedding", lambda x: x != 0)
     sound = finite("embedding") & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
@@ -192,7 +253,8 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93) -> Data
     links = classes.where("false").select("id", F.col("id").alias("other"), F.col("copies").alias("found"))
     for row in classes.groupBy(F.size("embedding").alias("size")).count().where("count > 1").orderBy("size").collect():
         alike = classes.where(F.size("embedding") == row["size"])
-        links = links.union(vector_links(alike, fit_index(alike), min_cosine))
+        index = fit_index(alike)
+        links = links.union(vector_links(alike, index, min_cosine, measured_reach(alike, index, min_cosine, recall)[0]))
     links = stored(links, "vector-links")
     counts = links.groupBy("id").agg(F.sum("found").alias("found"))
     components = connected_components(links, "id", "other").withColumnRenamed("node", "id")

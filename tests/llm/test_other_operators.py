@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nestflow.llm.chat import CONTENT, conversation_digests, format_conversations, read_turns
 from nestflow.llm.url_filter import judge_urls
-from nestflow.llm.vector_dedup import near_duplicate_vectors
+from nestflow.llm.vector_dedup import MultiIndex, fit_codebook, measured_reach, near_duplicate_vectors
 from nestflow.llm.vector_search import top_matches
 
 
@@ -33,14 +33,15 @@ def test_near_duplicate_vectors_equal_brute_force(spark):
     labels = rng.integers(0, 3, 900)
     odd = [(1000, None, 1), (1001, [0.0] * 64, 1), (1002, [float("nan")] * 64, 1), (1003, vectors[0].tolist(), None), (1004, [None] * 64, 1), (1005, [1.0], 1)]
     rows = [(i, v.tolist(), int(k)) for i, (v, k) in enumerate(zip(vectors, labels))] + odd
-    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"), recall=1).collect()
     unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
     links = (unit @ unit.T >= 0.93) & (labels[:, None] == labels)
     np.fill_diagonal(links, False)
     by_id = {r.vec_id: r for r in found}
     assert len(found) == 906 and all(by_id[i].n_links == 0 and by_id[i].kept for i in range(1000, 1006))
     counts = np.array([by_id[i].n_links for i in range(900)])
-    assert (counts <= links.sum(1)).all() and counts.sum() >= 0.98 * links.sum() > 0
+    assert (counts == links.sum(1)).all() and links.any()
+    assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
 
 
 def test_near_duplicates_that_differ_along_few_axes_are_all_found(spark):
@@ -54,7 +55,21 @@ def test_near_duplicates_that_differ_along_few_axes_are_all_found(spark):
     unit = vectors.astype(np.float32).astype(float)
     unit /= np.linalg.norm(unit, axis=1)[:, None]
     links = (unit @ unit.T >= 0.93).sum(1) - 1
-    assert [r.n_links for r in near_duplicate_vectors(rows).orderBy("vec_id").collect()] == links.tolist()
+    assert [r.n_links for r in near_duplicate_vectors(rows, recall=1).orderBy("vec_id").collect()] == links.tolist()
+    found = np.array([r.n_links for r in near_duplicate_vectors(rows, recall=0.95).orderBy("vec_id").collect()])
+    assert (found <= links).all() and found.sum() >= 0.9 * links.sum()
+
+
+def test_fewer_cells_are_visited_for_less_than_all_links(spark):
+    rng = np.random.default_rng(6)
+    vectors = np.repeat(rng.normal(size=(2000, 64)), 2, axis=0)
+    vectors += rng.normal(size=vectors.shape) * 0.15
+    rows = spark.createDataFrame([(i, v.tolist(), 0, 1) for i, v in enumerate(vectors.astype(np.float32))], "id long, embedding array<float>, label int, copies long")
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    index = MultiIndex(fit_codebook(unit[:, :32], 30), fit_codebook(unit[:, 32:], 30))
+    all_links, measured = (measured_reach(rows, index, 0.93, recall) for recall in (1, 0.99))
+    visits = [len(index.visit(unit, reach)[1]) / len(unit) for reach, _ in (all_links, measured)]
+    assert measured[1] >= 0.99 and visits[1] < 0.2 * visits[0]
 
 
 def test_vectors_of_every_length_are_compared(spark):
