@@ -1,8 +1,9 @@
 """Mixing sources to target weights by Pareto order sampling.
 
 Every source gets a target number of words. A source's documents are first taken whole
-as many times as the target allows; the rest of the target is filled by a sample. For the
-sample each document draws a random number whose odds are divided by the odds of its
+as many times as the target allows; the rest of the target is filled by a sample. Short
+documents are more likely to be in it than long ones, so that it holds more different
+documents. Each draws a random number whose odds are divided by the odds of its
 inclusion; documents enter in the order of that quotient until the target is reached.
 """
 
@@ -21,6 +22,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 #: No document is taken more often than this.
 MAX_COPIES = 3
+#: Words from which on a document counts as rather long than short.
+LONG = 500
 #: Ranks are summed in so many ranges per source; only the range that holds the cut is sorted.
 RANGES = 4096
 
@@ -41,20 +44,34 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_c
     """
     place = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.col("source").asc_nulls_last())) - 1
     weight = F.element_at(F.array(*map(F.lit, weights)), (F.pmod(place, F.lit(len(weights))) + 1).cast("int"))
-    rows = sizes.select("source", "source_size", weight.alias("weight"), (F.col("source_size") * max_copies).cast("double").alias("most"))
+    rows = sizes.select("*", weight.alias("weight"), (F.col("source_size") * max_copies).cast("double").alias("most"))
     everyone = Window.partitionBy(F.lit(0))
     stop = everyone.orderBy(F.col("most") / F.col("weight"), F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     level = (F.sum("source_size").over(everyone) - F.coalesce(F.sum("most").over(stop), F.lit(0.0))) / (
         F.sum("weight").over(everyone) - F.coalesce(F.sum("weight").over(stop), F.lit(0.0)))
     rows = rows.withColumn("level", level)
     first = F.min(F.when(F.col("level") * F.col("weight") <= F.col("most"), F.struct(F.col("most") / F.col("weight"), "level"))).over(everyone)
-    return rows.select("source", "source_size", F.least("most", F.col("weight") * F.coalesce(first["level"], F.lit(0.0))).alias("target"))
+    return rows.select(*sizes.columns, F.least("most", F.col("weight") * F.coalesce(first["level"], F.lit(0.0))).alias("target"))
 
 
-def sampling_rank(key: Column, inclusion: Column, seed: int = 0) -> Column:
-    """Odds of a random number drawn from ``key`` over the odds of inclusion, as a value from 0 to 1."""
+def shortness(size: Column) -> Column:
+    """From 1 for the shortest documents towards 0 for the longest."""
+    return LONG / (LONG + size)
+
+
+def inclusion(more: Column, size: Column, mean: Column) -> Column:
+    """Probability that a document is in the sample that fills the share ``more`` of its source's words.
+
+    ``mean`` is the source's mean :func:`shortness`, each document weighing as many as it
+    has words. The expected words of the sample are then ``more`` times the source's.
+    """
+    return more + 0.9 * F.least(more, 1 - more) * (shortness(size) - mean)
+
+
+def sampling_rank(key: Column, chance: Column, seed: int = 0) -> Column:
+    """Odds of a random number drawn from ``key`` over the odds of the ``chance`` of inclusion, as a value from 0 to 1."""
     drawn = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11).cast("double") + 0.5) / 2.0**53
-    quotient = drawn / (1 - drawn) * (1 - inclusion) / inclusion
+    quotient = drawn / (1 - drawn) * (1 - chance) / chance
     return quotient / (1 + quotient)
 
 
@@ -64,14 +81,15 @@ def plan_mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_cop
 
     ``documents`` has ``source``, ``key`` (what the random numbers are drawn from) and ``size``.
     """
-    sizes = documents.groupBy("source").agg(F.sum("size").alias("source_size"))
+    mean = F.try_divide(F.sum(F.col("size") * shortness(F.col("size"))), F.sum("size"))
+    sizes = documents.groupBy("source").agg(F.sum("size").alias("source_size"), mean.alias("mean"))
     targets = stored(source_targets(sizes, weights, max_copies), "source-targets")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     plan = targets.withColumn("whole", F.floor(rate)).withColumn("more", rate - F.col("whole"))
     plan = plan.withColumn("missing", F.col("target") - F.col("whole") * F.col("source_size"))
-    open_sources = broadcast_if_small(plan.where("more > 0").select(F.col("source").alias("_source"), "more", "missing"))
+    open_sources = broadcast_if_small(plan.where("more > 0").select(F.col("source").alias("_source"), "more", "mean", "missing"))
     ranked = documents.where("size > 0").join(open_sources, F.col("source").eqNullSafe(F.col("_source")))
-    ranked = ranked.select("source", "missing", "size", sampling_rank(F.col("key"), F.col("more"), seed).alias("rank"))
+    ranked = ranked.select("source", "missing", "size", sampling_rank(F.col("key"), inclusion(F.col("more"), F.col("size"), F.col("mean")), seed).alias("rank"))
     in_range = F.floor(F.col("rank") * RANGES).alias("range")
     ranges = ranked.groupBy("source", in_range).agg(F.sum("size").alias("words"), F.first("missing").alias("missing"))
     before = F.sum("words").over(Window.partitionBy("source").orderBy("range")) - F.col("words")
@@ -100,10 +118,11 @@ def mix_copies(documents: DataFrame, key: Column, size: Column, **options) -> Da
     """
     narrow = stored(documents.select("source", key.alias("key"), size.alias("size")), "document-sizes")
     plan = stored(plan_mix(narrow, **options), "mix-plan").withColumnRenamed("source", "_source")
-    sampled = (F.col("more") > 0) & (sampling_rank(key, F.col("more"), options.get("seed", 0)) <= F.col("cut"))
+    chance = inclusion(F.col("more"), F.col("size"), F.col("mean"))
+    sampled = (F.col("more") > 0) & (sampling_rank(key, chance, options.get("seed", 0)) <= F.col("cut"))
     joined = documents.withColumn("size", size).join(broadcast_if_small(plan), F.col("source").eqNullSafe(F.col("_source")), "left")
     copies = F.when(F.col("size") > 0, F.col("whole") + F.coalesce(sampled, F.lit(False)).cast("long")).otherwise(0)
-    return joined.withColumn("copies", copies).drop("_source", "whole", "more", "cut")
+    return joined.withColumn("copies", copies).drop("_source", "mean", "whole", "more", "cut")
 
 
 def take_mix(documents: DataFrame, **options) -> DataFrame:
@@ -113,8 +132,7 @@ def take_mix(documents: DataFrame, **options) -> DataFrame:
     """
     key = F.xxhash64("doc_id", "text")
     copies = mix_copies(documents.select(F.struct("*").alias("row"), "source", "doc_id", "text"), key, word_count("text"), **options)
-    taken = copies.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return taken.select("row.*")
+    return copies.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def run_mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
