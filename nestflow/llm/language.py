@@ -8,7 +8,6 @@ sizes are nearly equal is rejected.
 
 from __future__ import annotations
 
-import re
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,9 +23,10 @@ from nestflow.session import read_table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 UNDETERMINED = "und"
-#: Documents sampled per language, and the characters taken from the middle of each.
+#: Documents sampled per language. Their whole texts make its dictionary.
 SAMPLE_DOCUMENTS = 128
-SAMPLE_CHARS = 1000
+#: Least share of the labelled documents that a language must have. It bounds the number of languages.
+LEAST_SHARE = 0.001
 #: A text is compressed in pieces of so many characters, so that the dictionary counts throughout.
 PIECE = 8000
 #: Zero bytes after each piece. The encoder stores a short text as it is if compressing
@@ -35,8 +35,6 @@ PADDING = bytes(64)
 #: Least share by which the best size must be below the second best.
 MIN_MARGIN = 0.001
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def as_word_stream(text: str) -> str:
     """Lower-case text with a blank on either side, so that the first and last words match too."""
@@ -45,8 +43,7 @@ def as_word_stream(text: str) -> str:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Sample text of each language, at most ``SAMPLE_DOCUMENTS * (SAMPLE_CHARS + 2)`` characters
-    each, in order of how many documents have the language."""
+    """Sample text of each language, in order of how many documents have the language."""
 
     samples: dict[str, bytes]
 
@@ -71,7 +68,7 @@ def judge(text: str | None, compressors: dict[str, zstandard.ZstdCompressor]) ->
     ``und`` and 0; with a single language the share is 1. Equal sizes give the language
     that more documents have, and 0.
     """
-    if not compressors or not text or not _LETTER.search(text):
+    if not compressors or not text or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0
     words = as_word_stream(text)
     pieces = [words[at : at + PIECE].encode("utf-8", "replace") + PADDING for at in range(0, len(words), PIECE)]
@@ -85,21 +82,22 @@ def fit_languages(documents: DataFrame, text: str = "text", language: str = "lan
                   sample_documents: int = SAMPLE_DOCUMENTS) -> LanguageModel:
     """Sample each language's texts: ``sample_documents`` documents chosen by the hash of their key.
 
-    The choice reads only keys and languages; then the few chosen texts are fetched, a
-    slice from the middle of each. Rows without a language or text are left out.
+    The choice reads only keys and languages; then the few chosen texts are fetched. Rows
+    without a language or text are left out, and so are languages with less than
+    :data:`LEAST_SHARE` of the others, which are mostly wrong labels.
     """
-    order = Window.partitionBy("language").orderBy("rank", "key")
     rows = documents.select(F.col(key).alias("key"), F.col(language).alias("language"), F.col(text).alias("text"))
     rows = rows.where("language IS NOT NULL AND text IS NOT NULL AND key IS NOT NULL")
-    chosen = (rows.select("key", "language", F.xxhash64("key").alias("rank")).withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= sample_documents).select("key").distinct())
-    middle = F.greatest(F.lit(1), F.floor((F.length("text") - SAMPLE_CHARS) / 2).cast("int"))
-    slices = rows.join(F.broadcast(chosen), "key", "left_semi").select("language", "key", F.substring("text", middle, F.lit(SAMPLE_CHARS)).alias("text"))
-    common = rows.groupBy("language").count().orderBy(F.desc("count"), "language")
-    samples = {row["language"]: "" for row in common.collect()}
-    for row in slices.orderBy("language", F.xxhash64("key"), "text").collect():
-        samples[row["language"]] += as_word_stream(row["text"])
-    return LanguageModel({name: sample.encode() for name, sample in samples.items()})
+    counts = rows.groupBy("language").count()
+    common = counts.where(F.col("count") >= LEAST_SHARE * (counts.agg(F.sum("count")).first()[0] or 0)).orderBy(F.desc("count"), "language")
+    samples = {row["language"]: [] for row in common.collect()}
+    order = Window.partitionBy("language").orderBy("rank", "key")
+    chosen = (rows.where(F.col("language").isin(list(samples))).select("key", "language", F.xxhash64("key").alias("rank"))
+              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_documents).select("key", "language").distinct())
+    texts = rows.join(F.broadcast(chosen), ["key", "language"], "left_semi")
+    for row in texts.orderBy("language", F.xxhash64("key"), "text").collect():
+        samples[row["language"]].append(as_word_stream(row["text"]))
+    return LanguageModel({name: "".join(sample).encode() for name, sample in samples.items()})
 
 
 def predict_language(text: Column | str, model: LanguageModel) -> Column:
@@ -116,8 +114,8 @@ def predict_language(text: Column | str, model: LanguageModel) -> Column:
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_margin: float = MIN_MARGIN) -> DataFrame:
     """Drop the documents that have no language or too narrow a margin; columns stay as they are."""
-    judged = documents.withColumn("_judged", predict_language("text", model))
-    return judged.where((F.col("_judged.language") != UNDETERMINED) & (F.col("_judged.margin") >= min_margin)).drop("_judged")
+    judged = documents.select(F.struct("*").alias("row"), predict_language("text", model).alias("judged"))
+    return judged.where((F.col("judged.language") != UNDETERMINED) & (F.col("judged.margin") >= min_margin)).select("row.*")
 
 
 def run_identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

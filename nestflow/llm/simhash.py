@@ -199,9 +199,9 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_text"))
     best = narrow.groupBy("fingerprint").agg(first.alias("one"))
     best = best.join(groups, "fingerprint").groupBy("root").agg(F.min("one").alias("one"))
-    chosen = best.select(F.xxhash64("one.doc_id", "one._text").alias("_row"))
-    marked = documents.withColumn("_row", F.xxhash64("doc_id", text_hash))
-    return marked.join(chosen, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    chosen = best.select(F.xxhash64("one.doc_id", "one._text").alias("key"))
+    marked = documents.select(F.xxhash64("doc_id", text_hash).alias("key"), F.struct("*").alias("row"))
+    return marked.join(chosen, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def run_simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ import xxhash
 from pyspark.sql import functions as F
 
 from nestflow.llm.html_text import block_vectors, extract_main_text, text_blocks, trained_labeller
-from nestflow.llm.language import fit_languages, keep_identified, run_identify_languages
+from nestflow.llm.language import fit_languages, keep_identified, predict_language, run_identify_languages
 from nestflow.llm.licenses import NOTICES, find_licenses
-from nestflow.llm.mixing import run_mix_sources, source_targets, take_mix
+from nestflow.llm.mixing import LONG, mix_copies, run_mix_sources, source_targets, take_mix
 from nestflow.llm.page_layouts import training_page
 from nestflow.llm.pieces import decode_ids, encode_documents, read_model
 from nestflow.llm.simhash import drop_near_duplicates, fingerprint, posting_positions, run_simhash_groups, spanning_links
@@ -109,6 +109,34 @@ def test_mix_reaches_its_targets(spark, tables_dir):
     assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, run_mix_sources(spark, tables_dir).collect()))
 
 
+def test_documents_enter_the_sample_by_their_own_odds(spark):
+    # made-up documents: in either source a third of them is long, and the sources are resampled in opposite ways
+    sizes = {"a": [20, 60, 4000], "b": [10, 700, 1500]}
+    rows = [(i, source, sizes[source][i % 3]) for source in sizes for i in range(30_000)]
+    documents = spark.createDataFrame(rows, "id int, source string, words long")
+    mixed = mix_copies(documents, F.xxhash64("id", "source"), F.col("words"), weights=(3.0, 1.0))
+    found = mixed.groupBy("source", "words").agg(F.avg("copies").alias("copies"), F.first("target").alias("target"), F.first("source_size").alias("all")).collect()
+    for source, some in sizes.items():
+        rate = next(r.target / r["all"] for r in found if r.source == source)
+        more, short = rate % 1, {size: LONG / (LONG + size) for size in some}
+        mean = sum(size * short[size] for size in some) / sum(some)
+        copies = {r.words: r.copies for r in found if r.source == source}
+        for size in some:
+            chance = more + 0.9 * min(more, 1 - more) * (short[size] - mean)
+            assert abs(copies[size] - (rate // 1 + chance)) < 0.02
+        assert copies[min(some)] > copies[max(some)] + 0.05
+
+
+def test_texts_without_letters_have_no_language_and_rare_labels_are_ignored(spark):
+    # made-up texts in two made-up languages
+    rows = [(i, text * 20, language) for i, (text, language) in enumerate([("una casa bella ", "x"), ("the old house ", "y")] * 800)] + [(9999, "the old house", "wrong")]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert list(model.samples) == ["x", "y"]
+    texts = spark.createDataFrame([("½ ² ٣ 12 _", 1), (None, 2), ("the house", 3)], "text string, judged int")
+    found = [r[0] for r in texts.select(predict_language("text", model)["language"]).collect()]
+    assert found == ["und", "und", "y"] and keep_identified(texts, model).collect() == [("the house", 3)]
+
+
 def test_license_notices_are_found_in_long_texts(spark):
     filler = " ".join(f"word{i}" for i in range(997))
     rows = [(i, f"{filler} {text.upper()} {filler}") for i, text in enumerate(NOTICES.values())] + [(99, filler + " license"), (100, None), (101, "")]
