@@ -31,6 +31,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MODEL_FILE = "piece_bpe_32k.model"
 #: The character that stands for a blank.
 MARKER = "▁"
+#: Name of a piece that stands for a byte.
+BYTE_NAME = re.compile("<0x[0-9A-F]{2}>")
 #: Words whose pieces a task remembers before it starts afresh, which bounds its memory.
 REMEMBERED_WORDS = 100_000
 #: Texts are taken apart together up to so many characters.
@@ -59,11 +61,15 @@ class PieceTokenizer:
 
     def __init__(self, serialized_model: bytes) -> None:
         proto = sentencepiece_model_pb2.ModelProto.FromString(serialized_model)
-        trainer, self._spec = proto.trainer_spec, proto.normalizer_spec
+        trainer, self._spec, self._original = proto.trainer_spec, proto.normalizer_spec, None
         kinds = sentencepiece_model_pb2.ModelProto.SentencePiece
         usable = {p.piece: p.score for p in proto.pieces if p.type in (kinds.NORMAL, kinds.USER_DEFINED)}
         if trainer.model_type == trainer.UNIGRAM:
-            model = models.Unigram([(p.piece, p.score) for p in proto.pieces], trainer.unk_id, trainer.byte_fallback)
+            # a blank, which no normalised text has, keeps the names of control pieces from matching texts
+            hidden = (kinds.CONTROL, kinds.UNKNOWN)
+            model = models.Unigram([(" " * (p.type in hidden) + p.piece, p.score) for p in proto.pieces], trainer.unk_id, trainer.byte_fallback)
+            # names of byte pieces are needed as they are, so the few texts that hold one go to the original library
+            self._original = sentencepiece.SentencePieceProcessor(model_proto=serialized_model) if trainer.byte_fallback else None
         elif trainer.model_type == trainer.BPE:
             model = models.BPE({p.piece: i for i, p in enumerate(proto.pieces)}, merges_by_score(usable),
                                unk_token=proto.pieces[trainer.unk_id].piece, fuse_unk=True, byte_fallback=trainer.byte_fallback)
@@ -93,13 +99,17 @@ class PieceTokenizer:
             text = re.sub(" {2,}", " ", text.strip(" "))
         if text and self._spec.add_dummy_prefix:
             text = " " + text
-        return text.replace(" ", MARKER)
+        text = text.replace(" ", MARKER)
+        return text.rstrip(MARKER) if self._spec.remove_extra_whitespaces else text
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text. The texts are taken apart in slices, which bounds memory."""
         slices = np.cumsum([len(text) for text in texts]) // CHARS_TOGETHER
         starts = np.flatnonzero(np.diff(slices, prepend=-1)).tolist()
-        return [ids for start, end in zip(starts, [*starts[1:], len(texts)]) for ids in self._encode(texts[start:end])]
+        found = [ids for start, end in zip(starts, [*starts[1:], len(texts)]) for ids in self._encode(texts[start:end])]
+        if self._original:
+            found = [np.array(self._original.encode(text), np.int32) if BYTE_NAME.search(text) else ids for text, ids in zip(texts, found)]
+        return found
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of a few texts. Words not met before are encoded in one batch."""

@@ -1,16 +1,20 @@
 """Operators on texts, against brute force, exact round trips and held-out accuracy. All short texts are made up."""
 
+import random
+
 import numpy as np
+import pytest
 import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2
 
 from nestflow.llm.html_text import block_vectors, extract_main_text, text_blocks, trained_labeller
 from nestflow.llm.language import fit_languages, keep_identified, predict_language, run_identify_languages
 from nestflow.llm.licenses import NOTICES, find_licenses
 from nestflow.llm.mixing import LONG, mix_copies, run_mix_sources, source_targets, take_mix
 from nestflow.llm.page_layouts import training_page
-from nestflow.llm.pieces import decode_ids, encode_documents, read_model
+from nestflow.llm.pieces import checked_tokenizer, decode_ids, encode_documents, read_model
 from nestflow.llm.simhash import drop_near_duplicates, fingerprint, posting_positions, run_simhash_groups, spanning_links
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
@@ -137,6 +141,30 @@ def test_texts_without_letters_have_no_language_and_rare_labels_are_ignored(spar
     assert found == ["und", "und", "y"] and keep_identified(texts, model).collect() == [("the house", 3)]
 
 
+@pytest.mark.parametrize("byte_fallback", [True, False])
+def test_unigram_models_encode_like_the_original_library(byte_fallback):
+    # a small model made up for the test: single letters and random pieces with random scores
+    model, rng, seen = sentencepiece_model_pb2.ModelProto(), random.Random(0), set()
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback, model.trainer_spec.unk_id = model.trainer_spec.UNIGRAM, byte_fallback, 0
+    model.normalizer_spec.name = "identity"
+
+    def add(piece, score, kind):
+        if piece not in seen:
+            model.pieces.add(piece=piece, score=score, type=kind)
+            seen.add(piece)
+
+    for name, kind in (("<unk>", 2), ("<s>", 3), ("</s>", 3), *((f"<0x{i:02X}>", 6) for i in range(256 * byte_fallback))):
+        add(name, 0, kind)
+    for letter in "▁abcdefgh<>/s0x41unk.":
+        add(letter, -6 - 4 * rng.random(), 1)
+    for _ in range(200):
+        add("▁" * rng.randrange(2) + "".join(rng.choices("abcdefgh", k=rng.randint(2, 4))), -3 - 6 * rng.random(), 1)
+    original, tokenizer = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString()), checked_tokenizer(model.SerializeToString())
+    texts = [" ".join("".join(rng.choices("abcdefghéZ", k=rng.randint(1, 9))) for _ in range(rng.randint(0, 8))) for _ in range(1000)]
+    texts += ["<unk> <s>a</s>", "<0x41>é<0x42>", "Z<s>Z", " a  b "]
+    assert [ids.tolist() for ids in tokenizer.encode(texts)] == [original.encode(text) for text in texts]
+
+
 def test_license_notices_are_found_in_long_texts(spark):
     filler = " ".join(f"word{i}" for i in range(997))
     rows = [(i, f"{filler} {text.upper()} {filler}") for i, text in enumerate(NOTICES.values())] + [(99, filler + " license"), (100, None), (101, "")]
