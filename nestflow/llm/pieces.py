@@ -82,6 +82,7 @@ class PieceTokenizer:
         self._words = re.compile("(?s).+" if crossing else f"{MARKER}*[^{MARKER}]+|{MARKER}+")
         self._known: dict[str, bytes] = {}
         self._bytes = []
+        self._verbatim = {i for i, piece in enumerate(proto.pieces) if piece.type in (kinds.BYTE, kinds.UNKNOWN)}
         for piece in proto.pieces:
             if piece.type == kinds.BYTE:
                 self._bytes.append(bytes([int(piece.piece[3:-1], 16)]))
@@ -126,8 +127,15 @@ class PieceTokenizer:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids; bytes that are no UTF-8 become U+FFFD."""
-        text = b"".join(map(self._bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
-        return text.removeprefix(" ") if self._spec.add_dummy_prefix else text
+        parts = list(map(self._bytes.__getitem__, ids.tolist()))
+        if self._spec.add_dummy_prefix or self._spec.remove_extra_whitespaces:
+            for i, piece in enumerate(ids.tolist()):  # blanks before the first text go, only one if others may stay
+                if piece in self._verbatim:
+                    break
+                before, parts[i] = parts[i], parts[i].removeprefix(b" ")
+                if parts[i] or before and not self._spec.remove_extra_whitespaces:
+                    break
+        return b"".join(parts).decode("utf-8", "replace")
 
 
 def checked_tokenizer(serialized_model: bytes, texts: tuple[str, ...] = PROBES) -> PieceTokenizer:

@@ -158,7 +158,7 @@ def test_unigram_models_encode_like_the_original_library(byte_fallback):
     for letter in "▁abcdefgh<>/s0x41unk.":
         add(letter, -6 - 4 * rng.random(), 1)
     for _ in range(200):
-        add("▁" * rng.randrange(2) + "".join(rng.choices("abcdefgh", k=rng.randint(2, 4))), -3 - 6 * rng.random(), 1)
+        add("▁" * rng.randrange(2) + "".join(rng.sample("abcdefgh", rng.randint(2, 4))), -3 - 6 * rng.random(), 1)
     original, tokenizer = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString()), checked_tokenizer(model.SerializeToString())
     texts = [" ".join("".join(rng.choices("abcdefghéZ", k=rng.randint(1, 9))) for _ in range(rng.randint(0, 8))) for _ in range(1000)]
     texts += ["<unk> <s>a</s>", "<0x41>é<0x42>", "Z<s>Z", " a  b "]
