@@ -5,7 +5,8 @@ windows about as long as the notice. Windows and notices are sets of word shingl
 MinHash band is the smallest hash of a set under one hash function, and two sets share a
 band with a probability equal to their similarity. Whatever shares one of the bands is then
 verified exactly: at least four fifths of the notice's shingles must stand in the text there,
-and all of them if the notice is short. Where notices differ in a few words only, those words decide.
+and all of them if the notice is short. Where notices differ in a few words only, those words
+decide, or else which of the notices is found more fully.
 """
 
 from __future__ import annotations
@@ -212,19 +213,22 @@ def find_licenses(documents: DataFrame, notices: dict[str, str] = NOTICES) -> Da
         own = banded(own, "license", length, 1).select("license", "band").distinct()
         there = banded(possible, "row", length, max(1, length // 4)).join(F.broadcast(own), "band")
         met = there.select("row", "license", "start") if met is None else met.union(there.select("row", "license", "start"))
-    # a text that holds a similar notice in full would pass for this one, but for the shingles that only this one has
+    # a text that holds a similar notice would pass for this one, so this one must have most of the shingles that
+    # only it has there, or else be found as fully as the similar one
     long = known.where(F.size("notice") >= LONG_NOTICE).select("license", "notice")
     pairs = long.crossJoin(long.select(F.col("notice").alias("similar"))).withColumn("own", F.array_except("notice", "similar"))
     alike = (F.size("own") > 0) & (F.size("own") <= (1 - MIN_CONTAINMENT) * F.size(F.array_distinct("notice")))
-    apart = pairs.where(alike).groupBy("license").agg(F.collect_list("own").alias("apart"))
+    apart = pairs.where(alike).groupBy("license").agg(F.collect_list(F.struct("own", "similar")).alias("apart"))
     known = stored(known.drop("hashes").join(apart, "license", "left"), "license-wordings")
     met = met.distinct().join(possible.drop("hashes"), "row").join(F.broadcast(known), "license")
     size = F.size("notice")
     near = F.slice("shingles", F.greatest(F.lit(1), F.col("start") - size), 3 * size)
-    found = met.select("row", "doc_id", "license", (F.size(F.array_intersect("notice", near)) / F.size(F.array_distinct("notice"))).alias("containment"),
+    share = lambda notice: F.size(F.array_intersect(notice, near)) / F.size(F.array_distinct(notice))
+    told_apart = lambda x: (2 * F.size(F.array_intersect(x["own"], near)) > F.size(x["own"])) | (share(F.col("notice")) >= share(x["similar"]))
+    found = met.select("row", "doc_id", "license", share(F.col("notice")).alias("containment"),
                        (F.greatest(F.lit(1), F.col("start") - size) + F.array_position(
                            F.transform(near, lambda x: F.array_contains("notice", x)), True).cast("int") - 2).alias("first_word"),
-                       F.coalesce(F.forall("apart", lambda own: 2 * F.size(F.array_intersect(own, near)) > F.size(own)), F.lit(True)).alias("told_apart"),
+                       F.coalesce(F.forall("apart", told_apart), F.lit(True)).alias("told_apart"),
                        F.when(size < LONG_NOTICE, 1.0).otherwise(MIN_CONTAINMENT).alias("least"))
     best = found.where("told_apart AND containment >= least").groupBy("row", "license").agg(
         F.first("doc_id").alias("doc_id"), F.max(F.struct("containment", -F.col("first_word"))).alias("best"))

@@ -9,9 +9,9 @@ import xxhash
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from nestflow.llm.html_text import block_vectors, extract_main_text, text_blocks, trained_labeller
+from nestflow.llm.html_text import block_vectors, extract_main_text, main_texts, text_blocks, trained_labeller
 from nestflow.llm.language import fit_languages, keep_identified, predict_language, run_identify_languages
-from nestflow.llm.licenses import NOTICES, find_licenses
+from nestflow.llm.licenses import LONG_NOTICE, NOTICES, SHINGLE_WORDS, find_licenses
 from nestflow.llm.mixing import LONG, mix_copies, run_mix_sources, source_targets, take_mix
 from nestflow.llm.page_layouts import training_page
 from nestflow.llm.pieces import checked_tokenizer, decode_ids, encode_documents, read_model
@@ -175,6 +175,22 @@ def test_license_notices_are_found_in_long_texts(spark):
     assert all(r.first_word == 997 for r in found if r.containment == 1 and r.doc_id < len(NOTICES) and r.license == list(NOTICES)[r.doc_id])
 
 
+def test_long_notices_with_a_changed_word_are_found(spark):
+    rows, wanted = [], {}
+    for name, notice in NOTICES.items():
+        words = notice.split()
+        if len(words) < LONG_NOTICE + SHINGLE_WORDS:
+            continue
+        wanted[name] = range(len(rows), len(rows) + len(words))
+        rows += [(len(rows) + i, " ".join(["some words before", *words[:i], "changed", *words[i + 1 :], "and after"])) for i in range(len(words))]
+    found = {(r.doc_id, r.license) for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    recall = {name: sum((i, name) in found for i in ids) / len(ids) for name, ids in wanted.items()}
+    assert recall and min(recall.values()) >= 0.9, recall
+    alike = {"GPL", "LGPL", "AGPL"}
+    others = sum((i, other) in found for name in alike for i in wanted[name] for other in alike - {name})
+    assert others <= 0.1 * sum(len(wanted[name]) for name in alike)
+
+
 def test_other_wordings_and_versions_of_licenses(spark):
     # sentences made up for the test
     texts = {
@@ -203,6 +219,41 @@ def test_main_text_of_unseen_layouts(spark):
     assert [r[0] for r in pages.select(extract_main_text("html")).collect()] == ["A & B\n\nFirst line goes on\n\nSecond <one>", "", "", ""]
 
 
+#: Pages made up for the tests, each with its main text.
+LAYOUTS = {
+    "title before the text's own element, and a table of facts": (
+        "<body><div id='mw-head'><ul><li><a href='/'>Read</a></li><li><a href='/e'>Edit</a></li></ul></div><div id='content'>"
+        "<h1 id='firstHeading'>Common kestrel</h1><div id='bodyContent'><table class='infobox'><tr><th>Family</th><td>Falconidae</td></tr>"
+        "<tr><th>Wingspan</th><td>65 to 82 cm</td></tr></table><p>The common kestrel is a bird of prey that hovers above open fields.</p>"
+        "<h2>Food</h2><p>It lives on voles, mice and large insects.</p></div></div><footer><p>Privacy</p><p>Terms</p></footer></body>",
+        ["Common kestrel", "Family", "Falconidae", "Wingspan", "65 to 82 cm", "The common kestrel is a bird of prey that hovers above open fields.", "Food",
+         "It lives on voles, mice and large insects."]),
+    "page laid out as a table": (
+        "<body><table width='100%'><tr><td width='150'><div><a href='/'>Start</a></div><div><a href='/a'>Trips</a></div><div><a href='/b'>Guest book</a></div></td>"
+        "<td><h2>Our trip to the lake</h2><p>We left early in the morning and reached the shore at noon.</p><p>The water was cold, but everybody went in.</p></td>"
+        "</tr></table></body>",
+        ["Our trip to the lake", "We left early in the morning and reached the shore at noon.", "The water was cold, but everybody went in."]),
+    "title in the article's header": (
+        "<body><header><nav><a href='/'>Home</a></nav></header><article><header><h1>Bridge closed</h1></header><p>The old bridge stays closed until spring, "
+        "the town said on Monday.</p><aside><p>Advertisement</p></aside><p>Buses take the northern road.</p></article><div class='comments'><p>Finally!</p></div></body>",
+        ["Bridge closed", "The old bridge stays closed until spring, the town said on Monday.", "Buses take the northern road."]),
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_titles_and_tables_belong_to_the_text(layout):
+    page, blocks = LAYOUTS[layout]
+    assert main_texts([page], trained_labeller()) == ["\n\n".join(blocks)]
+
+
+def test_very_long_repeated_and_missing_pages(spark):
+    long = "<article>" + "<p>A sentence of the long article.</p>" * 30_000 + "</article>"
+    pages = spark.createDataFrame([(1, long, 5), (1, long, 5), (2, None, None)], "page_id long, html string, text long")
+    found = [r[0] for r in pages.select(extract_main_text("html")).collect()]
+    assert found == ["\n\n".join(["A sentence of the long article."] * 30_000)] * 2 + [""]
+    assert pages.where("false").select(extract_main_text("html")).collect() == []
+
+
 def test_text_after_closed_and_custom_elements_is_kept():
     page = ("<p>One <svg class='a>b' width=\"1\" /> two<svg/> three</p><title-bar>Four</title-bar><template-card x='1'><p>Five</p></template-card>"
             "<svg viewBox='0'><path d='M0'/><text>no</text></svg><style>no</style ><p>Six</p>")
