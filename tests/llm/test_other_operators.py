@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nestflow.llm.chat import CONTENT, conversation_digests, format_conversations, read_turns
 from nestflow.llm.url_filter import judge_urls
 from nestflow.llm.vector_dedup import MultiIndex, fit_codebook, measured_reach, near_duplicate_vectors
-from nestflow.llm.vector_search import top_matches
+from nestflow.llm.vector_search import Cells, run_top_matches, top_matches
 
 
 def test_top_matches_are_exact(spark):
@@ -25,6 +25,41 @@ def test_top_matches_are_exact(spark):
     assert sorted(map(tuple, found.collect())) == sorted(want)
 
 
+def test_queries_only_meet_cells_near_them(spark):
+    rng = np.random.default_rng(3)
+    vectors = np.round((rng.normal(size=(20, 64)) * 100)[rng.integers(0, 20, 12_000)] + rng.normal(size=(12_000, 64)) * 3)
+    cells = Cells([(i, vectors[i]) for i in range(200)])
+    own, distance = cells.nearest(vectors)
+    np.maximum.at(cells.reach, own, distance)
+    least = cells.least_scores(vectors[::100], np.arange(0, 12_000, 100), 5)
+    assert cells.worth_visiting(vectors[::100], least).mean() < 0.2
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    found = top_matches(rows.where("id % 100 = 0"), rows).orderBy("query_id", "rank").collect()
+    scores = vectors[::100] @ vectors.T
+    scores[np.arange(120), np.arange(0, 12_000, 100)] = -np.inf
+    best = [np.lexsort((np.arange(12_000), -row))[:5] for row in scores]
+    assert [(r.id, r.score) for r in found] == [(int(i), int(row[i])) for row, ids in zip(scores, best) for i in ids]
+
+
+def test_matches_of_embeddings_with_odd_rows(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(400, 24)).astype(np.float32)
+    vectors[100:110] = vectors[50]
+    odd = [(450, None), (500, [float("nan")] * 24), (550, [float("inf")] * 24), (600, [None] * 24), (650, []), (700, [1.5])]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] + odd, "vec_id long, embedding array<float>").withColumn("cell", F.lit("x"))
+    rows.write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = [tuple(r) for r in run_top_matches(spark, str(tmp_path)).orderBy("query_id", "rank").collect()]
+    whole = np.floor(vectors.astype(float) * 256).astype(int)
+    want = []
+    for query in range(0, 400, 50):
+        scores = whole @ whole[query]
+        best = [i for i in np.lexsort((np.arange(400), -scores)) if i != query][:5]
+        want += [(query, rank, int(i), int(scores[i])) for rank, i in enumerate(best, 1)]
+    assert found == want
+    rows.where("false").write.parquet(str(tmp_path / "none" / "embeddings.parquet"))
+    assert run_top_matches(spark, str(tmp_path / "none")).collect() == []
+
+
 def test_near_duplicate_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(60, 64))
