@@ -37,7 +37,7 @@ RESOLUTIONS = (1, 4, 16)
 QUERY_BLOCK = 2048
 CANDIDATE_BLOCK = 8192
 #: Vectors for each cell, and the most cells there are; in larger tables, cells hold more vectors.
-CELL_VECTORS = 1024
+CELL_VECTORS = 4096
 MAX_CELLS = 1024
 
 
@@ -52,6 +52,11 @@ def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.column_stack([column for pair in scaled for column in pair])
 
 
+def products(rows: np.ndarray, places: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """Inner products of the rows at ``places`` with a vector. Where most rows are wanted, picking them out first costs more than it saves."""
+    return rows[places] @ vector if 2 * len(places) < len(rows) else (rows @ vector)[places]
+
+
 def best_of_block(queries: np.ndarray, query_ids: np.ndarray, least_scores: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int):
     """For each query its best ``k`` candidates of the block: query ids, candidate ids and scores.
 
@@ -64,12 +69,12 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, least_scores: np.n
     for at, query in enumerate(queries):
         left, least = np.flatnonzero(ids != query_ids[at]), least_scores[at]
         for mine, theirs in levels:
-            bound = theirs[left] @ mine[at]
+            bound = products(theirs, left, mine[at])
             if len(left) > k:
                 likely = left[np.argpartition(bound, -k)[-k:]]
                 least = max(least, (vectors[likely] @ query).min())
             left = left[bound >= least - 1e-9 * (1 + abs(least))]  # leaves room for rounding
-        scores = vectors[left] @ query
+        scores = products(vectors, left, query)
         best = np.lexsort((ids[left], -scores))[:k]
         found.append((np.full(len(best), query_ids[at]), ids[left[best]], scores[best]))
     return tuple(np.concatenate(x) for x in zip(*found))
