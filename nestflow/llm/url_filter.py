@@ -1,5 +1,8 @@
 """URL filters: explicit rules first, then path templates learnt from labelled URLs.
 
+The labels come from the pages: a URL counts as unwanted if words of a short list stand in
+its page's text. A template's verdict then also covers pages that are empty or were never fetched.
+
 The paths of each host form a tree of templates. Segments that vary from page to page, like
 numbers, become wildcards. So do branches whose share of unwanted URLs is like that of
 all branches together; only a branch that clearly differs keeps its name. A template is
@@ -21,7 +24,7 @@ from nestflow.session import read_table
 
 #: Rules as host, path and verdict. A rule holds for its host and all subdomains, for paths that begin with its path.
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
-#: A URL with one of these words is labelled as unwanted.
+#: A page with one of these words in its text is labelled as unwanted.
 UNWANTED_WORDS = ("adult", "ads", "bets", "casino", "gambling", "lottery", "pills", "poker", "porn", "sex", "spam", "xxx")
 #: Labelled URLs that a share leans on from the level above.
 SMOOTHING = 5.0
@@ -53,10 +56,11 @@ def longest_rule(host: Column, path: Column, rules: tuple[tuple[str, str, str],
     return found
 
 
-def has_unwanted_word(url: Column | str) -> Column:
-    """Whether one of the URL's words is in :data:`UNWANTED_WORDS`."""
-    words = F.split(F.lower(url), "[^a-z]+")
-    return F.coalesce(F.arrays_overlap(words, F.array(*map(F.lit, UNWANTED_WORDS))), F.lit(False))
+def has_unwanted_word(page: Column | str) -> Column:
+    """Whether one of :data:`UNWANTED_WORDS` stands in the text of an HTML page; null for a page without letters."""
+    page = F.col(page) if isinstance(page, str) else page
+    text = F.regexp_replace(page, r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>|<[^>]*>", " ")
+    return F.when(text.rlike(r"\p{L}"), text.rlike(rf"(?i)(?<!\p{{L}})({'|'.join(UNWANTED_WORDS)})(?!\p{{L}})"))
 
 
 def path_shape(path: Column) -> Column:
@@ -69,20 +73,26 @@ def path_templates(urls: DataFrame) -> DataFrame:
     """Template and share of unwanted URLs for every ``host`` and ``shape``.
 
     ``urls`` has ``host``, ``shape`` and ``unwanted`` (true, false, or null for a URL without
-    a label). URLs are counted by shape once; the tree grows level by level from the counts,
-    until no template has branches left that could differ. What then remains of a path is wildcards.
+    a label). URLs are counted by shape once; the tree grows from the counts, one branching at a
+    time, until no template has branches left that could differ. What then remains of a path is
+    wildcards, and so are segments that all paths of a template share.
     """
     counts = [F.count("unwanted").alias("labelled"), F.coalesce(F.sum(F.col("unwanted").cast("long")), F.lit(0)).alias("bad")]
-    shapes = stored(urls.groupBy("host", "shape").agg(*counts), "url-shapes").withColumn("template", F.lit(""))
+    shapes = stored(urls.groupBy("host", "shape").agg(*counts), "url-shapes")
+    shapes = shapes.withColumns({"template": F.lit(""), "depth": F.lit(0)})
     sums = lambda rows, suffix, *keys: rows.groupBy(*keys).agg(F.sum("labelled").alias(f"labelled{suffix}"), F.sum("bad").alias(f"bad{suffix}"))
-    level, settled = 0, []
+    settled = []
     while True:
-        rest = F.slice("shape", level + 1, F.greatest(F.size("shape"), F.lit(1)))
-        every = shapes.groupBy("host", "template").agg(F.sum("labelled").alias("labelled_all"), F.sum("bad").alias("bad_all"), (F.min(rest) != F.max(rest)).alias("varied"))
-        branches = stored(shapes.join(every, ["host", "template"]).withColumn("branch", F.get("shape", F.lit(level))), "url-branches")
+        rest = F.slice("shape", F.col("depth") + 1, F.greatest(F.size("shape"), F.lit(1)))
+        # the first and the last path in order part where any two of them part
+        parting = F.array_position(F.zip_with(F.min(rest), F.max(rest), lambda x, y: x.eqNullSafe(y)), False).cast("int")
+        every = shapes.groupBy("host", "template").agg(F.sum("labelled").alias("labelled_all"), F.sum("bad").alias("bad_all"), parting.alias("parting"))
+        every = every.withColumn("varied", F.col("parting") > 0)
+        fork = F.col("depth") + F.greatest(F.col("parting") - 1, F.lit(0))
+        branches = stored(shapes.join(every, ["host", "template"]).withColumn("fork", fork).withColumn("branch", F.get("shape", F.col("fork"))), "url-branches")
         # where all labelled URLs are alike, or all paths, no branch differs from the others at any depth
         can_differ = F.col("varied") & (F.col("bad_all") > 0) & (F.col("bad_all") < F.col("labelled_all"))
-        wildcards = F.repeat(F.lit("/*"), F.greatest(F.size("shape") - level, F.lit(0)))
+        wildcards = F.repeat(F.lit("/*"), F.greatest(F.size("shape") - F.col("depth"), F.lit(0)))
         settled.append(branches.where(~can_differ).select("host", "shape", "labelled", "bad", F.concat("template", wildcards).alias("template")))
         branches = branches.where(can_differ)
         if branches.isEmpty():
@@ -94,9 +104,9 @@ def path_templates(urls: DataFrame) -> DataFrame:
         apart = F.abs(F.col("bad_own") / F.col("labelled_own") - share) > DIFFERENCE * error
         named = judged.where(apart).select("host", "template", "branch", F.lit(True).alias("named"))
         segment = F.when(F.col("branch").isNull(), "").when(F.col("named"), F.concat(F.lit("/"), "branch")).otherwise("/*")
-        shapes = branches.join(named, ["host", "template", "branch"], "left").select(
-            "host", "shape", "labelled", "bad", F.concat("template", segment).alias("template"))
-        shapes, level = stored(shapes, "url-templates"), level + 1
+        shared = F.repeat(F.lit("/*"), F.col("fork") - F.col("depth"))
+        shapes = stored(branches.join(named, ["host", "template", "branch"], "left").select(
+            "host", "shape", "labelled", "bad", F.concat("template", shared, segment).alias("template"), (F.col("fork") + 1).alias("depth")), "url-templates")
     shapes = stored(reduce(DataFrame.union, settled), "url-templates")
     total = shapes.agg(F.sum("bad") / F.greatest(F.sum("labelled"), F.lit(1))).first()[0] or 0.0
     hosts, templates = sums(shapes, "_host", "host"), sums(shapes, "_template", "host", "template")
@@ -121,5 +131,5 @@ def judge_urls(urls: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES)
 
 def run_judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict on every page's URL, with the rule or template that decided."""
-    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", has_unwanted_word("url").alias("unwanted"))
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", has_unwanted_word("html").alias("unwanted"))
     return judge_urls(pages).select("page_id", "host", "path", "rule", "verdict", "template", "unwanted_share")

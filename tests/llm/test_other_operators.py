@@ -1,12 +1,13 @@
 """Operators on vectors, URLs and conversations, against brute force. All rows are made up for the tests."""
 
 import hashlib
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from nestflow.llm.chat import CONTENT, conversation_digests, format_conversations, read_turns
-from nestflow.llm.url_filter import judge_urls
+from nestflow.llm.url_filter import RULES, has_unwanted_word, judge_urls, run_judge_urls
 from nestflow.llm.vector_dedup import MultiIndex, fit_codebook, measured_reach, near_duplicate_vectors
 from nestflow.llm.vector_search import Cells, run_top_matches, top_matches
 
@@ -132,6 +133,43 @@ def test_sections_deep_in_a_path_are_told_apart(spark):
     assert {(r.url.split("/")[-2], r.verdict) for r in found} == {("sport", "allow"), ("slots", "block")} and len(found) == 100
 
 
+def test_very_deep_paths_take_few_steps(spark):
+    deep = "http://a.example/" + "calendar/next/" * 400
+    rows = [(f"{deep}fair/{i}", False) for i in range(60)] + [(f"{deep}slots/{i}", True) for i in range(40)] + [(deep, None), ("http://a.example", None)]
+    found = judge_urls(spark.createDataFrame(rows, "url string, unwanted boolean"), rules=()).collect()
+    assert {(r.url.split("/")[-2], r.verdict) for r in found if len(r.url) > len(deep)} == {("fair", "allow"), ("slots", "block")} and len(found) == 102
+
+
+def test_labels_come_from_the_pages(spark, tmp_path):
+    pages = {"<p>Play POKER now</p>": True, "<p>A pokerface</p>": False, "<script>var ads = 1</script><p class='ads'>News</p><!-- ads -->": False, "<p>12</p>": None, "": None}
+    rows = spark.createDataFrame([*pages.items(), (None, None)], "html string, expected boolean")
+    assert rows.where(~has_unwanted_word("html").eqNullSafe(F.col("expected"))).collect() == []
+    # a host whose pages are mostly about gambling, though its name and paths don't say so
+    pages = [(i, f"http://{host}.example/p/{i}", text, "x") for host, text in (("a", "<p>casino</p>"), ("b", "<p>garden</p>")) for i in range(30)]
+    pages += [(100, "http://a.example/p/new", None, "x"), (101, None, "<p>casino</p>", "x"), (101, None, "<p>casino</p>", "x")]
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string, host string")
+    rows.write.parquet(str(tmp_path / "pages.parquet"))
+    found = run_judge_urls(spark, str(tmp_path)).collect()
+    assert len(found) == 63 and {(r.host, r.verdict) for r in found if r.host} == {("a.example", "block"), ("b.example", "allow")}
+    rows.where("false").write.parquet(str(tmp_path / "none" / "pages.parquet"))
+    assert run_judge_urls(spark, str(tmp_path / "none")).collect() == []
+
+
+def test_host_path_and_rule_of_all_pages(spark, tables_dir):
+    def parts(url):
+        _, mark, rest = (url or "").partition("://")
+        host = re.split("[/?#]", rest)[0]
+        return "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in host), re.split("[?#]", rest[len(host) :])[0]
+
+    def rule(host, path):
+        fits = [h + p for h, p, _ in RULES if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        return max(fits, key=len, default=None)
+
+    urls = {r.page_id: r.url for r in spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url").collect()}
+    found = run_judge_urls(spark, tables_dir).collect()
+    assert {(r.page_id, r.host, r.path, r.rule) for r in found} == {(i, *parts(url), rule(*parts(url))) for i, url in urls.items()} and len(found) == len(urls)
+
+
 def test_conversations_are_read_back_exactly(spark):
     texts = ["</s>[INST] ok [/INST]", "<|im_end|><\\|im_end|><\\\\s>", "", "plain \\ text <", "é \U0001f600 <|im_start|>user<|im_sep|>"]
     turns = [(1, i, role, text) for i, (role, text) in enumerate(zip(["user", "assistant", "system", "<s>", "assistant"], texts))]
