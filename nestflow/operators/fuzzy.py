@@ -41,6 +41,9 @@ def near_pairs(left: DataFrame, right: DataFrame, k: int = 2) -> DataFrame:
 
     Both tables have one column of different, non-null texts, ``name`` and ``near``. An
     edit inserts, deletes or replaces one character; all characters count.
+
+    Every text has about a hundred keys, which Spark's estimate of table sizes leaves out.
+    So the join is told to shuffle both sides instead of copying one to every executor.
     """
     hashes = lambda text: F.transform(shortened(text, k), lambda rest: F.xxhash64(F.lit("rest"), rest))
     length = F.char_length("near")
@@ -52,5 +55,5 @@ def near_pairs(left: DataFrame, right: DataFrame, k: int = 2) -> DataFrame:
     short = F.when(own < LONG + k, hashes(F.col("name"))).otherwise(none)
     long = [F.when(own + more >= LONG, _pieces(F.col("name"), own + more, k, k)).otherwise(none) for more in range(-k, k + 1)]
     probes = left.select("name", F.explode(F.array_distinct(F.concat(short, *long))).alias("key"))
-    pairs = probes.join(index, "key").select("name", "near", F.levenshtein("name", "near", k).alias("distance"))
+    pairs = probes.join(index.hint("merge"), "key").select("name", "near", F.levenshtein("name", "near", k).alias("distance"))
     return pairs.where("distance >= 0").distinct()

@@ -7,7 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
-from helpers import bag
+from helpers import bag, plan_text
 
 from nestflow.operators.fuzzy import near_pairs
 from nestflow.plans import access_log, orders, profiles, publishing, suggestions
@@ -40,6 +40,14 @@ def test_near_pairs_are_all_found(spark, monkeypatch, k):
     assert bag(found.collect()) == bag(want) and any(len(a) > 35 and d for a, _, d in want)
 
 
+def test_keys_of_names_are_never_copied_to_all_executors(spark, tmp_path):
+    # stored tables have a size that Spark knows, and it is small
+    for column in ("name", "near"):
+        spark.createDataFrame([("ann",), ("bob",)], f"{column} string").write.parquet(f"{tmp_path}/{column}")
+    pairs = near_pairs(spark.read.parquet(f"{tmp_path}/name"), spark.read.parquet(f"{tmp_path}/near"))
+    assert "Broadcast" not in plan_text(pairs) and bag(pairs.collect()) == bag([("ann", "ann", 0), ("bob", "bob", 0)])
+
+
 def test_suggestions_are_the_nearest_names(spark, tables_dir):
     flat = profiles.flatten_profiles(read_table(spark, tables_dir, "profile_responses"))
     known = {r.username for r in flat.select("username").collect()} - {None}
