@@ -31,6 +31,9 @@ from nestflow.sources.files import read_delimited
 ORDER = "order_no"
 ATTRIBUTE = "Attribute_name"
 
+#: About how many attributes a task of FP-growth holds in its tree, if no orders are alike.
+PREFIXES_PER_TASK = 250_000
+
 
 def text_priority() -> Column:
     """Priority compared as text, character by character ('10' before '2'); NULL ranks first."""
@@ -166,20 +169,39 @@ def frequent_attribute_sets(orders: DataFrame, least_orders: int = 10, least_sha
     A set is frequent if at least ``least_orders`` orders and ``least_share`` of all orders
     have all its attributes. An order's attributes are the different tokens of all its
     rows, without empty ones. ``attributes`` are in the order of their characters, joined
-    by commas. Sets grow from their rarest attribute in separate tasks (FP-growth), so
-    neither pairs nor orders are ever gathered.
+    by commas.
+
+    All pairs within a frequent set are frequent too. So pairs are counted first, and of
+    each order only the attributes in its frequent pairs are kept. Sets then grow from
+    their rarest attribute in separate tasks (FP-growth), so many that each holds little.
     """
     tokens = attribute_tokens(orders).where(F.col(ATTRIBUTE) != "").distinct()
-    baskets = tokens.groupBy(ORDER).agg(F.collect_list(ATTRIBUTE).alias("items")).where(F.size("items") > 1).checkpoint(eager=True)
+    baskets = tokens.groupBy(ORDER).agg(F.array_sort(F.collect_list(ATTRIBUTE)).alias("items")).where(F.size("items") > 1).checkpoint(eager=True)
     least = max(least_orders, least_share * orders.select(ORDER).distinct().count())
-    count = baskets.count()
+    baskets = _in_frequent_pairs(baskets, least).checkpoint(eager=True)
+    count, prefixes = baskets.agg(F.count("*"), F.sum(F.size("items") * (F.size("items") + F.lit(1).cast("long")) / 2)).first()
     if count < least:
         return orders.sparkSession.createDataFrame([], "attributes string, size int, orders long")
+    tasks = math.ceil(prefixes / PREFIXES_PER_TASK)
     # half an order less keeps rounding from asking for one more
-    found = FPGrowth(minSupport=max(0.0, math.ceil(least) - 0.5) / count).fit(baskets).freqItemsets
+    growth = FPGrowth(minSupport=max(0.0, math.ceil(least) - 0.5) / count, numPartitions=tasks)
+    found = growth.fit(baskets.select("items").repartition(tasks)).freqItemsets
     return found.where(F.size("items") > 1).select(F.array_join(F.array_sort("items"), ",").alias("attributes"), F.size("items").alias("size"), F.col("freq").alias("orders"))
 
 
+def _in_frequent_pairs(baskets: DataFrame, least: float) -> DataFrame:
+    """Each order's ``items`` without those that are in no pair which at least ``least`` orders have.
+
+    Pairs are counted by their hash. Two with the same hash could only keep too many items.
+    """
+    firsts = baskets.select(ORDER, "items", F.posexplode("items").alias("place", "one"))
+    pairs = firsts.select(ORDER, "one", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("other"))
+    pairs = pairs.withColumn("pair", F.xxhash64("one", "other"))
+    frequent = pairs.groupBy("pair").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("pair").checkpoint(eager=True)
+    kept = pairs.join(broadcast_if_small(frequent), "pair", "left_semi").select(ORDER, F.explode(F.array("one", "other")).alias("item"))
+    return kept.groupBy(ORDER).agg(F.collect_set("item").alias("items"))
+
+
 # The same results in SQL, for tests (DuckDB; tables registered as views by name) ----
 
 #: Token rows of every order's attribute list.

@@ -82,3 +82,18 @@ def test_frequent_sets_equal_counting_all_sets(spark, tables_dir, odd_dir):
         want = {(",".join(s), len(s), n) for s, n in counts.items() if n >= least}
         assert want and bag(orders.frequent_attribute_sets(table, least).collect()) == bag(want)
     assert orders.frequent_attribute_sets(table.where("order_no = 'none'")).collect() == []
+
+
+def test_sets_grow_only_from_frequent_pairs(spark, monkeypatch):
+    # made-up orders: "a" and "b" are often ordered, but only 12 times together
+    rows = [(f"both{i}", f"b,a,rare{i}") for i in range(12)] + [(f"one{i}", f"{'ab'[i % 2]},other{i}") for i in range(40)]
+    grown = []
+
+    class Recorded(orders.FPGrowth):
+        def fit(self, baskets):
+            grown.extend(sorted(r["items"]) for r in baskets.collect())
+            return super().fit(baskets)
+
+    monkeypatch.setattr(orders, "FPGrowth", Recorded)
+    found = orders.frequent_attribute_sets(spark.createDataFrame(rows, "order_no string, Attribute_name string"))
+    assert bag(found.collect()) == bag([("a,b", 2, 12)]) and grown == [["a", "b"]] * 12
