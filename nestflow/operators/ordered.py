@@ -59,6 +59,8 @@ def as_of_join(left: DataFrame, right: DataFrame, key: str, at: Column | str, si
     A ``right`` side that fits is copied to every executor, each row with the time at which
     the next one follows it. Otherwise both sides are put in order together, and every
     ``left`` row takes the last ``right`` row before it. No row meets all rows of its key.
+    Rows before the first one of their key match nothing and are left out of this, if the
+    times of these first rows fit.
     """
     others = [column for column in right.columns if column != key]
     if overlap := set(left.columns) & set(others):
@@ -74,6 +76,12 @@ def as_of_join(left: DataFrame, right: DataFrame, key: str, at: Column | str, si
     row, version = (F.struct(*map(quoted, columns)) for columns in (left.columns, others))
     nothing = F.lit(None).cast(right.select(version.alias("v")).schema["v"].dataType)
     known = F.col(quoted(key)).isNotNull() & at.isNotNull()
+    firsts = right.groupBy(F.col(quoted(key)).alias("__key")).agg(F.min(quoted(since)).alias("__first"))
+    firsts = firsts.withColumn("__zero", F.lit(0)).checkpoint(eager=True)
+    if measure_for_broadcast(firsts).broadcast:
+        # the second equality keeps this a hash join where all keys are one constant
+        left = left.join(F.broadcast(firsts), (F.col(quoted(key)) == F.col("__key")) & (F.pmod(F.hash(at), F.lit(1)) == F.col("__zero")), "left")
+        known = F.coalesce(at >= F.col("__first"), F.lit(False))
     lines = left.select(F.col(quoted(key)).alias("key"), F.struct(at.alias("time"), F.lit(1).alias("line")).alias("moment"), row.alias("row"), nothing.alias("version"), known.alias("known"))
     versions = right.select(F.col(quoted(key)), F.struct(F.col(quoted(since)), F.lit(0)),
                             F.lit(None).cast(lines.schema["row"].dataType), version, F.lit(True))

@@ -7,6 +7,7 @@ import pytest
 from helpers import bag, plan_text
 from pyspark.sql import functions as F
 
+from nestflow.operators import ordered as operators_ordered
 from nestflow.operators.ordered import as_of_join, with_last_before
 
 START = dt.datetime(2025, 1, 1)
@@ -44,3 +45,19 @@ def test_large_histories_are_not_joined_pair_by_pair(spark):
     right = spark.range(10).selectExpr("'a' AS name", "timestamp_seconds(id) AS since")
     plan = plan_text(as_of_join(left, right, "name", "at", "since", broadcast=False))
     assert "Window" in plan and "Cartesian" not in plan and "BroadcastNestedLoop" not in plan
+
+
+def test_rows_that_match_nothing_are_not_put_in_order(spark, monkeypatch):
+    ordered, plain = [], operators_ordered.with_last_before
+
+    def recorded(rows, *rest, **options):
+        ordered.extend((r.key, r.row.id) for r in rows.where("moment.line = 1").collect())
+        return plain(rows, *rest, **options)
+
+    monkeypatch.setattr(operators_ordered, "with_last_before", recorded)
+    left = spark.createDataFrame([(1, "a", 5), (2, "a", 3), (3, "b", 5), (4, None, 5), (5, "a", None), (6, "a", 4)], "id int, name string, at long")
+    left = left.withColumn("at", F.timestamp_seconds("at"))
+    right = spark.sql("SELECT 'a' AS name, timestamp_seconds(4) AS since, 7 AS n")
+    found = as_of_join(left, right, "name", "at", "since", broadcast=False)
+    assert {r.id: r.n for r in found.collect()} == {1: 7, 2: None, 3: None, 4: None, 5: None, 6: 7}
+    assert sorted(ordered) == [("a", 1), ("a", 6)]
